@@ -28,9 +28,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "draftlens") -> SparkSession:
-    """A session with the recommended settings; mainly for local runs and tests."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "draftlens",
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings; mainly for local runs and tests.
+
+    In local mode the driver JVM runs every task, so its heap is the memory
+    of the whole "cluster".
+    """
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
