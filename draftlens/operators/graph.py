@@ -35,11 +35,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         step = labels.join(offered, on="vertex", how="left").select(
             "vertex", F.least("label", F.coalesce("offer", "label")).alias("label"))
         parents = step.select(F.col("vertex").alias("label"), F.col("label").alias("grand"))
-        jumped = step.join(parents, on="label", how="left").select(
-            "vertex", F.least("label", F.coalesce("grand", "label")).alias("label")).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), on="vertex").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
+        jumped = step.join(parents, on="label", how="left").join(
+            labels.withColumnRenamed("label", "old"), on="vertex").select(
+            "vertex", F.least("label", F.coalesce("grand", "label")).alias("label"), "old")
+        jumped = jumped.withColumn("changed", F.col("label") != F.col("old")).drop("old").checkpoint(eager=True)
+        changed = jumped.where(F.col("changed")).limit(1).count()
+        labels = jumped.drop("changed")
         if changed == 0:
             break
     return labels.select("vertex", F.col("label").alias("component"))

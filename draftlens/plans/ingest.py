@@ -29,10 +29,12 @@ CURRENT_COLUMNS = MATCH_COLUMN_NAMES + ["file_name", "snapshot_at"]
 def ingest_export(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write complete typed rows to ``out_dir/staging`` and rejected lines to ``out_dir/quarantine``.
 
-    Returns both tables reopened from storage.
+    Lines are parsed once into ``out_dir/parsed``; both outputs are cut from
+    that stored table.  Returns both tables reopened from storage.
     """
     spark = lines.sparkSession
-    parsed = parse_export_lines(lines)
+    write_parquet(parse_export_lines(lines), f"{out_dir}/parsed")
+    parsed = spark.read.parquet(f"{out_dir}/parsed")
     staged = well_formed(parsed).where(F.col("datacompleteness") == COMPLETE).select(
         "file_name", "line_no", *MATCH_COLUMN_NAMES)
     write_parquet(staged, f"{out_dir}/staging")
@@ -55,7 +57,12 @@ def latest_versions(rows: DataFrame) -> DataFrame:
 
 def mergeable_rows(lines: DataFrame) -> DataFrame:
     """Well-formed lines with a game and participant, as upsert candidates."""
-    rows = well_formed(parse_export_lines(lines))
+    return mergeable_parsed(parse_export_lines(lines))
+
+
+def mergeable_parsed(parsed: DataFrame) -> DataFrame:
+    """Upsert candidates from already parsed lines."""
+    rows = well_formed(parsed)
     return rows.where(F.col("gameid").isNotNull() & F.col("participantid").isNotNull()).select(
         *MATCH_COLUMN_NAMES, *ORDER_KEY)
 
@@ -109,13 +116,17 @@ class SnapshotStore:
     def apply_lines(self, lines: DataFrame, batches: int = 1) -> None:
         """Apply export lines in ``batches`` consecutive snapshot-time ranges, resuming after the last commit.
 
-        Only the bounds of the snapshot range reach the driver; the lines
-        themselves stay distributed.
+        The pending lines are parsed once into a stored table and each batch
+        is a range of it.  Only the bounds of the snapshot range reach the
+        driver; the lines themselves stay distributed.
         """
         last = self.last_commit()
         pending = lines
         if last is not None and last["applied_until"] is not None:
             pending = lines.where(F.col("snapshot_at") > F.lit(last["applied_until"]))
+        parsed_path = f"{self.root}/parsed-after-v{last['version'] if last is not None else 0:06d}"
+        write_parquet(mergeable_parsed(parse_export_lines(pending)), parsed_path)
+        pending = self.spark.read.parquet(parsed_path)
         bounds = pending.agg(F.min("snapshot_at").alias("lo"), F.max("snapshot_at").alias("hi")).collect()[0]
         if bounds["lo"] is None:
             return
@@ -127,7 +138,7 @@ class SnapshotStore:
             part = pending.where(F.col("snapshot_at") <= F.lit(edge))
             if start is not None:
                 part = part.where(F.col("snapshot_at") > F.lit(start))
-            self.apply(mergeable_rows(part), applied_until=edge)
+            self.apply(part, applied_until=edge)
             start = edge
 
 

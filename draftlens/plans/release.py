@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,18 +54,31 @@ def build_model(match_rows: DataFrame, model_dir: str, staging_dir: str) -> dict
     spark = match_rows.sparkSession
     staging = store_staging(match_rows, staging_dir)
     model = MatchModel(staging)
-    for name in BASE_TABLES:
-        write_parquet(getattr(model, name), table_path(model_dir, name))
+    write_tables({name: getattr(model, name) for name in BASE_TABLES}, model_dir)
     stored = read_model(spark, model_dir, BASE_TABLES)
     derived = MatchModel(staging)
     # Reuse the stored facts for the derived tables.
     for name in BASE_TABLES:
         derived.__dict__[name] = stored[name]
-    for name in DERIVED_TABLES:
-        write_parquet(getattr(derived, name), table_path(model_dir, name))
+    write_tables({name: getattr(derived, name) for name in DERIVED_TABLES}, model_dir)
     return read_model(spark, model_dir)
 
 
+WRITERS = 4
+
+
+def write_tables(tables: dict[str, DataFrame], model_dir: str, writers: int = WRITERS) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Each table is one job; submitting several at once lets small tables
+    share the executors instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=writers) as pool:
+        futures = [pool.submit(write_parquet, df, table_path(model_dir, name)) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One (table_name, row_count) row per table."""
     frames = [tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -140,8 +154,7 @@ def export_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "model-export")
     staging = store_staging(read_match_rows(spark, data_dir), f"{out}/staging")
     written = MatchModel(staging).tables()
-    for name, df in written.items():
-        write_parquet(df, table_path(f"{out}/model", name))
+    write_tables(written, f"{out}/model")
     return compare_round_trip(written, read_model(spark, f"{out}/model"))
 
 

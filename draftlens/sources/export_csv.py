@@ -4,9 +4,10 @@ Input rows are single lines of delivered CSV files (file_name, snapshot_at,
 line_no, line); line 1 of each file is its header.  Parsing is entirely
 JVM-side:
 
-* cells are cut with one linear regular expression (a quoted cell with
-  doubled quotes inside, or a run of non-comma characters), unquoted, and an
-  empty cell becomes NULL;
+* cells are counted with one linear regular expression (a quoted cell with
+  doubled quotes inside, or a run of non-comma characters) and read with
+  Spark's CSV tokenizer (``from_csv``), which unquotes them; an empty cell
+  becomes NULL;
 * each file's header is parsed once into the position of every declared
   column, and data lines pick their cells by position, so files with shuffled
   or extra columns bind by name;
@@ -32,11 +33,26 @@ CELL_COUNT = "cell_count"
 BAD_VALUE = "bad_value"
 
 
+# Fewest cells the value parser reads per line.
+MIN_WIDTH = len(MATCH_COLUMNS)
+
+
 def raw_cells(line: Column) -> Column:
-    """The cells of a CSV line, still quoted as written."""
+    """The cells of a CSV line, still quoted as written (used to count cells)."""
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL), 1)
 
 
+def cell_values(line: Column, width: int) -> Column:
+    """Unquoted cell values of a CSV line as an array; empty cells are NULL.
+
+    Spark's own CSV tokenizer (``from_csv``) does the unquoting, with a
+    doubled quote as the escape of a quote inside a quoted cell.
+    """
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    parsed = F.from_csv(line, schema, {"escape": '"', "mode": "PERMISSIVE"})
+    return F.array(*[parsed.getField(f"_c{i}") for i in range(width)])
+
+
 def unquote(cell: Column) -> Column:
     """Strip surrounding quotes, turn doubled quotes into one, and map '' to NULL."""
     quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
@@ -49,29 +65,43 @@ def _pos(name: str) -> str:
     return f"_pos_{name}"
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
+def header_width(lines: DataFrame) -> int:
+    """Cells of the widest header; data lines with more cells are malformed anyway.
+
+    One aggregate over the header lines only (one row per file).
+    """
+    row = lines.where(F.col("line_no") == 1).agg(F.max(F.size(raw_cells(F.col("line")))).alias("w")).collect()[0]
+    return max(MIN_WIDTH, row["w"] or 0)
+
+
+def header_positions(lines: DataFrame, width: int) -> DataFrame:
     """One row per file: cell count of its header and the 1-based position of each column (0 if absent)."""
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name", F.transform(raw_cells(F.col("line")), unquote).alias("_header"))
-    return headers.select(
-        "file_name",
-        F.size("_header").alias("_header_cells"),
-        *[F.array_position("_header", name).cast("int").alias(_pos(name)) for name, _ in MATCH_COLUMNS],
+        "file_name", F.size(raw_cells(F.col("line"))).alias("_header_cells"),
+        cell_values(F.col("line"), width).alias("_header"))
+    return headers.selectExpr(
+        "file_name", "_header_cells",
+        *[f"CAST(array_position(_header, '{name}') AS INT) AS {_pos(name)}" for name, _ in MATCH_COLUMNS],
     )
 
 
 # Whole numbers: digits, optionally followed by a decimal point and zeros ("3", "3.0").
-_WHOLE_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+_WHOLE_TEXT = r"^[+-]?[0-9]+(\\.0*)?$"
 _INTEGER_PART = r"^([+-]?[0-9]+)"
+_SQL_TYPES = {"int": "INT", "long": "BIGINT", "double": "DOUBLE"}
 
 
-def _typed(raw: Column, kind: str) -> Column:
-    """Typed value of one text cell; NULL when the text does not fit the type."""
+def _typed_sql(name: str, kind: str) -> str:
+    """SQL for the typed value of one cell; NULL when the text does not fit the type."""
+    raw = f"_raw_{name}"
     if kind == "string":
-        return raw
+        return f"{raw} AS {name}"
+    sql_type = _SQL_TYPES[kind]
     if kind == "double":
-        return raw.try_cast("double")
-    return F.when(raw.rlike(_WHOLE_TEXT), F.regexp_extract(raw, _INTEGER_PART, 1).try_cast(kind))
+        return f"try_cast({raw} AS {sql_type}) AS {name}"
+    # Plain integers take the direct cast; only the rest go through the regex.
+    return (f"coalesce(try_cast({raw} AS {sql_type}), CASE WHEN {raw} RLIKE '{_WHOLE_TEXT}' "
+            f"THEN try_cast(regexp_extract({raw}, '{_INTEGER_PART}', 1) AS {sql_type}) END) AS {name}")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:
@@ -81,37 +111,38 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     formed, else 'cell_count' or 'bad_value'), bad_column (first offending
     column in header order), then the declared match columns.
 
-    The work is split into three projections (cells by position, typed
-    values, verdict) so each generated expression stays small.
+    The work is split into projections (cells by position, typed values,
+    verdict) written as SQL expressions, so each generated expression stays
+    small and the plan is built with a handful of calls.
     """
-    data = lines.where(F.col("line_no") > 1).withColumn(
-        "_cells", F.transform(raw_cells(F.col("line")), unquote))
-    joined = data.join(header_positions(lines), on="file_name", how="left")
+    width = header_width(lines)
+    data = lines.where(F.col("line_no") > 1).select(
+        "*", F.size(raw_cells(F.col("line"))).alias("_n_cells"), cell_values(F.col("line"), width).alias("_cells"))
+    joined = data.join(header_positions(lines, width), on="file_name", how="left")
     keep = ["file_name", "snapshot_at", "line_no", "line"]
-    count_ok = F.col("_header_cells").isNotNull() & (F.size("_cells") == F.col("_header_cells"))
-    cells = joined.select(
-        *keep, count_ok.alias("_count_ok"),
-        *[F.col(_pos(name)) for name, _ in MATCH_COLUMNS],
-        *[F.when(F.col(_pos(name)) > 0, F.try_element_at("_cells", F.col(_pos(name)))).alias(f"_raw_{name}")
+    positions = [_pos(name) for name, _ in MATCH_COLUMNS]
+    cells = joined.selectExpr(
+        *keep,
+        "_header_cells IS NOT NULL AND _n_cells = _header_cells AS _count_ok",
+        *positions,
+        *[f"CASE WHEN {_pos(name)} > 0 THEN try_element_at(_cells, {_pos(name)}) END AS _raw_{name}"
           for name, _ in MATCH_COLUMNS],
     )
-    typed = cells.select(
-        *keep, "_count_ok",
-        *[F.col(_pos(name)) for name, _ in MATCH_COLUMNS],
-        *[F.col(f"_raw_{name}") for name, _ in MATCH_COLUMNS],
-        *[_typed(F.col(f"_raw_{name}"), kind).alias(name) for name, kind in MATCH_COLUMNS],
+    typed = cells.selectExpr(
+        *keep, "_count_ok", *positions,
+        *[f"_raw_{name}" for name, _ in MATCH_COLUMNS],
+        *[_typed_sql(name, kind) for name, kind in MATCH_COLUMNS],
     )
-    bad_entries = [
-        F.when(F.col(f"_raw_{name}").isNotNull() & F.col(name).isNull(),
-               F.struct(F.col(_pos(name)).alias("pos"), F.lit(name).alias("name")))
-        for name, kind in MATCH_COLUMNS if kind != "string"
-    ]
-    first_bad = F.array_min(F.array(*bad_entries)).getField("name")
-    return typed.select(
+    bad_entries = ", ".join(
+        f"CASE WHEN _raw_{name} IS NOT NULL AND {name} IS NULL "
+        f"THEN named_struct('pos', {_pos(name)}, 'name', '{name}') END"
+        for name, kind in MATCH_COLUMNS if kind != "string")
+    first_bad = f"array_min(array({bad_entries})).name"
+    return typed.selectExpr(
         *keep,
-        F.when(~F.col("_count_ok"), F.lit(CELL_COUNT)).when(first_bad.isNotNull(), F.lit(BAD_VALUE)).alias("reason"),
-        F.when(F.col("_count_ok"), first_bad).alias("bad_column"),
-        *[F.col(name) for name, _ in MATCH_COLUMNS],
+        f"CASE WHEN NOT _count_ok THEN '{CELL_COUNT}' WHEN {first_bad} IS NOT NULL THEN '{BAD_VALUE}' END AS reason",
+        f"CASE WHEN _count_ok THEN {first_bad} END AS bad_column",
+        *[name for name, _ in MATCH_COLUMNS],
     )
 
 
