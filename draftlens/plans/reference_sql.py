@@ -212,3 +212,290 @@ SYNERGY_TRIOS = with_(STAGING, TEAM, PICKS, """t AS (
 SELECT league, split, champ1, champ2, champ3, CAST(COUNT(*) AS BIGINT) AS games,
        CAST(SUM(result) AS BIGINT) AS wins, {pct_sql('SUM(result)', 'COUNT(*)')} AS winrate_pct
 FROM t GROUP BY ALL HAVING COUNT(*) >= 3"""
+
+
+# Reports ---------------------------------------------------------------------
+
+def _stats_with(*ctes: str) -> str:
+    # The statistics query as a CTE named ``stats`` followed by more CTEs.
+    body = FACT_CHAMPION_STATS[len("WITH "):]
+    return "WITH " + body.replace("\nSELECT s.league", ",\nstats AS (SELECT s.league", 1) + ")" + (
+        ",\n" + ",\n".join(ctes) if ctes else "") + "\n"
+
+
+GAMES_RECONCILIATION = _stats_with() + """
+SELECT (SELECT CAST(SUM(total_games) AS BIGINT) FROM stats) AS summed_total_games,
+       (SELECT CAST(COUNT(DISTINCT gameid) AS BIGINT) FROM team) AS distinct_games"""
+
+TOP_CHAMPIONS_BY_PRESENCE = _stats_with("""per AS (
+    SELECT champion, CAST(SUM(picks) AS BIGINT) AS picks, CAST(SUM(bans) AS BIGINT) AS bans,
+           ROUND(SUM(CAST(ROUND(presence_pct * 10) AS BIGINT)) / COUNT(presence_pct) / 10.0, 1) AS avg_presence,
+           """ + pct_sql("SUM(wins)", "SUM(picks)") + """ AS winrate
+    FROM stats GROUP BY champion)""") + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY avg_presence DESC NULLS LAST, champion) AS INTEGER) AS rank,
+       champion, picks, bans, avg_presence, winrate
+FROM per ORDER BY avg_presence DESC NULLS LAST, champion LIMIT 5"""
+
+TOP_LEAGUES_BY_GAMES = with_(STAGING, TEAM, "g AS (" + DIM_GAME.split("\n", 3)[-1] + ")") + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, league NULLS LAST) AS INTEGER) AS rank, league,
+       CAST(COUNT(*) AS BIGINT) AS games
+FROM g GROUP BY league ORDER BY games DESC, league NULLS LAST LIMIT 8"""
+
+DOMINANT_CHAMPIONS = _stats_with("""r AS (
+    SELECT league, split, patch, CAST(ROW_NUMBER() OVER (PARTITION BY league, split, patch
+           ORDER BY presence_pct DESC, picks DESC, champion) AS INTEGER) AS rank,
+           champion, presence_pct, picks, bans
+    FROM stats WHERE presence_pct IS NOT NULL)""") + "SELECT * FROM r WHERE rank <= 5"
+
+# Dashboard analyses ------------------------------------------------------------
+
+def _versioned(source: str, cols: str) -> str:
+    return (f"SELECT {cols}, {major_sql('patch')} AS major, {minor_sql('patch')} AS minor FROM {source} "
+            f"WHERE {major_sql('patch')} IS NOT NULL")
+
+
+META_OVERVIEW = with_(STAGING, TEAM, PICKS, BANS,
+                      "vp AS (" + _versioned("picks", "champion, result") + ")",
+                      "vb AS (" + _versioned("bans", "champion") + ")",
+                      "vt AS (" + _versioned("team", "gameid") + ")",
+                      """d AS (SELECT major, minor, champion, TRUE AS is_pick, result FROM vp
+                             UNION ALL SELECT major, minor, champion, FALSE, NULL FROM vb)""",
+                      """c AS (SELECT major, minor, champion, COUNT(*) FILTER (WHERE is_pick) AS picks,
+                                    CASE WHEN COUNT(*) FILTER (WHERE is_pick) = 0 THEN 0
+                                         ELSE SUM(result) FILTER (WHERE is_pick) END AS wins,
+                                    COUNT(*) FILTER (WHERE NOT is_pick) AS bans
+                             FROM d GROUP BY ALL)""",
+                      "g AS (SELECT major, minor, COUNT(DISTINCT gameid) AS games FROM vt GROUP BY ALL)") + f"""
+SELECT printf('%d.%02d', c.major, c.minor) AS patch, champion, CAST(picks AS BIGINT) AS picks,
+       CAST(wins AS BIGINT) AS wins, CAST(bans AS BIGINT) AS bans, CAST(games AS BIGINT) AS games,
+       {pct_sql('picks', 'games')} AS pick_rate_pct, {pct_sql('bans', 'games')} AS ban_rate_pct,
+       {pct_sql('picks + bans', 'games')} AS presence_pct, {pct_sql('wins', 'picks')} AS winrate_pct
+FROM c LEFT JOIN g USING (major, minor)"""
+
+TOP_CHAMPIONS_BY_WINRATE = with_(STAGING, TEAM, PICKS) + f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY SUM(result) * 1.0 / COUNT(*) DESC, COUNT(*) DESC, champion) AS INTEGER)
+           AS rank, champion, CAST(COUNT(*) AS BIGINT) AS picks, CAST(SUM(result) AS BIGINT) AS wins,
+       {pct_sql('SUM(result)', 'COUNT(*)')} AS winrate_pct
+FROM picks GROUP BY champion HAVING COUNT(*) >= 50
+ORDER BY SUM(result) * 1.0 / COUNT(*) DESC, COUNT(*) DESC, champion LIMIT 10"""
+
+TOP_CHAMPIONS_BY_GAMES = with_(STAGING, TEAM, PICKS) + """
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY COUNT(*) DESC, champion) AS INTEGER) AS rank, champion,
+       CAST(COUNT(*) AS BIGINT) AS picks, CAST(SUM(result) AS BIGINT) AS wins
+FROM picks GROUP BY champion ORDER BY COUNT(*) DESC, champion LIMIT 10"""
+
+CHAMPIONS_PER_PATCH = with_(STAGING, TEAM, PICKS) + """
+SELECT patch, CAST(COUNT(DISTINCT champion) AS BIGINT) AS champions, CAST(COUNT(*) AS BIGINT) AS picks,
+       CAST(COUNT(DISTINCT gameid) AS BIGINT) AS games
+FROM picks GROUP BY patch"""
+
+ROLE_PICK_VS_WIN = with_(STAGING, TEAM, PICKS, PLAYER, DIM_CHAMPION_CTE,
+                         "g AS (SELECT COUNT(DISTINCT gameid) AS games FROM team)") + f"""
+SELECT p.champion, dc.primary_role, CAST(COUNT(*) AS BIGINT) AS picks, CAST(SUM(p.result) AS BIGINT) AS wins,
+       {pct_sql('COUNT(*)', 'MAX(g.games)')} AS pick_rate_pct, {pct_sql('SUM(p.result)', 'COUNT(*)')} AS winrate_pct
+FROM picks p CROSS JOIN g LEFT JOIN dc ON dc.champion_name = p.champion
+GROUP BY p.champion, dc.primary_role"""
+
+PATCH_TREND = with_(STAGING, TEAM, PICKS, BANS,
+                    "vp AS (" + _versioned("picks", "champion, result") + ")",
+                    "vb AS (" + _versioned("bans", "champion") + ")",
+                    "vt AS (" + _versioned("team", "gameid") + ")",
+                    "v AS (SELECT major, minor, COUNT(DISTINCT gameid) AS games FROM vt GROUP BY ALL)",
+                    "ch AS (SELECT champion FROM vp UNION SELECT champion FROM vb)",
+                    "pc AS (SELECT major, minor, champion, COUNT(*) AS picks, SUM(result) AS wins FROM vp GROUP BY ALL)",
+                    "bc AS (SELECT major, minor, champion, COUNT(*) AS bans FROM vb GROUP BY ALL)",
+                    f"""grid AS (SELECT ch.champion, v.major, v.minor, v.games,
+                               COALESCE(pc.picks, 0) AS picks, COALESCE(pc.wins, 0) AS wins,
+                               COALESCE(bc.bans, 0) AS bans,
+                               {pct_sql('COALESCE(pc.picks, 0) + COALESCE(bc.bans, 0)', 'v.games')} AS presence_pct
+                        FROM ch CROSS JOIN v
+                        LEFT JOIN pc ON pc.champion = ch.champion AND pc.major = v.major AND pc.minor = v.minor
+                        LEFT JOIN bc ON bc.champion = ch.champion AND bc.major = v.major AND bc.minor = v.minor)""") + f"""
+SELECT champion, printf('%d.%02d', major, minor) AS patch, CAST(games AS BIGINT) AS games,
+       CAST(picks AS BIGINT) AS picks, CAST(wins AS BIGINT) AS wins, CAST(bans AS BIGINT) AS bans, presence_pct,
+       {pct_sql('wins', 'picks')} AS winrate_pct,
+       ROUND(presence_pct - LAG(presence_pct) OVER (PARTITION BY champion ORDER BY major, minor), 1)
+           AS presence_change
+FROM grid"""
+
+GOLD_DIFF_BY_POSITION = with_(STAGING, PLAYER) + f"""
+SELECT position, CAST(COUNT(*) AS BIGINT) AS rows,
+       AVG(golddiffat15) FILTER (WHERE result = 1) AS avg_gold_diff15_win,
+       AVG(golddiffat15) FILTER (WHERE result = 0) AS avg_gold_diff15_loss,
+       {pct_sql('COUNT(*) FILTER (WHERE golddiffat15 > 0 AND result = 1)', 'COUNT(*) FILTER (WHERE golddiffat15 > 0)')}
+           AS winrate_ahead_pct
+FROM player WHERE playername IS NOT NULL AND golddiffat15 IS NOT NULL AND result IS NOT NULL
+GROUP BY position"""
+
+OBJECTIVE_WINRATE = with_(STAGING, TEAM, """o AS (
+    SELECT 'first_blood' AS objective, firstblood AS flag, result FROM team UNION ALL
+    SELECT 'first_dragon', firstdragon, result FROM team UNION ALL
+    SELECT 'first_herald', firstherald, result FROM team UNION ALL
+    SELECT 'first_baron', firstbaron, result FROM team)""", f"""a AS (
+    SELECT objective,
+           COUNT(*) FILTER (WHERE flag = 1) AS games_with,
+           COUNT(*) FILTER (WHERE flag = 1 AND result = 1) AS wins_with,
+           COUNT(*) FILTER (WHERE flag = 0) AS games_without,
+           COUNT(*) FILTER (WHERE flag = 0 AND result = 1) AS wins_without
+    FROM o WHERE flag IS NOT NULL AND result IS NOT NULL GROUP BY objective)""") + f"""
+SELECT objective, CAST(ROW_NUMBER() OVER (ORDER BY
+           ROUND({pct_sql('wins_with', 'games_with', None)} - {pct_sql('wins_without', 'games_without', None)}, 1)
+           DESC NULLS LAST, objective) AS INTEGER) AS rank,
+       CAST(games_with AS BIGINT) AS games_with, {pct_sql('wins_with', 'games_with')} AS winrate_with_pct,
+       CAST(games_without AS BIGINT) AS games_without, {pct_sql('wins_without', 'games_without')} AS winrate_without_pct,
+       ROUND({pct_sql('wins_with', 'games_with', None)} - {pct_sql('wins_without', 'games_without', None)}, 1) AS gap_pct
+FROM a"""
+
+EARLY_GAME_BY_LEAGUE = with_(STAGING, TEAM) + f"""
+SELECT league, CAST(COUNT(DISTINCT gameid) AS BIGINT) AS games, AVG(ABS(golddiffat15)) AS avg_abs_gold_diff15,
+       CAST(COUNT(*) FILTER (WHERE golddiffat15 > 0) AS BIGINT) AS ahead_rows,
+       {pct_sql('COUNT(*) FILTER (WHERE golddiffat15 > 0 AND result = 1)', 'COUNT(*) FILTER (WHERE golddiffat15 > 0)')}
+           AS ahead_winrate_pct
+FROM team WHERE golddiffat15 IS NOT NULL AND result IS NOT NULL GROUP BY league"""
+
+KILL_PARTICIPATION = with_(STAGING, TEAM, PLAYER) + f"""
+SELECT p.playername, CAST(COUNT(*) AS BIGINT) AS games, CAST(SUM(p.kills + p.assists) AS BIGINT) AS kills_assists,
+       CAST(SUM(t.teamkills) AS BIGINT) AS team_kills,
+       {pct_sql('SUM(p.kills + p.assists)', 'SUM(t.teamkills)')} AS kp_pct
+FROM player p JOIN team t ON p.gameid = t.gameid AND p.side = t.side
+WHERE p.playername IS NOT NULL GROUP BY p.playername"""
+
+# Per-entity analyses over distinct complete rows ----------------------------------
+
+CHAMPION_ROLE_MATRIX = with_(STAGING, UNIQUE, UPLAYER, """c AS (
+    SELECT champion, position, COUNT(*) AS games, SUM(result) AS wins FROM uplayer
+    WHERE champion IS NOT NULL AND champion <> '' GROUP BY ALL)""") + f"""
+SELECT champion, position, CAST(games AS BIGINT) AS games, CAST(wins AS BIGINT) AS wins,
+       {pct_sql('wins', 'games')} AS winrate_pct,
+       {pct_sql('games', 'SUM(games) OVER (PARTITION BY champion)')} AS share_pct
+FROM c"""
+
+FIRST_PICK_PRIORITY = with_(STAGING, UNIQUE, UTEAM, """b AS (
+    SELECT pick1 AS champion, result FROM uteam WHERE side = 'Blue' AND pick1 IS NOT NULL AND pick1 <> '')""") + f"""
+SELECT champion, CAST(COUNT(*) AS BIGINT) AS first_picks, CAST(SUM(result) AS BIGINT) AS wins,
+       {pct_sql('COUNT(*)', '(SELECT COUNT(*) FROM b)')} AS share_pct, {pct_sql('SUM(result)', 'COUNT(*)')} AS winrate_pct
+FROM b GROUP BY champion"""
+
+BAN_SLOT_PROFILE = with_(STAGING, UNIQUE, UTEAM, UBANS,
+                         "c AS (SELECT side, ban_order, champion, COUNT(*) AS bans FROM ubans GROUP BY ALL)") + f"""
+SELECT side, CAST(ban_order AS INTEGER) AS ban_order, champion, CAST(bans AS BIGINT) AS bans,
+       {pct_sql('bans', 'SUM(bans) OVER (PARTITION BY side, ban_order)')} AS share_pct
+FROM c"""
+
+CHAMPION_WINRATE_BY_LENGTH = with_(STAGING, UNIQUE, UPLAYER) + f"""
+SELECT champion, CASE WHEN gamelength < 1680 THEN 'short' WHEN gamelength < 2100 THEN 'medium' ELSE 'long' END
+           AS bucket, CAST(COUNT(*) AS BIGINT) AS games, CAST(SUM(result) AS BIGINT) AS wins,
+       {pct_sql('SUM(result)', 'COUNT(*)')} AS winrate_pct
+FROM uplayer WHERE champion IS NOT NULL AND champion <> '' AND gamelength IS NOT NULL AND result IS NOT NULL
+GROUP BY ALL"""
+
+SIDE_WINRATE_BY_PATCH = with_(STAGING, UNIQUE, UTEAM) + f"""
+SELECT league, printf('%d.%02d', {major_sql('patch')}, {minor_sql('patch')}) AS patch,
+       CAST(COUNT(*) AS BIGINT) AS games, CAST(SUM(result) AS BIGINT) AS blue_wins,
+       {pct_sql('SUM(result)', 'COUNT(*)')} AS blue_winrate_pct
+FROM uteam WHERE side = 'Blue' AND result IS NOT NULL AND {major_sql('patch')} IS NOT NULL
+GROUP BY league, {major_sql('patch')}, {minor_sql('patch')}"""
+
+TEAM_SPLIT_RECORDS = with_(STAGING, UNIQUE, UTEAM) + f"""
+SELECT league, split, teamid, MIN(teamname) AS teamname, CAST(COUNT(*) AS BIGINT) AS games,
+       CAST(COUNT(*) FILTER (WHERE result = 1) AS BIGINT) AS wins,
+       CAST(COUNT(*) FILTER (WHERE result = 0) AS BIGINT) AS losses,
+       {pct_sql('COUNT(*) FILTER (WHERE result = 1)', 'COUNT(*)')} AS winrate_pct
+FROM uteam WHERE result IS NOT NULL GROUP BY league, split, teamid"""
+
+QUALIFYING_GAMES = """q AS (
+    SELECT gameid, MAX(teamid) FILTER (WHERE side = 'Blue') AS blue_team,
+           MAX(teamid) FILTER (WHERE side = 'Red') AS red_team,
+           MAX(result) FILTER (WHERE side = 'Blue') AS blue_win
+    FROM uteam GROUP BY gameid
+    HAVING COUNT(*) = 2 AND COUNT(*) FILTER (WHERE side = 'Blue') = 1 AND COUNT(*) FILTER (WHERE side = 'Red') = 1
+       AND MAX(teamid) FILTER (WHERE side = 'Blue') IS NOT NULL AND MAX(teamid) FILTER (WHERE side = 'Red') IS NOT NULL
+       AND MAX(teamid) FILTER (WHERE side = 'Blue') <> MAX(teamid) FILTER (WHERE side = 'Red')
+       AND MAX(result) FILTER (WHERE side = 'Blue') + MAX(result) FILTER (WHERE side = 'Red') = 1)"""
+
+HEAD_TO_HEAD_RECORDS = with_(STAGING, UNIQUE, UTEAM, QUALIFYING_GAMES) + """
+SELECT LEAST(blue_team, red_team) AS team_a, GREATEST(blue_team, red_team) AS team_b,
+       CAST(COUNT(*) AS BIGINT) AS games,
+       CAST(SUM(CASE WHEN blue_team < red_team THEN blue_win ELSE 1 - blue_win END) AS BIGINT) AS team_a_wins,
+       CAST(COUNT(*) - SUM(CASE WHEN blue_team < red_team THEN blue_win ELSE 1 - blue_win END) AS BIGINT) AS team_b_wins
+FROM q GROUP BY ALL"""
+
+TEAM_OBJECTIVE_PROFILE = with_(STAGING, UNIQUE, UTEAM) + f"""
+SELECT teamid, CAST(COUNT(DISTINCT gameid) AS BIGINT) AS games, AVG(dragons) AS avg_dragons,
+       AVG(barons) AS avg_barons, AVG(heralds) AS avg_heralds, AVG(void_grubs) AS avg_void_grubs,
+       AVG(towers) AS avg_towers, AVG(visionscore) AS avg_visionscore,
+       {pct_sql('COUNT(*) FILTER (WHERE firstdragon = 1)', 'COUNT(firstdragon)')} AS first_dragon_pct,
+       {pct_sql('COUNT(*) FILTER (WHERE firstbaron = 1)', 'COUNT(firstbaron)')} AS first_baron_pct
+FROM uteam WHERE teamid IS NOT NULL GROUP BY teamid"""
+
+COMEBACK_RATE = with_(STAGING, UNIQUE, UTEAM) + f"""
+SELECT league, CAST(COUNT(*) AS BIGINT) AS team_games,
+       CAST(COUNT(*) FILTER (WHERE golddiffat15 <= -2000) AS BIGINT) AS behind,
+       CAST(COUNT(*) FILTER (WHERE golddiffat15 <= -2000 AND result = 1) AS BIGINT) AS comebacks,
+       {pct_sql('COUNT(*) FILTER (WHERE golddiffat15 <= -2000 AND result = 1)', 'COUNT(*) FILTER (WHERE golddiffat15 <= -2000)')}
+           AS comeback_pct
+FROM uteam WHERE golddiffat15 IS NOT NULL AND result IS NOT NULL GROUP BY league"""
+
+PLAYER_CAREER_STATS = with_(STAGING, UNIQUE, UPLAYER) + """
+SELECT playerid, MIN(playername) AS playername, CAST(COUNT(DISTINCT gameid) AS BIGINT) AS games,
+       CAST(SUM(result) AS BIGINT) AS wins, CAST(SUM(kills) AS BIGINT) AS kills, CAST(SUM(deaths) AS BIGINT) AS deaths,
+       CAST(SUM(assists) AS BIGINT) AS assists,
+       CAST(((SUM(kills) + SUM(assists)) * 200 + GREATEST(SUM(deaths), 1)) // (2 * GREATEST(SUM(deaths), 1))
+            AS DOUBLE) / 100.0 AS kda,
+       CAST(COUNT(DISTINCT CASE WHEN champion <> '' THEN champion END) AS BIGINT) AS champions,
+       CAST(COUNT(DISTINCT teamid) AS BIGINT) AS teams
+FROM uplayer WHERE playerid IS NOT NULL GROUP BY playerid"""
+
+PLAYER_CHAMPION_POOL = with_(STAGING, UNIQUE, UPLAYER, """c AS (
+    SELECT playerid, champion, COUNT(*) AS games, SUM(result) AS wins FROM uplayer
+    WHERE playerid IS NOT NULL AND champion IS NOT NULL AND champion <> '' GROUP BY ALL)""") + f"""
+SELECT playerid, champion, CAST(games AS BIGINT) AS games, CAST(wins AS BIGINT) AS wins,
+       {pct_sql('wins', 'games')} AS winrate_pct,
+       CAST(ROW_NUMBER() OVER (PARTITION BY playerid ORDER BY games DESC, champion) AS INTEGER) AS rank
+FROM c"""
+
+PLAYER_EARLY_LEAD = with_(STAGING, UNIQUE, UPLAYER) + f"""
+SELECT playerid, position, CAST(COUNT(*) AS BIGINT) AS games, AVG(golddiffat15) AS avg_gold_diff15,
+       AVG(csdiffat15) AS avg_cs_diff15, CAST(COUNT(*) FILTER (WHERE golddiffat15 > 0) AS BIGINT) AS ahead,
+       {pct_sql('COUNT(*) FILTER (WHERE golddiffat15 > 0 AND result = 1)', 'COUNT(*) FILTER (WHERE golddiffat15 > 0)')}
+           AS ahead_winrate_pct
+FROM uplayer WHERE playerid IS NOT NULL AND golddiffat15 IS NOT NULL GROUP BY playerid, position"""
+
+GAME_LENGTH_PERCENTILES = with_(STAGING, UNIQUE, UTEAM, """g AS (
+    SELECT gameid, league, MIN(gamelength) AS len FROM uteam WHERE gamelength IS NOT NULL GROUP BY ALL)""") + """
+SELECT league, CAST(COUNT(*) AS BIGINT) AS games,
+       CAST(quantile_disc(len, 0.5) AS INTEGER) AS p50_sec, CAST(quantile_disc(len, 0.9) AS INTEGER) AS p90_sec,
+       CAST(MAX(len) AS INTEGER) AS max_sec
+FROM g GROUP BY league"""
+
+DUPLICATE_ROW_REPORT = """
+SELECT gameid, participantid, CAST(COUNT(*) AS BIGINT) AS copies
+FROM match_rows GROUP BY gameid, participantid HAVING COUNT(*) > 1"""
+
+GAME_INTEGRITY_REPORT = with_(STAGING, """d AS (
+    SELECT gameid, participantid, ANY_VALUE(position) AS position, ANY_VALUE(gamelength) AS gamelength,
+           COUNT(*) AS copies FROM staging GROUP BY ALL)""", """g AS (
+    SELECT gameid,
+           COUNT(*) FILTER (WHERE position IS NOT NULL AND position <> 'team') AS player_rows,
+           COUNT(*) FILTER (WHERE position = 'team') AS team_rows,
+           COUNT(*) FILTER (WHERE position IS NULL) AS null_position_rows,
+           SUM(copies) - COUNT(*) AS repeated_rows,
+           COUNT(DISTINCT gamelength) FILTER (WHERE position = 'team') AS gamelengths
+    FROM d GROUP BY gameid)""") + """
+SELECT gameid, CAST(player_rows AS BIGINT) AS player_rows, CAST(team_rows AS BIGINT) AS team_rows,
+       CAST(null_position_rows AS BIGINT) AS null_position_rows, CAST(repeated_rows AS BIGINT) AS repeated_rows,
+       CAST(gamelengths AS BIGINT) AS gamelengths
+FROM g WHERE player_rows <> 10 OR team_rows <> 2 OR null_position_rows > 0 OR repeated_rows > 0 OR gamelengths <> 1"""
+
+UNPLAYED_CATALOG_CHAMPIONS = with_(STAGING, TEAM, PLAYER, PICKS, BANS, """seen AS (
+    SELECT champion FROM player UNION SELECT champion FROM picks UNION SELECT champion FROM bans)""") + """
+SELECT champion, released_on, resource FROM champion_pool
+WHERE champion NOT IN (SELECT champion FROM seen WHERE champion IS NOT NULL)"""
+
+LANE_MATCHUPS = with_(STAGING, UNIQUE, UPLAYER) + f"""
+SELECT a.position, a.champion, b.champion AS opponent, CAST(COUNT(*) AS BIGINT) AS games,
+       CAST(COUNT(*) FILTER (WHERE a.result = 1) AS BIGINT) AS wins,
+       {pct_sql('COUNT(*) FILTER (WHERE a.result = 1)', 'COUNT(*)')} AS winrate_pct
+FROM uplayer a JOIN uplayer b ON a.gameid = b.gameid AND a.position = b.position AND a.side <> b.side
+WHERE a.champion IS NOT NULL AND a.champion <> '' AND b.champion IS NOT NULL AND b.champion <> ''
+GROUP BY ALL"""
