@@ -14,6 +14,10 @@ JVM-side:
 * each typed cell is validated: integers must be whole numbers ("3" or
   "3.0") within the type's range, doubles must parse.
 
+``read_export_files`` reads the same lines straight from CSV files on
+storage; line numbers are then unknown and the header is recognised by the
+key column names it carries.
+
 Headers are joined to data lines on file_name.  The header side is one row
 per file; AQE broadcasts it when its measured size is small and otherwise
 keeps a shuffle join, whose skew handling splits an oversized file.
@@ -65,18 +69,32 @@ def _pos(name: str) -> str:
     return f"_pos_{name}"
 
 
+# Cells a header line must contain when lines come without line numbers.
+HEADER_MARKERS = ("gameid", "datacompleteness", "participantid")
+
+
+def is_header() -> Column:
+    """Header lines: line 1 of a file, or (for lines read without numbers) a line naming the key columns."""
+    numbered = F.col("line_no") == 1
+    cells = F.split(F.col("line"), ",")
+    named = F.lit(True)
+    for marker in HEADER_MARKERS:
+        named = named & (F.array_contains(cells, marker) | F.array_contains(cells, f'"{marker}"'))
+    return F.coalesce(numbered, named)
+
+
 def header_width(lines: DataFrame) -> int:
     """Cells of the widest header; data lines with more cells are malformed anyway.
 
     One aggregate over the header lines only (one row per file).
     """
-    row = lines.where(F.col("line_no") == 1).agg(F.max(F.size(raw_cells(F.col("line")))).alias("w")).collect()[0]
+    row = lines.where(is_header()).agg(F.max(F.size(raw_cells(F.col("line")))).alias("w")).collect()[0]
     return max(MIN_WIDTH, row["w"] or 0)
 
 
 def header_positions(lines: DataFrame, width: int) -> DataFrame:
     """One row per file: cell count of its header and the 1-based position of each column (0 if absent)."""
-    headers = lines.where(F.col("line_no") == 1).select(
+    headers = lines.where(is_header()).select(
         "file_name", F.size(raw_cells(F.col("line"))).alias("_header_cells"),
         cell_values(F.col("line"), width).alias("_header"))
     return headers.selectExpr(
@@ -116,7 +134,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     small and the plan is built with a handful of calls.
     """
     width = header_width(lines)
-    data = lines.where(F.col("line_no") > 1).select(
+    data = lines.where(~is_header()).select(
         "*", F.size(raw_cells(F.col("line"))).alias("_n_cells"), cell_values(F.col("line"), width).alias("_cells"))
     joined = data.join(header_positions(lines, width), on="file_name", how="left")
     keep = ["file_name", "snapshot_at", "line_no", "line"]
@@ -154,3 +172,18 @@ def well_formed(parsed: DataFrame) -> DataFrame:
 def malformed(parsed: DataFrame) -> DataFrame:
     """Rejected lines with their reason and raw text."""
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "bad_column", "line")
+
+
+def read_export_files(spark, path: str) -> DataFrame:
+    """Lines of delivered CSV files read from storage, in the export-line shape.
+
+    The file's path stands for file_name and its modification time for
+    snapshot_at; line_no is NULL because a distributed text read does not
+    number lines.  Feed the result to ``parse_export_lines``.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("snapshot_at"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.col("value").alias("line"),
+    ).where(F.length("line") > 0)

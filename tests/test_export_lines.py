@@ -84,3 +84,24 @@ def test_merge_matches_ordered_replay_and_is_idempotent(spark, small_dir):
     store.apply(mergeable_rows(lines))
     again = sorted(tuple(r) for r in store.current().collect())
     assert again == sorted(tuple(r) for r in first.values())
+
+
+def test_csv_files_on_storage_parse_like_export_lines(spark, small_dir, tmp_path):
+    # Write the delivered files back out as real CSV files, one per file name.
+    lines, rows = _rows(spark, small_dir)
+    by_file = {}
+    for f, _, n, line in rows:
+        by_file.setdefault(f, []).append((n, line))
+    for f, numbered in by_file.items():
+        target = tmp_path / f.replace("/", "__")
+        target.write_text("\n".join(line for _, line in sorted(numbered)) + "\n", encoding="utf-8")
+    from draftlens.sources.export_csv import parse_export_lines, read_export_files, well_formed
+
+    parsed = parse_export_lines(read_export_files(spark, str(tmp_path)))
+    got = sorted((repr((r["gameid"], r["participantid"], r["kills"], r["teamname"], r["dpm"]))
+                  for r in well_formed(parsed).collect()))
+    typed, rejected = brute.parse_lines(rows)
+    want = sorted(repr((v["gameid"], v["participantid"], v["kills"], v["teamname"], v["dpm"]))
+                  for _, _, _, v in typed)
+    assert got == want
+    assert parsed.where("reason IS NOT NULL").count() == len(rejected)
