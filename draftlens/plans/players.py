@@ -59,8 +59,11 @@ def rolling_form(players: DataFrame, window_games: int = FORM_WINDOW) -> DataFra
     """Rolling KDA over each player's last ``window_games`` games, game by game.
 
     A player with several rows in one game keeps the lowest participant id
-    (one min_by aggregate); the rolling mean is a bounded ROWS frame over the
-    player's games in time order.
+    (one min_by aggregate).  The rolling mean then runs in two bounded
+    levels: each (player, day) collects its few games in order, and each
+    day receives the player's last ``window_games - 1`` earlier games from
+    the preceding days (a frame over the player's days, not over all rows).
+    The window of each game is cut from that carry-over plus the day's games.
     """
     rows = players.where(F.col("playerid").isNotNull() & F.col("kills").isNotNull() & F.col("deaths").isNotNull()
                          & F.col("assists").isNotNull()).withColumn("time", game_time("date")).where(
@@ -70,9 +73,22 @@ def rolling_form(players: DataFrame, window_games: int = FORM_WINDOW) -> DataFra
     games = one.select("playerid", "gameid", "r.time",
                        F.try_divide((F.col("r.kills") + F.col("r.assists")).cast("double"),
                                     F.greatest(F.col("r.deaths"), F.lit(1))).alias("kda"))
-    w = Window.partitionBy("playerid").orderBy("time", "gameid").rowsBetween(-(window_games - 1), Window.currentRow)
-    return games.select("playerid", "gameid", F.count(F.lit(1)).over(w).cast("int").alias("window_games"), "kda",
-                        F.avg("kda").over(w).alias("rolling_kda"))
+    carry = window_games - 1
+    per_day = games.groupBy("playerid", F.to_date("time").alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("time", "gameid", "kda"))).alias("g"))
+    per_day = per_day.withColumn("tail", F.expr(f"slice(g, greatest(size(g) - {carry - 1}, 1), {carry})"))
+    earlier = Window.partitionBy("playerid").orderBy("day").rowsBetween(-carry, -1)
+    with_halo = per_day.withColumn("prev", F.flatten(F.collect_list("tail").over(earlier))).selectExpr(
+        "playerid", "g", f"slice(prev, greatest(size(prev) - {carry - 1}, 1), {carry}) AS halo")
+    seq = with_halo.selectExpr("playerid", "halo", "g", "posexplode(g) AS (i, game)")
+    return seq.selectExpr(
+        "playerid", "game.gameid AS gameid",
+        f"CAST(least(size(halo) + i + 1, {window_games}) AS INT) AS window_games",
+        "game.kda AS kda",
+        f"aggregate(slice(concat(transform(halo, x -> x.kda), transform(g, x -> x.kda)), "
+        f"size(halo) + i + 2 - least(size(halo) + i + 1, {window_games}), least(size(halo) + i + 1, {window_games})), "
+        f"CAST(0.0 AS DOUBLE), (acc, x) -> acc + x) / least(size(halo) + i + 1, {window_games}) AS rolling_kda",
+    )
 
 
 # --- (spark, data_dir) entry points ---------------------------------------------

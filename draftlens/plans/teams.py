@@ -71,30 +71,48 @@ def comebacks(teams: DataFrame, deficit: float = COMEBACK_DEFICIT) -> DataFrame:
     return per.withColumn("comeback_pct", pct("comebacks", "behind"))
 
 
+# Run summary of a sequence of 0/1 results: length n, first f, last l, length
+# of the leading run p and trailing run s, longest run of wins w and losses o.
+_RUN_OF = ("named_struct('n', 1, 'f', {x}, 'l', {x}, 'p', 1, 's', 1, "
+           "'w', CAST({x} = 1 AS INT), 'o', CAST({x} = 0 AS INT))")
+_RUN_MERGE = """named_struct(
+    'n', a.n + b.n, 'f', a.f, 'l', b.l,
+    'p', CASE WHEN a.p = a.n AND a.l = b.f THEN a.n + b.p ELSE a.p END,
+    's', CASE WHEN b.s = b.n AND b.f = a.l THEN b.n + a.s ELSE b.s END,
+    'w', greatest(a.w, b.w, CASE WHEN a.l = 1 AND b.f = 1 THEN a.s + b.p ELSE 0 END),
+    'o', greatest(a.o, b.o, CASE WHEN a.l = 0 AND b.f = 0 THEN a.s + b.p ELSE 0 END))"""
+
+
+def _fold_runs(summaries: str) -> str:
+    """SQL folding an ordered array of run summaries into one."""
+    return f"aggregate(slice({summaries}, 2, size({summaries}) - 1), {summaries}[0], (a, b) -> {_RUN_MERGE})"
+
+
 def win_streaks(teams: DataFrame) -> DataFrame:
     """Longest runs of consecutive wins and losses per team, in game time order.
 
     One result per (team, game) first (games whose rows disagree are left
-    out), then runs are islands of equal results: the difference between a
-    game's position among all the team's games and among its games with the
-    same result is constant along a run.
+    out).  Runs are then found in two bounded levels: each (team, day) folds
+    its few games into a run summary, and each team folds its day summaries
+    in day order.  No step holds a team's whole history in one group of
+    games, so a team with an outsized share of rows is still spread over
+    its days.
     """
     rows = teams.where(F.col("teamid").isNotNull() & F.col("result").isNotNull()).withColumn(
         "time", game_time("date")).where(F.col("time").isNotNull())
     per_game = rows.groupBy("teamid", "gameid").agg(
         F.min("result").alias("lo"), F.max("result").alias("hi"), F.min("time").alias("time")).where(
-        F.col("lo") == F.col("hi")).select("teamid", "gameid", "time", F.col("lo").alias("result"))
-    order = [F.col("time"), F.col("gameid")]
-    seq = per_game.withColumn("i_all", F.row_number().over(Window.partitionBy("teamid").orderBy(*order))).withColumn(
-        "i_res", F.row_number().over(Window.partitionBy("teamid", "result").orderBy(*order)))
-    runs = seq.groupBy("teamid", "result", (F.col("i_all") - F.col("i_res")).alias("island")).agg(
-        F.count(F.lit(1)).alias("run"))
-    per_team = runs.groupBy("teamid").agg(
-        F.sum("run").alias("games"),
-        F.coalesce(F.max(F.when(F.col("result") == 1, F.col("run"))), F.lit(0)).cast("int").alias("longest_win_streak"),
-        F.coalesce(F.max(F.when(F.col("result") == 0, F.col("run"))), F.lit(0)).cast("int").alias("longest_loss_streak"),
-    )
-    return per_team.select("teamid", F.col("games").cast("long"), "longest_win_streak", "longest_loss_streak")
+        F.col("lo") == F.col("hi")).select("teamid", "gameid", "time", F.col("lo").cast("int").alias("result"))
+    per_day = per_game.groupBy("teamid", F.to_date("time").alias("day")).agg(
+        F.sort_array(F.collect_list(F.struct("time", "gameid", "result"))).alias("g"))
+    day_runs = per_day.selectExpr(
+        "teamid", "day",
+        _fold_runs("transform(g, x -> " + _RUN_OF.format(x="x.result") + ")") + " AS r")
+    per_team = day_runs.groupBy("teamid").agg(F.sort_array(F.collect_list(F.struct("day", "r"))).alias("d"))
+    folded = per_team.selectExpr("teamid", _fold_runs("transform(d, x -> x.r)") + " AS r")
+    return folded.select("teamid", F.col("r.n").cast("long").alias("games"),
+                         F.col("r.w").cast("int").alias("longest_win_streak"),
+                         F.col("r.o").cast("int").alias("longest_loss_streak"))
 
 
 def game_lengths(teams: DataFrame) -> DataFrame:
