@@ -499,3 +499,132 @@ SELECT a.position, a.champion, b.champion AS opponent, CAST(COUNT(*) AS BIGINT)
 FROM uplayer a JOIN uplayer b ON a.gameid = b.gameid AND a.position = b.position AND a.side <> b.side
 WHERE a.champion IS NOT NULL AND a.champion <> '' AND b.champion IS NOT NULL AND b.champion <> ''
 GROUP BY ALL"""
+
+LEAGUE_NAME_VARIANTS = """WITH c AS (
+    SELECT upper(regexp_replace(league, '^\\s+|\\s+$', '', 'g')) AS canonical, league, COUNT(*) AS rows
+    FROM match_rows WHERE league IS NOT NULL GROUP BY ALL)
+SELECT canonical, league, CAST(rows AS BIGINT) AS rows FROM c
+WHERE canonical IN (SELECT canonical FROM c GROUP BY canonical HAVING COUNT(*) >= 2)"""
+
+PATCH_LABEL_AUDIT = with_(STAGING, TEAM, f"""g AS (
+    SELECT league, {leading_date_sql('date')} AS day, {major_sql('patch')} AS major, {minor_sql('patch')} AS minor
+    FROM (SELECT DISTINCT gameid, league, date, patch FROM team))""", """cal AS (
+    SELECT major, minor, released_on, ROW_NUMBER() OVER (ORDER BY released_on, patch) AS idx FROM patch_calendar)""",
+                          """j AS (
+    SELECT g.league, g.day, g.major,
+           (SELECT MAX(idx) FROM cal WHERE cal.released_on <= g.day) AS live_idx,
+           (SELECT MAX(idx) FROM cal WHERE cal.major = g.major AND cal.minor = g.minor) AS rep_idx
+    FROM g)""") + """
+SELECT league, CAST(COUNT(*) AS BIGINT) AS games,
+       CAST(COUNT(*) FILTER (WHERE day IS NULL OR major IS NULL OR live_idx IS NULL) AS BIGINT) AS games_unparsed,
+       CAST(COUNT(*) FILTER (WHERE day IS NOT NULL AND major IS NOT NULL AND live_idx IS NOT NULL
+                             AND live_idx - rep_idx = 0) AS BIGINT) AS on_live,
+       CAST(COUNT(*) FILTER (WHERE day IS NOT NULL AND major IS NOT NULL AND live_idx IS NOT NULL
+                             AND live_idx - rep_idx = 1) AS BIGINT) AS one_behind,
+       CAST(COUNT(*) FILTER (WHERE day IS NOT NULL AND major IS NOT NULL AND live_idx IS NOT NULL
+                             AND (rep_idx IS NULL OR live_idx - rep_idx NOT IN (0, 1))) AS BIGINT) AS other
+FROM j GROUP BY league"""
+
+_UENTRIES = "uentries AS (" + " UNION ALL ".join(
+    [f"SELECT * EXCLUDE (champion), 'pick' AS kind, pick{i} AS champion FROM uteam "
+     f"WHERE pick{i} IS NOT NULL AND pick{i} <> ''" for i in range(1, 6)]
+    + [f"SELECT * EXCLUDE (champion), 'ban' AS kind, ban{i} AS champion FROM uteam "
+       f"WHERE ban{i} IS NOT NULL AND ban{i} <> ''" for i in range(1, 6)]) + ")"
+
+PLAYOFF_META_SHIFT = with_(STAGING, UNIQUE, UTEAM, _UENTRIES, """s AS (
+    SELECT *, CASE WHEN playoffs = 1 THEN 'playoffs' ELSE 'regular' END AS stage FROM uentries
+    WHERE playoffs IS NOT NULL)""", """g AS (
+    SELECT COUNT(DISTINCT gameid) FILTER (WHERE playoffs <> 1) AS g_regular,
+           COUNT(DISTINCT gameid) FILTER (WHERE playoffs = 1) AS g_playoffs
+    FROM uteam WHERE playoffs IS NOT NULL)""", f"""c AS (
+    SELECT champion, {pct_sql("COUNT(*) FILTER (WHERE stage = 'regular')", 'MAX(g_regular)')} AS regular_presence_pct,
+           {pct_sql("COUNT(*) FILTER (WHERE stage = 'playoffs')", 'MAX(g_playoffs)')} AS playoff_presence_pct
+    FROM s CROSS JOIN g GROUP BY champion)""") + """
+SELECT champion, regular_presence_pct, playoff_presence_pct,
+       ROUND(playoff_presence_pct - regular_presence_pct, 1) AS shift FROM c"""
+
+META_DIVERSITY = with_(STAGING, UNIQUE, UTEAM, UPICKS, f"""c AS (
+    SELECT {major_sql('patch')} AS major, {minor_sql('patch')} AS minor, champion, COUNT(*) AS n
+    FROM upicks WHERE {major_sql('patch')} IS NOT NULL GROUP BY ALL)""", """r AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY major, minor ORDER BY n DESC, champion) AS rk FROM c)""") + f"""
+SELECT printf('%d.%02d', major, minor) AS patch, CAST(SUM(n) AS BIGINT) AS picks, CAST(COUNT(*) AS BIGINT) AS champions,
+       -SUM(n * 1.0 / t.total * ln(n * 1.0 / t.total)) AS entropy,
+       {pct_sql('SUM(n) FILTER (WHERE rk <= 10)', 'MAX(t.total)')} AS top_ten_share_pct
+FROM r JOIN (SELECT major, minor, SUM(n) AS total FROM c GROUP BY ALL) t USING (major, minor)
+GROUP BY major, minor"""
+
+CHAMPION_RELEASE_ADOPTION = with_(STAGING, UNIQUE, UTEAM, UPICKS, f"""p AS (
+    SELECT champion, {leading_date_sql('u.date')} AS game_date
+    FROM upicks JOIN (SELECT DISTINCT gameid, side, date FROM uteam) u USING (gameid, side))""") + """
+SELECT c.champion, c.released_on, MIN(p.game_date) AS first_pick_date,
+       CAST(date_diff('day', c.released_on, MIN(p.game_date)) AS INTEGER) AS days_to_first_pick,
+       CAST(COUNT(p.game_date) FILTER (WHERE p.game_date BETWEEN c.released_on AND c.released_on + INTERVAL 30 DAY)
+            AS BIGINT) AS picks_30d,
+       CAST(COUNT(p.game_date) AS BIGINT) AS picks_total
+FROM champion_pool c LEFT JOIN p ON p.champion = c.champion
+WHERE c.released_on >= DATE '2026-01-01'
+GROUP BY c.champion, c.released_on"""
+
+COMPOSITION_CLASS_WINRATE = with_(STAGING, UNIQUE, UTEAM, """fullteams AS (
+    SELECT gameid, participantid, result, [pick1, pick2, pick3, pick4, pick5] AS picks FROM uteam
+    WHERE result IS NOT NULL AND pick1 IS NOT NULL AND pick1 <> '' AND pick2 IS NOT NULL AND pick2 <> ''
+      AND pick3 IS NOT NULL AND pick3 <> '' AND pick4 IS NOT NULL AND pick4 <> '' AND pick5 IS NOT NULL
+      AND pick5 <> '')""", """tags AS (SELECT DISTINCT champion, unnest(classes) AS class FROM champion_pool)""",
+                                  """classes AS (SELECT DISTINCT class FROM tags WHERE class IS NOT NULL)""", """cnt AS (
+    SELECT f.gameid, f.participantid, f.result, k.class,
+           CAST((SELECT COUNT(*) FROM unnest(f.picks) AS p(champion)
+                 JOIN tags t ON t.champion = p.champion AND t.class = k.class) AS INTEGER) AS class_count
+    FROM fullteams f CROSS JOIN classes k)""") + f"""
+SELECT class, class_count, CAST(COUNT(*) AS BIGINT) AS teams, CAST(SUM(result) AS BIGINT) AS wins,
+       {pct_sql('SUM(result)', 'COUNT(*)')} AS winrate_pct
+FROM cnt GROUP BY class, class_count"""
+
+PRESENCE_ROLLUP_BY_REGION = with_(STAGING, UNIQUE, UTEAM, _UENTRIES,
+                                  f"re AS (SELECT *, {REGION_CASE} AS region FROM uentries)",
+                                  f"rt AS (SELECT *, {REGION_CASE} AS region FROM uteam)", """c AS (
+    SELECT 'league' AS level, region, league, champion, COUNT(*) FILTER (WHERE kind = 'pick') AS picks,
+           COUNT(*) FILTER (WHERE kind = 'ban') AS bans FROM re GROUP BY region, league, champion
+    UNION ALL
+    SELECT 'region', region, NULL, champion, COUNT(*) FILTER (WHERE kind = 'pick'),
+           COUNT(*) FILTER (WHERE kind = 'ban') FROM re GROUP BY region, champion
+    UNION ALL
+    SELECT 'all', NULL, NULL, champion, COUNT(*) FILTER (WHERE kind = 'pick'),
+           COUNT(*) FILTER (WHERE kind = 'ban') FROM re GROUP BY champion)""", """g AS (
+    SELECT 'league' AS level, region, league, COUNT(DISTINCT gameid) AS games FROM rt GROUP BY region, league
+    UNION ALL SELECT 'region', region, NULL, COUNT(DISTINCT gameid) FROM rt GROUP BY region
+    UNION ALL SELECT 'all', NULL, NULL, COUNT(DISTINCT gameid) FROM rt)""") + f"""
+SELECT c.level, c.region, c.league, c.champion, CAST(c.picks AS BIGINT) AS picks, CAST(c.bans AS BIGINT) AS bans,
+       CAST(g.games AS BIGINT) AS games, {pct_sql('c.picks + c.bans', 'g.games')} AS presence_pct
+FROM c LEFT JOIN g ON c.level = g.level AND c.region IS NOT DISTINCT FROM g.region
+                  AND c.league IS NOT DISTINCT FROM g.league"""
+
+TEAM_WIN_STREAKS = with_(STAGING, UNIQUE, UTEAM, f"""pg AS (
+    SELECT teamid, gameid, MIN(result) AS result, MIN({game_time_sql('date')}) AS time FROM uteam
+    WHERE teamid IS NOT NULL AND result IS NOT NULL AND {game_time_sql('date')} IS NOT NULL
+    GROUP BY teamid, gameid HAVING MIN(result) = MAX(result))""", """isl AS (
+    SELECT teamid, result,
+           ROW_NUMBER() OVER (PARTITION BY teamid ORDER BY time, gameid)
+           - ROW_NUMBER() OVER (PARTITION BY teamid, result ORDER BY time, gameid) AS island FROM pg)""",
+                         "runs AS (SELECT teamid, result, COUNT(*) AS n FROM isl GROUP BY teamid, result, island)") + """
+SELECT teamid, CAST(SUM(n) AS BIGINT) AS games,
+       CAST(COALESCE(MAX(n) FILTER (WHERE result = 1), 0) AS INTEGER) AS longest_win_streak,
+       CAST(COALESCE(MAX(n) FILTER (WHERE result = 0), 0) AS INTEGER) AS longest_loss_streak
+FROM runs GROUP BY teamid"""
+
+PLAYER_ROLLING_FORM = with_(STAGING, UNIQUE, UPLAYER, f"""one AS (
+    SELECT playerid, gameid, arg_min({game_time_sql('date')}, participantid) AS time,
+           arg_min((kills + assists) * 1.0 / GREATEST(deaths, 1), participantid) AS kda
+    FROM uplayer WHERE playerid IS NOT NULL AND kills IS NOT NULL AND deaths IS NOT NULL AND assists IS NOT NULL
+      AND {game_time_sql('date')} IS NOT NULL
+    GROUP BY playerid, gameid)""") + """
+SELECT playerid, gameid,
+       CAST(COUNT(*) OVER w AS INTEGER) AS window_games, kda, AVG(kda) OVER w AS rolling_kda
+FROM one WINDOW w AS (PARTITION BY playerid ORDER BY time, gameid ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+
+DASHBOARD_SLICE = with_(STAGING, TEAM, PICKS, PLAYER, DIM_CHAMPION_CTE, f"""dg AS (
+    SELECT DISTINCT gameid, {game_date_sql('date')} AS date FROM team)""") + f"""
+SELECT * FROM picks
+WHERE league IN ('LCK', 'LPL', 'LEC', 'LDL') AND split IN ('Spring', 'Summer')
+  AND {REGION_CASE} IN ('Korea', 'China', 'Europe')
+  AND gameid IN (SELECT gameid FROM dg WHERE date BETWEEN DATE '2026-03-01' AND DATE '2026-08-31')
+  AND champion IN (SELECT champion_name FROM dc WHERE primary_role IN ('mid', 'bot'))"""
