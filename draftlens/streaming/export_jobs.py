@@ -136,7 +136,9 @@ def daily_games(spark: SparkSession, state_root: str, late_after_days: int = LAT
     if first is None:
         return None
     dated = first.withColumn("game_date", leading_date("date")).where(F.col("game_date").isNotNull())
-    deadline = F.to_timestamp(F.date_add("game_date", late_after_days))
+    # Midnight UTC at the start of game day + late_after_days, whatever the session time zone.
+    deadline = F.to_timestamp(F.concat(F.date_add("game_date", late_after_days).cast("string"), F.lit(" 00:00:00Z")),
+                              "yyyy-MM-dd HH:mm:ssX")
     on_time = F.col("snapshot_at") < deadline
     return dated.groupBy("league", "game_date").agg(
         F.count_distinct(F.when(on_time, F.col("gameid"))).alias("on_time_games"),
