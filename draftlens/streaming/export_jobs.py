@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from draftlens.functions import leading_date
 from draftlens.operators.reshape import filled
-from draftlens.plans.ingest import CURRENT_COLUMNS, latest_versions, mergeable_rows
+from draftlens.plans.ingest import CURRENT_COLUMNS, latest_versions, mergeable_parsed
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.schema import EXPORT_LINE_SCHEMA, PICK_SLOTS
 from draftlens.sources.export_csv import malformed, parse_export_lines, well_formed
@@ -57,11 +57,14 @@ def upsert_update(spark: SparkSession, state_root: str) -> Callable[[DataFrame,
     table = BatchVersionedTable(spark, f"{state_root}/current")
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        # The batch is parsed once and kept for its two outputs.
+        parsed = parse_export_lines(batch).persist()
         prior = table.latest(before_batch=batch_id)
-        rows = mergeable_rows(batch)
+        rows = mergeable_parsed(parsed)
         candidates = rows if prior is None else prior.unionByName(rows)
         table.commit(batch_id, latest_versions(candidates))
-        write_batch_output(malformed(parse_export_lines(batch)), f"{state_root}/quarantine", batch_id)
+        write_batch_output(malformed(parsed), f"{state_root}/quarantine", batch_id)
+        parsed.unpersist()
 
     return update
 
