@@ -5,7 +5,8 @@ of (file_name, snapshot_at, line_no, line); a landed file must hold whole
 CSV files, so every micro-batch sees a file's header with its data lines.
 Each job is a ``foreachBatch`` update of a ``BatchVersionedTable``:
 
-* ``upsert``            current row per game participant (latest delivery wins)
+* ``upsert``            current row per game participant (latest delivery wins),
+                        stored in game-hash buckets so a batch rewrites only what it touches
 * ``champion_presence`` champion statistics over the current complete rows
 * ``daily_games``       first arrival of each game, for on-time/late counts
 * ``dedup_lines``       each distinct data line once, with copies
@@ -30,7 +31,7 @@ from draftlens.plans.ingest import CURRENT_COLUMNS, latest_versions, mergeable_p
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.schema import EXPORT_LINE_SCHEMA, PICK_SLOTS
 from draftlens.sources.export_csv import malformed, parse_export_lines, well_formed
-from draftlens.streaming.state import BatchVersionedTable, write_batch_output
+from draftlens.streaming.state import BatchVersionedTable, BucketedVersionedTable, write_batch_output
 
 LATE_AFTER_DAYS = 8
 DELIVERY_ORDER = ["snapshot_at", "file_name", "line_no"]
@@ -53,16 +54,24 @@ def _start(lines: DataFrame, update: Callable[[DataFrame, int], None], checkpoin
 
 # --- upsert of participant rows -------------------------------------------------
 
+# Game-hash buckets of the current table.  A batch rewrites at most one bucket
+# per game it carries, so the count should grow with the table: far more
+# buckets than games per batch keeps each batch's rewrite small.
+CURRENT_BUCKETS = 16
+
+
+def current_table(spark: SparkSession, state_root: str, buckets: int = CURRENT_BUCKETS) -> BucketedVersionedTable:
+    """The current match rows, bucketed by game so a batch rewrites only the buckets it touches."""
+    return BucketedVersionedTable(spark, f"{state_root}/current", key="gameid", buckets=buckets)
+
+
 def upsert_update(spark: SparkSession, state_root: str) -> Callable[[DataFrame, int], None]:
-    table = BatchVersionedTable(spark, f"{state_root}/current")
+    table = current_table(spark, state_root)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The batch is parsed once and kept for its two outputs.
         parsed = parse_export_lines(batch).persist()
-        prior = table.latest(before_batch=batch_id)
-        rows = mergeable_parsed(parsed)
-        candidates = rows if prior is None else prior.unionByName(rows)
-        table.commit(batch_id, latest_versions(candidates))
+        table.commit(batch_id, mergeable_parsed(parsed), latest_versions)
         write_batch_output(malformed(parsed), f"{state_root}/quarantine", batch_id)
         parsed.unpersist()
 
@@ -75,7 +84,7 @@ def start_upsert(lines: DataFrame, state_root: str, checkpoint_dir: str, availab
 
 
 def current_rows(spark: SparkSession, state_root: str) -> DataFrame | None:
-    cur = BatchVersionedTable(spark, f"{state_root}/current").latest()
+    cur = current_table(spark, state_root).latest()
     return None if cur is None else cur.select(*CURRENT_COLUMNS)
 
 
@@ -90,7 +99,7 @@ def start_champion_presence(lines: DataFrame, state_root: str, checkpoint_dir: s
     """
     spark = lines.sparkSession
     upsert = upsert_update(spark, state_root)
-    current = BatchVersionedTable(spark, f"{state_root}/current")
+    current = current_table(spark, state_root)
     stats = BatchVersionedTable(spark, f"{state_root}/champion_stats")
 
     def update(batch: DataFrame, batch_id: int) -> None:
