@@ -159,5 +159,5 @@ def quarantine_malformed_export_lines(spark: SparkSession, data_dir: str) -> Dat
 def merge_export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current match table after upserting every export file in delivery order."""
     store = SnapshotStore(spark, work_dir(spark, "export-merge"))
-    store.apply_lines(read_export_lines(spark, data_dir), batches=3)
+    store.apply_lines(read_export_lines(spark, data_dir), batches=2)
     return store.current()

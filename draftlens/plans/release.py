@@ -64,7 +64,7 @@ def build_model(match_rows: DataFrame, model_dir: str, staging_dir: str) -> dict
     return read_model(spark, model_dir)
 
 
-WRITERS = 4
+WRITERS = 8
 
 
 def write_tables(tables: dict[str, DataFrame], model_dir: str, writers: int = WRITERS) -> None:
