@@ -57,14 +57,6 @@ def cell_values(line: Column, width: int) -> Column:
     return F.array(*[parsed.getField(f"_c{i}") for i in range(width)])
 
 
-def unquote(cell: Column) -> Column:
-    """Strip surrounding quotes, turn doubled quotes into one, and map '' to NULL."""
-    quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    inner = F.regexp_replace(cell.substr(F.lit(2), F.length(cell) - 2), '""', '"')
-    value = F.when(quoted, inner).otherwise(cell)
-    return F.when(value != "", value)
-
-
 def _pos(name: str) -> str:
     return f"_pos_{name}"
 
