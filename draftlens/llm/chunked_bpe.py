@@ -2,8 +2,9 @@
 
 A rolling hash over the bytes before each space decides where a text is cut,
 so a passage that many documents share is cut into the same chunks wherever it
-stands.  A task encodes each distinct chunk once and keeps its tokens.  Every
-join of two chunks is then checked: the words on both sides are encoded
+stands.  A task encodes each distinct chunk once and keeps its tokens; with a
+byte-level tokenizer, which never joins a word to the space after it, a new
+chunk is put together from words met before.  Every join of two chunks is then checked: the words on both sides are encoded
 together, and where that disagrees with the chunks' own tokens the chunks are
 encoded again as one.
 """
@@ -11,7 +12,10 @@ encoded again as one.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +26,11 @@ from draftlens.sources.tables import read_table
 
 HASH_BYTES = 12
 SPACES_PER_CHUNK = 128
-CACHED_BYTES = 48 << 20
+CACHED_BYTES = 24 << 20
+CACHED_WORDS = 200_000
+WORDS_AT_ONCE = 10_000
 TEXT_AT_ONCE = 1 << 20
+WORD_ENDS = re.compile(r"(?<=\S)(?= )")
 
 
 def cut_points(text: bytes, spaces_per_chunk: int = SPACES_PER_CHUNK) -> list[int]:
@@ -51,19 +58,34 @@ class ChunkEncoder:
                  cached_bytes: int = CACHED_BYTES) -> None:
         self.tokenizer = tokenizer or load_tokenizer(tokenizer_file)
         self.spaces_per_chunk, self.cached_bytes = spaces_per_chunk, cached_bytes
+        self.by_word = splits_before_spaces(self.tokenizer)
         self.tokens: dict[bytes, np.ndarray] = {}
+        self.words: dict[str, bytes] = {}
         self.held = 0
 
-    def tokens_of(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The tokens of each piece; pieces not met before are encoded, each once."""
+    def encode_new(self, pieces: list[str]) -> Iterator[bytes]:
+        """Token ids of each piece, encoded on its own."""
+        for start in range(0, len(pieces), WORDS_AT_ONCE):
+            for found in self.tokenizer.encode_batch_fast(pieces[start : start + WORDS_AT_ONCE],
+                                                          add_special_tokens=False):
+                yield array("I", found.ids).tobytes()
+
+    def tokens_of(self, chunks: list[bytes]) -> list[np.ndarray]:
+        """The tokens of each chunk; only chunks not met before are encoded, each once."""
         if self.held > self.cached_bytes:
             self.tokens, self.held = {}, 0
-        new = list({p for p in pieces if p not in self.tokens})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(
-                [p.decode("utf-8") for p in new], add_special_tokens=False), strict=True):
-            self.tokens[piece] = np.array(found.ids, dtype="<u4")
-            self.held += 250 + 5 * len(piece)
-        return [self.tokens[p] for p in pieces]
+        if len(self.words) > CACHED_WORDS:
+            self.words = {}
+        new = list({c for c in chunks if c not in self.tokens})
+        parts = [WORD_ENDS.split(c.decode("utf-8")) if self.by_word else [c.decode("utf-8")] for c in new]
+        words = list(set(chain.from_iterable(parts)).difference(self.words))
+        self.words.update(zip(words, self.encode_new(words), strict=True))
+        for chunk, own in zip(new, parts, strict=True):
+            self.tokens[chunk] = np.frombuffer(b"".join(map(self.words.__getitem__, own)), dtype="<u4")
+            self.held += 250 + 3 * len(chunk)
+        if not self.by_word:
+            self.words = {}
+        return [self.tokens[c] for c in chunks]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The tokens of each UTF-8 text, equal to those of encoding it whole."""
@@ -74,9 +96,10 @@ class ChunkEncoder:
         while True:
             tokens = iter(self.tokens_of([c for parts in chunks for c in parts]))
             encoded = [[next(tokens) for _ in parts] for parts in chunks]
-            around = [[a[a.rfind(b" ", 0, -1) + 1 or 0 :] + b[: b.find(b" ", 1) if b" " in b[1:] else len(b)]
+            around = [[a[max(a.rfind(b" "), 0) :] + b[: b.find(b" ", 1) if b" " in b[1:] else len(b)]
                        for a, b in zip(parts, parts[1:], strict=False)] for parts in chunks]
-            joints = iter(self.tokens_of([j for parts in around for j in parts]))
+            joints = (np.frombuffer(j, dtype="<u4") for j in self.encode_new(
+                [j.decode("utf-8") for parts in around for j in parts]))
             agreed = True
             for at, found in enumerate(encoded):
                 good = [joined_as(next(joints), a, b) for a, b in zip(found, found[1:], strict=False)]
@@ -90,6 +113,16 @@ class ChunkEncoder:
                 return [np.concatenate(found) for found in encoded]
 
 
+def splits_before_spaces(tokenizer) -> bool:
+    """Whether a space after a visible character always starts a new piece, so that words can be encoded alone."""
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    split = tokenizer.pre_tokenizer
+    return (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
+            and tokenizer.normalizer is None
+            and not any(t.lstrip or t.rstrip or " " in t.content for t in tokenizer.get_added_tokens_decoder().values()))
+
+
 def load_tokenizer(tokenizer_file: str):
     """The tokenizer of a local file, on the calling thread only and with truncation and padding off."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
