@@ -43,8 +43,9 @@ def page_dictionary(pages: DataFrame, id_col: str = "page_id", payload_col: str
 
     Too few or too uniform pages to train on give raw content instead; no pages give an empty dictionary.
     """
-    drawn = pages.where(F.length(payload_col) > 0).orderBy(F.xxhash64(F.col(id_col)), F.col(id_col)).limit(
-        SAMPLE_PAGES).select(F.substring(payload_col, 1, SAMPLE_CHARS).alias("sample")).toArrow()
+    drawn = pages.where(F.length(payload_col) > 0).select(
+        F.xxhash64(id_col).alias("at"), F.substring(payload_col, 1, SAMPLE_CHARS).alias("sample")).orderBy(
+        "at", "sample").limit(SAMPLE_PAGES).toArrow()
     samples = sorted({s.encode("utf-8") for s in drawn["sample"].to_pylist()})
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
