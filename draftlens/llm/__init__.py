@@ -5,6 +5,7 @@ function ``(spark, data_dir)`` that applies it to a whole stored table:
 
 * ``sharding``       – shards of near-equal bytes from sampled key ranges
 * ``exact_dedup``    – equal texts, found by merging digest runs in rounds
+* ``line_dedup``     – similar lines, by MinHash over character shingles
 * ``simhash``        – near copies by fingerprints searched in BK-trees
 * ``vector_dedup``   – near-equal embeddings by cross-polytope hashing
 * ``quality``        – a document quality classifier on random-indexing vectors
