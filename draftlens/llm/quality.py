@@ -43,26 +43,28 @@ class WordRows(dict):
         return row
 
 
-def word_counts(texts: Iterator[pa.Array]) -> Iterator[list[np.ndarray]]:
-    """For each Arrow batch of whole texts, matrices of (document, word row) counts; null texts have no words.
+def word_counts(texts: Iterator[pa.Array]) -> Iterator[Iterator[np.ndarray]]:
+    """For each Arrow batch of whole texts, one matrix of (document, word row) counts after another.
+
+    Each matrix covers at most DOCS_AT_ONCE documents; null texts have no words.
 
     A word that repeats one of the two before it counts as the word REPEATED.
     """
     rows = WordRows()
+
+    def counts_of(part: pa.Array) -> np.ndarray:
+        counts = np.zeros((len(part), ROWS), dtype=np.float32)
+        for at, text in enumerate(part):
+            if words := WORD.findall(text.as_py() or ""):
+                found = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
+                again = found.copy()
+                for back in (1, 2):
+                    again[back:][found[back:] == found[:-back]] = REPEATED
+                counts[at] = np.bincount(again, minlength=ROWS)
+        return counts
+
     for batch in texts:
-        counted = []
-        for start in range(0, len(batch), DOCS_AT_ONCE):
-            part = batch.slice(start, DOCS_AT_ONCE)
-            counts = np.zeros((len(part), ROWS), dtype=np.float32)
-            for at, text in enumerate(part):
-                if words := WORD.findall(text.as_py() or ""):
-                    found = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-                    again = found.copy()
-                    for back in (1, 2):
-                        again[back:][found[back:] == found[:-back]] = REPEATED
-                    counts[at] = np.bincount(again, minlength=ROWS)
-            counted.append(counts)
-        yield counted
+        yield (counts_of(batch.slice(start, DOCS_AT_ONCE)) for start in range(0, len(batch), DOCS_AT_ONCE))
 
 
 def index_vectors(seed: int = 11) -> np.ndarray:
