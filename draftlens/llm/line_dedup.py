@@ -28,7 +28,7 @@ SHINGLE = 8
 BANDS = 8
 HASHES_PER_BAND = 4
 SIMILARITY = 0.8
-PARTNERS = 16
+PARTNERS = 4
 TEXT_AT_ONCE = 1 << 20
 KNOWN_LINES = 500_000
 LINE_BITS = 22
