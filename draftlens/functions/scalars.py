@@ -59,13 +59,13 @@ def game_time(text: Column | str) -> Column:
 def patch_major(text: Column | str) -> Column:
     """Major version number of a patch label such as '16.07'; NULL if unparseable."""
     t = _as_col(text)
-    return F.when(t.rlike(_VERSION), F.regexp_extract(t, _VERSION, 1).cast("int"))
+    return F.when(t.rlike(_VERSION), F.regexp_extract(t, _VERSION, 1).try_cast("int"))
 
 
 def patch_minor(text: Column | str) -> Column:
     """Minor version number of a patch label, so '16.1' and '16.01' both give 1."""
     t = _as_col(text)
-    return F.when(t.rlike(_VERSION), F.regexp_extract(t, _VERSION, 2).cast("int"))
+    return F.when(t.rlike(_VERSION), F.regexp_extract(t, _VERSION, 2).try_cast("int"))
 
 
 def version_label(major: Column | str, minor: Column | str) -> Column:

@@ -21,7 +21,10 @@ MAX_ROUNDS = 100
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(vertex, component) for every vertex of ``edges``; component = smallest vertex id."""
+    """(vertex, component) for every vertex of ``edges``; component = smallest vertex id.
+
+    Raises an error when labels still change after ``max_rounds`` rounds.
+    """
     checkpoint_root(edges.sparkSession)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull())
@@ -42,5 +45,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         changed = jumped.where(F.col("changed")).limit(1).count()
         labels = jumped.drop("changed")
         if changed == 0:
-            break
-    return labels.select("vertex", F.col("label").alias("component"))
+            return labels.select("vertex", F.col("label").alias("component"))
+    raise RuntimeError(f"components still change after {max_rounds} rounds")

@@ -6,21 +6,19 @@ participant and upserts deliveries into it: the version with the highest
 (snapshot_at, file_name, line_no) wins, so applying files again, or out of
 order, changes nothing.  Each apply writes a new version folder and then
 appends one row to a commit log; a stop before the log row leaves the
-previous version current, and the next run resumes after the last committed
-delivery.
+previous version current, and the next run merges the files that no committed
+version has merged.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.schema import COMPLETE, MATCH_COLUMN_NAMES
 from draftlens.session import work_dir
 from draftlens.sources.export_csv import malformed, parse_export_lines, well_formed
-from draftlens.sources.tables import read_export_lines, write_parquet
+from draftlens.sources.tables import read_export_lines, read_if_written, write_parquet
 
 ORDER_KEY = ["snapshot_at", "file_name", "line_no"]
 CURRENT_COLUMNS = MATCH_COLUMN_NAMES + ["file_name", "snapshot_at"]
@@ -68,78 +66,73 @@ def mergeable_parsed(parsed: DataFrame) -> DataFrame:
 
 
 class SnapshotStore:
-    """A stored current match table, upserted by (gameid, participantid)."""
+    """A stored current match table, upserted by (gameid, participantid).
+
+    Beside each version lie the names of the files it merged and the lines it
+    rejected; both count once the version's row is in the commit log.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/commits"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception:
-            return None
+    def last_version(self) -> int:
+        """The newest committed version; 0 before the first."""
+        log = read_if_written(self.spark, self.log_path)
+        return 0 if log is None else log.agg(F.max("version")).first()[0] or 0
+
+    def _committed(self, kind: str) -> DataFrame | None:
+        stored = read_if_written(self.spark, f"{self.root}/{kind}")
+        return None if stored is None else stored.where(F.col("version") <= self.last_version()).drop("version")
+
+    def applied_files(self) -> DataFrame | None:
+        """Names of the files merged so far."""
+        return self._committed("files")
 
-    def last_commit(self):
-        """(version, applied_until) of the newest committed version, or None."""
-        log = self._log()
-        if log is None:
-            return None
-        rows = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+    def quarantine(self) -> DataFrame | None:
+        """Malformed lines of the merged files, with their reasons."""
+        return self._committed("quarantine")
 
     def current_with_order(self) -> DataFrame | None:
-        last = self.last_commit()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/v{last['version']:06d}")
+        last = self.last_version()
+        return self.spark.read.parquet(f"{self.root}/v{last:06d}") if last else None
 
     def current(self) -> DataFrame | None:
         """The current table, one row per game participant, with its file and snapshot."""
         cur = self.current_with_order()
         return None if cur is None else cur.select(*CURRENT_COLUMNS)
 
-    def apply(self, rows: DataFrame, applied_until: dt.datetime | None = None) -> None:
+    def apply(self, rows: DataFrame, files: DataFrame | None = None, rejected: DataFrame | None = None) -> None:
         """Upsert candidate rows (from ``mergeable_rows``) and commit a new version."""
-        last = self.last_commit()
-        version = 1 if last is None else last["version"] + 1
-        prior = self.current_with_order()
+        version, prior = self.last_version() + 1, self.current_with_order()
         candidates = rows if prior is None else prior.unionByName(rows)
         write_parquet(latest_versions(candidates), f"{self.root}/v{version:06d}")
-        until = applied_until
-        if until is None and last is not None:
-            until = last["applied_until"]
-        commit = self.spark.createDataFrame([(version, until)], "version long, applied_until timestamp")
-        commit.write.mode("append").parquet(self.log_path)
+        for kind, table in (("files", files), ("quarantine", rejected)):
+            if table is not None:
+                write_parquet(table, f"{self.root}/{kind}/version={version}")
+        self.spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(self.log_path)
 
     def apply_lines(self, lines: DataFrame, batches: int = 1) -> None:
-        """Apply export lines in ``batches`` consecutive snapshot-time ranges, resuming after the last commit.
+        """Merge every file not merged before, however late it arrives, in ``batches`` versions.
 
-        The pending lines are parsed once into a stored table and each batch
-        is a range of it.  Only the bounds of the snapshot range reach the
-        driver; the lines themselves stay distributed.
+        The pending lines are parsed once into a stored table; the merged rows
+        and the quarantine are both cut from it.  The merge keeps the highest
+        delivery order, so files may be applied in any order.
         """
-        last = self.last_commit()
-        pending = lines
-        if last is not None and last["applied_until"] is not None:
-            pending = lines.where(F.col("snapshot_at") > F.lit(last["applied_until"]))
-        parsed_path = f"{self.root}/parsed-after-v{last['version'] if last is not None else 0:06d}"
-        write_parquet(mergeable_parsed(parse_export_lines(pending)), parsed_path)
-        pending = self.spark.read.parquet(parsed_path)
-        bounds = pending.agg(F.min("snapshot_at").alias("lo"), F.max("snapshot_at").alias("hi")).collect()[0]
-        if bounds["lo"] is None:
+        applied = self.applied_files()
+        pending = lines if applied is None else lines.join(applied, "file_name", "left_anti")
+        parsed_path = f"{self.root}/parsed-after-v{self.last_version():06d}"
+        write_parquet(parse_export_lines(pending), parsed_path)
+        names = pending.select("file_name").distinct()
+        write_parquet(names, f"{parsed_path}-files")
+        parsed, names = self.spark.read.parquet(parsed_path), self.spark.read.parquet(f"{parsed_path}-files")
+        if names.isEmpty():
             return
-        lo, hi = bounds["lo"], bounds["hi"]
-        step = (hi - lo) / batches
-        edges = [lo + step * i for i in range(1, batches)] + [hi]
-        start = None
-        for edge in edges:
-            part = pending.where(F.col("snapshot_at") <= F.lit(edge))
-            if start is not None:
-                part = part.where(F.col("snapshot_at") > F.lit(start))
-            self.apply(part, applied_until=edge)
-            start = edge
+        for batch in range(batches):
+            in_batch = F.pmod(F.xxhash64("file_name"), F.lit(batches)) == batch
+            part = parsed.where(in_batch)
+            self.apply(mergeable_parsed(part), names.where(in_batch), malformed(part))
 
 
 # --- (spark, data_dir) entry points ---------------------------------------------

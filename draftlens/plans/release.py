@@ -32,7 +32,7 @@ from draftlens.plans.quality import (
 )
 from draftlens.schema import MODEL_TABLES
 from draftlens.session import work_dir
-from draftlens.sources.tables import read_match_rows, read_model, table_path, write_parquet
+from draftlens.sources.tables import read_if_written, read_match_rows, read_model, table_path, write_parquet
 
 BASE_TABLES = MODEL_TABLES[:8]
 DERIVED_TABLES = MODEL_TABLES[8:]
@@ -132,9 +132,8 @@ def publish_release(match_rows: DataFrame, release_root: str) -> DataFrame:
 
 def current_release(spark: SparkSession, release_root: str) -> dict[str, DataFrame] | None:
     """The most recently published model, or None if nothing was published."""
-    try:
-        log = spark.read.parquet(f"{release_root}/release_log")
-    except Exception:
+    log = read_if_written(spark, f"{release_root}/release_log")
+    if log is None:
         return None
     latest = log.orderBy(F.col("published_at").desc(), F.col("release_id").desc()).limit(1).collect()
     return read_model(spark, latest[0]["model_dir"]) if latest else None

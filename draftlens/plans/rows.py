@@ -23,11 +23,11 @@ def distinct_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_team_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return team_rows(distinct_complete(spark, data_dir))
+    return unique_rows(team_rows(complete_rows(read_match_rows(spark, data_dir))))
 
 
 def distinct_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return player_rows(distinct_complete(spark, data_dir))
+    return unique_rows(player_rows(complete_rows(read_match_rows(spark, data_dir))))
 
 
 def team_draft(teams: DataFrame, keep: list[str], picks: bool = True, bans: bool = True) -> DataFrame:

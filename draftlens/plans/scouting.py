@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.operators.reshape import filled
-from draftlens.plans.learning import champion_log_odds, is_test_game
 from draftlens.plans.model import player_rows, team_rows
 from draftlens.plans.rows import distinct_complete
 from draftlens.schema import BAN_SLOTS, PICK_SLOTS, ROLE_ORDER
@@ -21,7 +20,6 @@ from draftlens.session import checkpoint_root
 SIMILAR_PER_CHAMPION = 5
 LSH_BUCKET = 1.5
 LSH_TABLES = 6
-LSH_MAX_DISTANCE = 6.0
 
 ANOMALY_Z = 6.0
 MIN_BASELINE_ROWS = 30
@@ -33,7 +31,7 @@ MIN_SPREAD = {"kills": 1.5, "deaths": 1.5, "assists": 2.0, "dpm": 60.0, "damages
               "cspm": 0.5}
 
 RECOMMENDATIONS = 5
-MIN_SYNERGY_GAMES = 3
+SYNERGY_PRIOR = 10.0
 
 
 # --- champion similarity ----------------------------------------------------------------
@@ -74,14 +72,26 @@ def similar_champions(rows: DataFrame, k: int = SIMILAR_PER_CHAMPION) -> DataFra
     vec = VectorAssembler(inputCols=feats, outputCol="raw").transform(prof)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(
         vec).select("champion", "features")
-    lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=LSH_BUCKET,
-                                      numHashTables=LSH_TABLES, seed=7).fit(scaled)
-    pairs = lsh.approxSimilarityJoin(scaled, scaled, LSH_MAX_DISTANCE, distCol="distance").select(
-        F.col("datasetA.champion").alias("champion"), F.col("datasetB.champion").alias("similar_champion"),
-        "distance").where(F.col("champion") != F.col("similar_champion"))
     w = Window.partitionBy("champion").orderBy("distance", "similar_champion")
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
-        "champion", "rank", "similar_champion", "distance")
+    wanted = min(k, scaled.count() - 1)
+    bucket, left, found = LSH_BUCKET, scaled, None
+    # Champions far from all others get wider buckets until each has its neighbours.
+    while wanted > 0 and not left.isEmpty():
+        lsh = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", bucketLength=bucket,
+                                          numHashTables=LSH_TABLES, seed=7).fit(scaled)
+        near = lsh.approxSimilarityJoin(left, scaled, float("inf"), distCol="distance").select(
+            F.col("datasetA.champion").alias("champion"), F.col("datasetB.champion").alias("similar_champion"),
+            "distance").where(F.col("champion") != F.col("similar_champion")).withColumn(
+            "rank", F.row_number().over(w).cast("int")).withColumn(
+            "found", F.count("*").over(Window.partitionBy("champion"))).where(
+            (F.col("rank") <= k) & (F.col("found") >= wanted)).drop("found").checkpoint(eager=True)
+        found = near if found is None else found.unionByName(near)
+        left = left.join(near, "champion", "left_anti").checkpoint(eager=True)
+        bucket *= 2
+    if found is None:
+        return scaled.select("champion", F.lit(0).alias("rank"), F.col("champion").alias("similar_champion"),
+                             F.lit(0.0).alias("distance")).limit(0)
+    return found.select("champion", "rank", "similar_champion", "distance")
 
 
 # --- stat line anomalies ----------------------------------------------------------------
@@ -93,10 +103,10 @@ def stat_anomalies(rows: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
     each statistic per (position, champion, 5-minute length bucket), falling
     back to (position, length bucket) for sparse groups.  A value is flagged
     when its robust z-score exceeds ``z``, or when it is impossible (negative,
-    or a damage share above 1).
+    or a damage share above 1).  Games without a length are compared with each other.
     """
-    players = player_rows(rows).where(F.col("gamelength").isNotNull() & (F.col("gamelength") > 0)).withColumn(
-        "length_bucket", (F.col("gamelength") / LENGTH_BUCKET_SEC).cast("int"))
+    players = player_rows(rows).withColumn(
+        "length_bucket", F.coalesce((F.greatest("gamelength", F.lit(0)) / LENGTH_BUCKET_SEC).cast("int"), F.lit(-1)))
     stats = players.select(
         "gameid", "participantid", "playername", "position", "champion", "length_bucket",
         F.inline(F.array(*[F.struct(F.lit(c).alias("stat"), F.col(c).cast("double").alias("value"))
@@ -131,51 +141,51 @@ def stat_anomalies(rows: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
 # --- final pick recommendation ----------------------------------------------------------
 
 def pick_recommendations(rows: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
-    """Ranked fifth-pick suggestions for each team of each test game.
-
-    From training games: each champion's smoothed win log-odds, and for each
-    same-team pair the extra log-odds beyond its two champions.  Candidates
-    for a team are champions that formed a training pair with one of its
-    first four picks (an equi-join through the pair table), excluding every
-    champion already picked or banned in the game.  The expected win chance
-    is the logistic of the team's draft score minus the opponent's.
+    """Ranked fifth-pick suggestions for each team of each game.
+
+    Games fall into two halves by a hash of their code; each half is advised
+    by what the other half teaches: every champion's smoothed win log-odds,
+    and what each pair adds to them, on one team and against each other.  A
+    candidate's score adds its own log-odds to its pair effects with the
+    team's first four picks and against the opponent's picks.  Banned
+    champions, the opponent's picks and the team's first four are left out.
     """
-    teams = team_rows(rows)
-    picks = teams.select("gameid", "side", "result",
+    teams = team_rows(rows).withColumn("half", F.pmod(F.xxhash64("gameid"), F.lit(2)))
+    picks = teams.select("gameid", "half", "side", "result",
                          F.posexplode(F.array(*[F.col(s) for s in PICK_SLOTS])).alias("slot", "champion")).where(
         filled(F.col("champion")))
-    train = picks.where(~is_test_game())
-    lo = champion_log_odds(train)
-    pair_rows = train.alias("a").join(
-        train.alias("b"), (F.col("a.gameid") == F.col("b.gameid")) & (F.col("a.side") == F.col("b.side"))
-        & (F.col("a.champion") < F.col("b.champion"))).select(
-        F.col("a.champion").alias("c1"), F.col("b.champion").alias("c2"), F.col("a.result").alias("result"))
-    pairs = pair_rows.where(F.col("result").isNotNull()).groupBy("c1", "c2").agg(
-        F.sum("result").alias("w"), F.count(F.lit(1)).alias("g")).where(F.col("g") >= MIN_SYNERGY_GAMES)
-    lo1, lo2 = lo.select(F.col("champion").alias("c1"), F.col("lo").alias("lo1")), lo.select(
-        F.col("champion").alias("c2"), F.col("lo").alias("lo2"))
-    synergy = pairs.join(lo1, "c1").join(lo2, "c2").select(
-        "c1", "c2", (F.log((F.col("w") + 5.0) / (F.col("g") - F.col("w") + 5.0)) - F.col("lo1") - F.col("lo2")).alias(
-            "syn"))
-    both = synergy.unionByName(synergy.select(F.col("c2").alias("c1"), F.col("c1").alias("c2"), "syn"))
-
-    test = picks.where(is_test_game())
-    four = test.where(F.col("slot") < 4)
-    cands = four.join(both, four["champion"] == both["c1"]).groupBy("gameid", "side", F.col("c2").alias("candidate")).agg(
-        F.sum("syn").alias("syn"))
-    used = teams.where(is_test_game()).select("gameid", F.explode(F.array(
-        *[F.col(s) for s in PICK_SLOTS + BAN_SLOTS])).alias("candidate")).where(filled(F.col("candidate")))
-    cands = cands.join(used, on=["gameid", "candidate"], how="left_anti")
-    lo_c = lo.select(F.col("champion").alias("candidate"), F.col("lo").alias("lo_c"))
-    own = four.join(lo.select("champion", "lo"), "champion", "left").groupBy("gameid", "side").agg(
-        F.sum(F.coalesce("lo", F.lit(0.0))).alias("own"))
-    opp = test.join(lo.select("champion", "lo"), "champion", "left").groupBy("gameid", "side").agg(
-        F.sum(F.coalesce("lo", F.lit(0.0))).alias("opp_score")).select(
-        "gameid", F.when(F.col("side") == "Blue", "Red").otherwise("Blue").alias("side"), "opp_score")
-    scored = cands.join(lo_c, "candidate", "left").join(own, ["gameid", "side"]).join(
-        opp, ["gameid", "side"], "left").select(
-        "gameid", "side", "candidate",
-        (F.col("own") + F.coalesce("lo_c", F.lit(0.0)) + F.col("syn") - F.coalesce("opp_score", F.lit(0.0))).alias(
+
+    def odds(wins, games, prior):
+        return F.log((wins + prior / 2) / (games - wins + prior / 2))
+
+    taught = picks.where(F.col("result").isNotNull()).select(
+        "gameid", (1 - F.col("half")).alias("half"), "side", "result", "champion")
+    single = taught.groupBy("half", "champion").agg(
+        odds(F.sum("result"), F.count("*"), SYNERGY_PRIOR).alias("lo"))
+    together = (F.col("a.side") == F.col("b.side")).alias("same_team")
+    pairs = taught.alias("a").join(taught.alias("b"), (F.col("a.gameid") == F.col("b.gameid")) & (
+        F.col("a.champion") != F.col("b.champion"))).groupBy(
+        F.col("a.half").alias("half"), together, F.col("a.champion").alias("champion"),
+        F.col("b.champion").alias("candidate")).agg(F.sum("b.result").alias("w"), F.count("*").alias("g"))
+    of_pick, of_candidate = single.withColumnRenamed("lo", "lo_pick"), single.toDF("half", "candidate", "lo_candidate")
+    effects = pairs.join(of_pick, ["half", "champion"]).join(of_candidate, ["half", "candidate"]).select(
+        "half", "same_team", "champion", "candidate",
+        (F.col("g") / (F.col("g") + SYNERGY_PRIOR) * (odds(F.col("w"), F.col("g"), SYNERGY_PRIOR) - F.col(
+            "lo_candidate") - F.when(F.col("same_team"), F.col("lo_pick")).otherwise(-F.col("lo_pick")))).alias("adds"))
+    other_side = F.when(F.col("side") == "Blue", "Red").otherwise("Blue")
+    seen = picks.where(F.col("slot") < 4).select("gameid", "half", "side", "champion", F.lit(True).alias("same_team")
+                                                 ).unionByName(picks.select(
+        "gameid", "half", other_side.alias("side"), "champion", F.lit(False).alias("same_team")))
+    banned = teams.select("gameid", F.explode(F.array(*[F.col(s) for s in BAN_SLOTS])).alias("candidate"))
+    both = F.explode(F.array(F.lit("Blue"), F.lit("Red"))).alias("side")
+    taken = seen.select("gameid", "side", F.col("champion").alias("candidate")).unionByName(
+        banned.where(filled(F.col("candidate"))).select("gameid", both, "candidate"))
+    drafts = seen.join(single, ["half", "champion"], "left").groupBy("gameid", "side").agg(
+        F.sum(F.when(F.col("same_team"), F.col("lo")).otherwise(-F.col("lo"))).alias("before"))
+    scored = seen.join(effects, ["half", "same_team", "champion"]).groupBy("gameid", "half", "side", "candidate").agg(
+        F.sum("adds").alias("adds")).join(taken, ["gameid", "side", "candidate"], "left_anti").join(
+        of_candidate, ["half", "candidate"]).join(drafts, ["gameid", "side"]).select(
+        "gameid", "side", "candidate", (F.coalesce("before", F.lit(0.0)) + F.col("lo_candidate") + F.col("adds")).alias(
             "score"))
     w = Window.partitionBy("gameid", "side").orderBy(F.col("score").desc(), F.col("candidate"))
     ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
@@ -196,5 +206,5 @@ def stat_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def champion_pick_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggested final picks for the teams of test games."""
+    """Suggested final picks for both teams of every game."""
     return pick_recommendations(distinct_complete(spark, data_dir))

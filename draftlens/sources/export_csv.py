@@ -97,7 +97,7 @@ def header_positions(lines: DataFrame, width: int) -> DataFrame:
 
 # Whole numbers: digits, optionally followed by a decimal point and zeros ("3", "3.0").
 _WHOLE_TEXT = r"^[+-]?[0-9]+(\\.0*)?$"
-_INTEGER_PART = r"^([+-]?[0-9]+)"
+_NUMBER_TEXT = r"^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _SQL_TYPES = {"int": "INT", "long": "BIGINT", "double": "DOUBLE"}
 
 
@@ -107,11 +107,11 @@ def _typed_sql(name: str, kind: str) -> str:
     if kind == "string":
         return f"{raw} AS {name}"
     sql_type = _SQL_TYPES[kind]
+    # The pattern comes first: a cast alone also accepts "3d", "NaN" and padded numbers.
     if kind == "double":
-        return f"try_cast({raw} AS {sql_type}) AS {name}"
-    # Plain integers take the direct cast; only the rest go through the regex.
-    return (f"coalesce(try_cast({raw} AS {sql_type}), CASE WHEN {raw} RLIKE '{_WHOLE_TEXT}' "
-            f"THEN try_cast(regexp_extract({raw}, '{_INTEGER_PART}', 1) AS {sql_type}) END) AS {name}")
+        return f"CASE WHEN {raw} RLIKE '{_NUMBER_TEXT}' THEN try_cast({raw} AS {sql_type}) END AS {name}"
+    return (f"CASE WHEN {raw} RLIKE '{_WHOLE_TEXT}' THEN try_cast(substring_index({raw}, '.', 1) AS {sql_type}) END "
+            f"AS {name}")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

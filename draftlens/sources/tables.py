@@ -7,6 +7,7 @@ and every projection and filter applied later reaches the Parquet scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None when nothing was written there yet; any other read error is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide match export with its declared column types."""
     raw = read_table(spark, data_dir, "match_rows")

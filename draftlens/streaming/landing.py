@@ -28,7 +28,7 @@ def land_deliveries(lines: DataFrame, landing_dir: str, deliveries: int, first:
     for d in range(first + 1, last + 1):
         chosen = ranked.where(F.col("d") == d).select("file_name")
         batch = lines.join(chosen, on="file_name", how="left_semi")
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{landing_dir}/delivery-{d:04d}")
+        batch.repartition("file_name").write.mode("overwrite").parquet(f"{landing_dir}/delivery-{d:04d}")
 
 
 def run_with_restart(spark: SparkSession, data_dir: str, start, name: str) -> str:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.sources.tables import read_if_written
+
 _LOG = "commits"
 
 
@@ -26,10 +28,7 @@ class BatchVersionedTable:
         return f"{self.root}/v{batch_id:09d}"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{_LOG}")
-        except Exception:
-            return None
+        return read_if_written(self.spark, f"{self.root}/{_LOG}")
 
     def latest(self, before_batch: int | None = None) -> DataFrame | None:
         """The newest committed version, optionally only among batches before ``before_batch``."""
@@ -75,10 +74,7 @@ class BucketedVersionedTable:
         return df.withColumn("_bucket", F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{_LOG}")
-        except Exception:
-            return None
+        return read_if_written(self.spark, f"{self.root}/{_LOG}")
 
     def _current_paths(self, before_batch: int | None) -> dict[int, str]:
         log = self._manifest()

@@ -105,3 +105,34 @@ def test_csv_files_on_storage_parse_like_export_lines(spark, small_dir, tmp_path
                   for _, _, _, v in typed)
     assert got == want
     assert parsed.where("reason IS NOT NULL").count() == len(rejected)
+
+
+def test_late_and_same_time_files_are_merged_and_bad_lines_kept(spark):
+    import datetime as dt
+
+    # Made-up deliveries: the second call brings an older file and one with an already applied time.
+    def delivery(name, day, game, kills="3"):
+        at = dt.datetime(2026, 3, day)
+        return [(name, at, 1, "gameid,participantid,kills,dpm"), (name, at, 2, f"{game},1,{kills},4.5")]
+
+    schema = "file_name string, snapshot_at timestamp, line_no int, line string"
+    store = SnapshotStore(spark, work_dir(spark, "test-late"))
+    first = delivery("b.csv", 5, "G1") + delivery("bad.csv", 5, "G9", "0x1p3")
+    store.apply_lines(spark.createDataFrame(first, schema))
+    later = first + delivery("a.csv", 1, "G2") + delivery("c.csv", 5, "G3") + delivery("old.csv", 1, "G1", "8")
+    store.apply_lines(spark.createDataFrame(later, schema), batches=2)
+    assert {(r["gameid"], r["kills"]) for r in store.current().collect()} == {("G1", 3), ("G2", 3), ("G3", 3)}
+    assert [(r["file_name"], r["bad_column"]) for r in store.quarantine().collect()] == [("bad.csv", "kills")]
+    assert store.applied_files().count() == 5
+
+
+def test_number_formats(spark):
+    # Made-up cells: only plain decimal numbers are numbers.
+    from draftlens.sources.export_csv import parse_export_lines
+
+    cells = {"3": None, "3.0": None, "2.7": "kills", " 6 ": "kills", "3d": "kills", "NaN": "kills"}
+    doubles = {"4.5": None, "1e3": None, "3d": "dpm", "4f": "dpm", "NaN": "dpm", " 5 ": "dpm", "0x1p3": "dpm"}
+    lines = ["kills,dpm", *[f"{c},1" for c in cells], *[f"1,{c}" for c in doubles]]
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no int, line string")
+    parsed = parse_export_lines(df.withColumn("snapshot_at", F.current_timestamp())).orderBy("line_no").collect()
+    assert [r["bad_column"] for r in parsed] == [*cells.values(), *doubles.values()]

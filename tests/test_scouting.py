@@ -41,15 +41,30 @@ def test_planted_outlier_is_flagged(spark, sf_dir):
     assert typical < 0.01 * rows.count()
 
 
-def test_suggestions_are_unused_ranked_and_probabilities(spark, sf_dir):
+def test_every_champion_has_its_neighbours(spark, sf_dir):
     rows = distinct_complete(spark, sf_dir)
-    got = scouting.pick_recommendations(rows)
-    teams = rows.where(F.col("position") == "team").select(
-        "gameid", F.explode(F.array(*[F.col(f"pick{i}") for i in range(1, 6)],
-                                    *[F.col(f"ban{i}") for i in range(1, 6)])).alias("champion"))
-    clash = got.join(teams, on=["gameid", "champion"], how="left_semi").count()
-    assert clash == 0
-    assert got.where((F.col("win_probability") < 0) | (F.col("win_probability") > 1)).count() == 0
-    ranks = got.groupBy("gameid", "side").agg(F.max("rank").alias("m"), F.count("*").alias("n")).where(
-        F.col("m") != F.col("n")).count()
-    assert ranks == 0
+    counts = scouting.similar_champions(rows).groupBy("champion").count().collect()
+    assert len(counts) == scouting.champion_profiles(rows).count()
+    assert {r["count"] for r in counts} == {scouting.SIMILAR_PER_CHAMPION}
+
+
+def test_suggestions_leave_the_real_fifth_pick_possible(spark, sf_dir):
+    rows = distinct_complete(spark, sf_dir)
+    got = scouting.pick_recommendations(rows).toPandas()
+    assert got.win_probability.between(0, 1).all()
+    assert (got.groupby(["gameid", "side"])["rank"].max() == got.groupby(["gameid", "side"]).size()).all()
+    drafts = rows.where(F.col("position") == "team").toPandas()
+    assert set(drafts.gameid) == set(got.gameid)
+    taken = {(r.gameid, r.side): r for r in drafts.itertuples()}
+    hits = full = 0
+    for (game, side), suggested in got.groupby(["gameid", "side"]).champion:
+        own, other = taken.get((game, side)), taken.get((game, "Red" if side == "Blue" else "Blue"))
+        if own is None or other is None:
+            continue
+        barred = {getattr(t, f"ban{i}") for t in (own, other) for i in range(1, 6)}
+        barred |= {getattr(own, f"pick{i}") for i in range(1, 5)} | {getattr(other, f"pick{i}") for i in range(1, 6)}
+        assert not barred & set(suggested)
+        full += 1
+        hits += own.pick5 in set(suggested)
+    champions = scouting.champion_profiles(rows).count()
+    assert hits / full > scouting.RECOMMENDATIONS / champions
