@@ -134,31 +134,20 @@ def load_tokenizer(tokenizer_file: str):
     return tokenizer
 
 
-def encode_text(text: Column, tokenizer_file: str) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers in one binary value; null counts as empty.
-
-    ``tokenizer_file`` must be at the same path on every executor.
-    """
-
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(tokenizer_file)
-        for batch in batches:
-            out, waiting, size = [], [], 0
-            for value in batch:
-                waiting.append(value.as_buffer().to_pybytes() if value.is_valid else b"")
-                size += len(waiting[-1])
-                if size >= TEXT_AT_ONCE:
-                    out += [ids.tobytes() for ids in encoder.encode(waiting)]
-                    waiting, size = [], 0
-            out += [ids.tobytes() for ids in encoder.encode(waiting)]
-            yield pa.array(out, pa.binary())
-
-    return encode(text)
+def encoded_batch(encoder: ChunkEncoder, texts: pa.Array) -> Iterator[np.ndarray]:
+    """The tokens of each text of an Arrow batch, about TEXT_AT_ONCE bytes at a time; null counts as empty."""
+    waiting, size = [], 0
+    for value in texts:
+        waiting.append(value.as_buffer().to_pybytes() if value.is_valid else b"")
+        size += len(waiting[-1])
+        if size >= TEXT_AT_ONCE:
+            yield from encoder.encode(waiting)
+            waiting, size = [], 0
+    yield from encoder.encode(waiting)
 
 
 def decode_tokens(ids: Column, tokenizer_file: str) -> Column:
-    """The text of token ids as ``encode_text`` returns them, special tokens included; null gives null."""
+    """The text of ``token_ids`` as ``tokenized`` stores them, special tokens included; null gives null."""
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -176,13 +165,29 @@ def default_tokenizer() -> str:
 
 
 def tokenized(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (see ``encode_text``), ``n_tokens`` and ``decoded``, the text they decode to.
+    """``docs`` with ``token_ids``, ``n_tokens`` and ``decoded``, the text that the ids decode to.
 
-    Columns of these names that ``docs`` already has are replaced.
+    ``token_ids`` holds little-endian unsigned 32-bit integers in one binary
+    value.  Null texts count as empty.  Columns of these names that ``docs``
+    already has are replaced.  ``tokenizer_file`` must be at the same path on
+    every executor.
     """
-    encoded = docs.withColumn("token_ids", encode_text(F.col(text_col), tokenizer_file))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn(
-        "decoded", decode_tokens(F.col("token_ids"), tokenizer_file))
+
+    @F.arrow_udf("struct<token_ids:binary,decoded:string>")
+    def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = ChunkEncoder(tokenizer_file)
+        for batch in batches:
+            ids, texts = [], []
+            for tokens in encoded_batch(encoder, batch):
+                ids.append(tokens.tobytes())
+                texts.append(encoder.tokenizer.decode(tokens.tolist(), skip_special_tokens=False))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
+                                             ["token_ids", "decoded"])
+
+    found = docs.withColumn("token_ids", encode_and_decode(F.col(text_col)))
+    return found.withColumn("decoded", F.col("token_ids.decoded")).withColumn(
+        "token_ids", F.col("token_ids.token_ids")).withColumn(
+        "n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
