@@ -2,17 +2,22 @@
 
 Lines of all documents are signed where they are read; a line that a task has
 met before is not signed again.  Bands of few hashes bring most similar lines
-into a common bucket, where each line is proposed against the ones just before
-it and the first.  Proposals count only when the exact Jaccard similarity of
-the lines' shingle sets is high enough; linked lines form components, found by
-distributed label propagation, and one line of each component stays.
+into a common bucket.  Proposals count only when the exact Jaccard similarity
+of the lines' shingle sets is high enough; linked lines form components, found
+by distributed label propagation, and one line of each component stays.
+
+Small buckets propose all their pairs.  In a crowded bucket a line is first
+proposed against a few others, which joins groups of near copies with few
+pairs.  Crowded buckets that still hold several components are then searched
+for every similar pair between two components, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterator
-from itertools import islice
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import chain, combinations, groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +33,8 @@ SHINGLE = 8
 BANDS = 8
 HASHES_PER_BAND = 4
 SIMILARITY = 0.8
-PARTNERS = 4
+SMALL_BUCKET = 5
+BLOCK_CHARS = 1 << 18
 TEXT_AT_ONCE = 1 << 20
 KNOWN_LINES = 500_000
 LINE_BITS = 22
@@ -93,35 +99,109 @@ def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From sorted (band, digest) rows, pairs of each line with the first and the last PARTNERS lines of its bucket."""
-
-    def pairs() -> Iterator[tuple[int, int]]:
-        bucket, first, recent = None, None, deque(maxlen=PARTNERS)
-        for batch in batches:
-            for band, digest in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if band != bucket:
-                    bucket, first = band, digest
-                    recent.clear()
-                elif digest != recent[-1]:
-                    if first not in recent:
-                        yield first, digest
-                    for other in recent:
-                        yield other, digest
-                else:
-                    continue
-                recent.append(digest)
+    """From sorted (band, digest) rows, pairs (a, b) to compare and members (a, null, bucket) of crowded buckets.
+
+    The first and the last bucket of a task may go on in another one, so they
+    count as crowded at any size.
+    """
 
-    found = pairs()
-    while part := list(islice(found, 50_000)):
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part, strict=True)], ["a", "b"])
+    def found() -> Iterator[tuple[int, int | None, int | None]]:
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        bucket, few, is_first = None, [], True
+        for bucket, members in groupby(rows, key=lambda r: r[0]):
+            digests = (digest for digest, _ in groupby(r[1] for r in members))
+            few = list(islice(digests, SMALL_BUCKET))
+            yield from ((a, b, None) for a, b in combinations(few, 2))
+            before = few[-1]
+            for digest in digests:
+                if few:
+                    yield from ((member, None, bucket) for member in few)
+                    first, few = few[0], []
+                yield digest, None, bucket
+                yield first, digest, None
+                if before != first:
+                    yield before, digest, None
+                before = digest
+            if is_first:
+                yield from ((member, None, bucket) for member in few)
+                is_first, few = False, []
+        yield from ((member, None, bucket) for member in few)
+
+    rows = found()
+    while part := list(islice(rows, 50_000)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*part, strict=True)],
+                                         ["a", "b", "bucket"])
+
+
+def shingles(line: str) -> set[str]:
+    return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
 def jaccard(a: str, b: str) -> float:
     """Similarity of the sets of SHINGLE-character substrings."""
-    x, y = ({t[i : i + SHINGLE] for i in range(max(1, len(t) - SHINGLE + 1))} for t in (a, b))
+    x, y = shingles(a), shingles(b)
     return len(x & y) / len(x | y)
 
 
+def linked_components(lines: Iterable[tuple[int | None, int, str]], similarity: float) -> Iterator[tuple[int, int]]:
+    """Pairs of components with similar lines, from (part, component, line); lines of one numbered part don't meet.
+
+    With shingles ordered from rare to common, similar sets share one among
+    their first ones, as many as may be missing from the other set and one
+    more.  Only lines that share such a shingle are compared.
+    """
+    lines = list(lines)
+    if len({component for _, component, _ in lines}) < 2:
+        return
+    members = [(part, component, shingles(line)) for part, component, line in lines]
+    uses = Counter(chain.from_iterable(s for _, _, s in members))
+    filed: dict[str, dict[tuple[int, int], list[set[str]]]] = defaultdict(lambda: defaultdict(list))
+    linked = set()
+    for part, component, own in members:
+        needed = math.ceil(similarity * len(own) - 1e-9)
+        rare = sorted(own, key=lambda t: (uses[t], t))[: len(own) - needed + 1]
+        compared = set()
+        for shingle in rare:
+            for (other_part, other), sets in filed[shingle].items():
+                pair = (min(component, other), max(component, other))
+                if other == component or pair in linked or (part is not None and other_part == part):
+                    continue
+                for candidate in sets:
+                    if id(candidate) not in compared:
+                        compared.add(id(candidate))
+                        if len(own & candidate) >= similarity * len(own | candidate):
+                            linked.add(pair)
+                            yield pair
+                            break
+        for shingle in rare:
+            filed[shingle][part, component].append(own)
+
+
+def crowd_links(pairs: DataFrame, contents: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst) components that similar lines of one crowded bucket join, for all such buckets."""
+    members = staged(pairs.where("b IS NULL").select("bucket", F.col("a").alias("digest")).join(
+        components, "digest", "left").withColumn("component", F.coalesce("component", "digest")), "line-crowds")
+    mixed = members.join(contents.select("digest", "length"), "digest").groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.sum("length") / BLOCK_CHARS).cast("int").alias("blocks")).where("low < high").drop("low", "high")
+    # Every two blocks of a bucket meet in one group; a group of one block compares its lines with each other.
+    own = F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")
+    meeting = members.join(mixed, "bucket").withColumn("own", own).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(contents, "digest").select(
+        "bucket", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "component", "line")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        for (_, x, y), group in groupby(rows, key=lambda r: r[:3]):
+            lines = ((r[3] if x != y else None, r[4], r[5]) for r in group)
+            if found := list(linked_components(lines, similarity)):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["src", "dst"])
+
+    return meeting.repartition("bucket", "x", "y").sortWithinPartitions("bucket", "x", "y").mapInArrow(
+        search, "src long, dst long").distinct()
+
+
 def similarities(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array([jaccard(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.float64())
 
@@ -139,21 +219,28 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     lines = staged(texts.mapInArrow(sign_lines, "place long, digest long, bands array<long>"), "lines")
-    pairs = staged(lines.where("bands IS NOT NULL").select(F.explode("bands").alias("band"), "digest").repartition(
-        "band").sortWithinPartitions("band", "digest").mapInArrow(propose, "a long, b long").distinct(), "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct()
+    pairs = staged(lines.where("bands IS NOT NULL").select(F.explode("bands").alias("band"), "digest").repartitionByRange(
+        "band", "digest").sortWithinPartitions("band", "digest").mapInArrow(
+        propose, "a long, b long, bucket long").distinct(), "line-pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).where("digest IS NOT NULL").distinct()
     where = lines.join(wanted, "digest").groupBy("digest").agg(F.min("place").alias("place")).groupBy(
         F.shiftright("place", LINE_BITS).alias("id")).agg(F.collect_list(F.struct(
             "digest", F.col("place").bitwiseAND((1 << LINE_BITS) - 1).cast("int").alias("line_no"))).alias("wanted"))
     contents = staged(texts.join(staged(where, "line-places"), "id").withColumn("all", F.split("text", "\n")).select(
         F.explode(F.transform("wanted", lambda w: F.struct(
             w["digest"].alias("digest"), F.get("all", w["line_no"]).alias("line")))).alias("w")).select(
-        "w.*").dropDuplicates(["digest"]), "line-contents")
-    links = staged(pairs.join(contents.toDF("a", "line_a"), "a").join(contents.toDF("b", "line_b"), "b").where(
+        "w.*").dropDuplicates(["digest"]).withColumn("length", F.length("line")), "line-contents")
+    texts_of = contents.select("digest", "line")
+    links = staged(pairs.join(texts_of.toDF("a", "line_a"), "a").join(texts_of.toDF("b", "line_b"), "b").where(
         F.arrow_udf(similarities, "double")("line_a", "line_b") >= similarity).select("a", "b"), "line-links")
     components = connected_components(links, "a", "b").withColumnRenamed("vertex", "digest")
-    classed = lines.select("place", "digest").join(components, "digest", "left").select(
-        "place", F.coalesce("component", "digest").alias("class"))
+    joined = connected_components(staged(crowd_links(pairs, contents, components, similarity), "line-crowd-links"))
+    # A line that only a crowded bucket links is its own component up to here.
+    classes = staged(components.join(joined.toDF("component", "class"), "component", "left").select(
+        "digest", F.coalesce("class", "component").alias("class")).unionByName(
+        joined.toDF("digest", "class").join(components, "digest", "left_anti")), "line-classes")
+    classed = lines.select("place", "digest").join(classes, "digest", "left").select(
+        "place", F.coalesce("class", "digest").alias("class"))
     keepers = staged(classed.groupBy("class").agg(F.min("place").alias("keep"), F.count("*").alias("n")).where(
         "n > 1").drop("n"), "line-keepers")
     line_of = F.lit((1 << LINE_BITS) - 1).cast("long")

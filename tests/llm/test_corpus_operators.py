@@ -164,6 +164,34 @@ def test_similar_lines(spark, empty):
     assert line_dedup.similar_lines(empty).count() == 0
 
 
+def test_crowded_buckets_lose_no_similar_lines(spark, monkeypatch):
+    # Made-up lines that drift away from one another, so buckets hold many lines of which only some are similar.
+    rng = random.Random(11)
+    base = "".join(rng.choices("abcdefghij klmnop", k=240)).strip()
+    lines = [base]
+    for _ in range(240):
+        at, parent = rng.randrange(len(base) - 8), rng.choice(lines[-60:])
+        lines.append(parent[:at] + "".join(rng.choices("qrstuv", k=rng.randint(1, 8))) + parent[at + 6 :])
+    starts = np.cumsum([0] + [len(t) + 1 for t in lines[:-1]])
+    bands = line_dedup.line_bands("\n".join(lines), starts, starts + np.array([len(t) for t in lines]))
+    top = list(range(len(lines)))
+
+    def root(i):
+        return i if top[i] == i else root(top[i])
+
+    for i in range(len(lines)):
+        for j in range(i):
+            if (bands[i] == bands[j]).any() and line_dedup.jaccard(lines[i], lines[j]) >= 0.8:
+                a, b = sorted((root(i), root(j)))
+                top[b] = a
+    want = {i: root(i) for i in range(len(lines))}
+    assert max(sum(bands[:, 0] == b) for b in bands[:, 0]) > 2 * line_dedup.SMALL_BUCKET
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    for block in (line_dedup.BLOCK_CHARS, 3000):
+        monkeypatch.setattr(line_dedup, "BLOCK_CHARS", block)
+        assert {r["doc_id"]: r["keep_id"] for r in line_dedup.similar_lines(docs).collect()} == want
+
+
 def test_archives_return_every_page(spark):
     page = "<p>" + "text " * 50
     rows = [(5, "http://a", page), (2, None, page), (9, "http://b c", page), (1, "u", "x"), (3, "u", "x"),
