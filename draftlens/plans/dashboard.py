@@ -9,7 +9,7 @@ grouping key.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -249,6 +249,27 @@ def slice_picks(picks: DataFrame, games: DataFrame, champions: DataFrame, f: Sli
     return out.select(*picks.columns)
 
 
+def slice_model(m: MatchModel, f: SliceFilter) -> dict[str, DataFrame]:
+    """Picks, bans, player and team facts under one filter, by table name.
+
+    A role keeps the champions with that primary role; it never restricts team
+    facts, so game counts stay those of the other filters.
+    """
+    whole_team = replace(f, roles=None)
+    facts = {"fact_draft_pick": f, "fact_draft_ban": f, "fact_player_game": f, "fact_team_game": whole_team}
+    return {name: slice_picks(getattr(m, name), m.dim_game, m.dim_champion, chosen) for name, chosen in facts.items()}
+
+
+def sliced_champions(tables: dict[str, DataFrame]) -> DataFrame:
+    """The champion table of a sliced model: draft counts, rates and mean gold lead at fifteen minutes."""
+    counts = draft_counts(tagged_draft(tables["fact_draft_pick"], tables["fact_draft_ban"], []), [])
+    gold = tables["fact_player_game"].groupBy("champion").agg(F.avg("gold_diff15").alias("avg_gold_diff15"))
+    games = tables["fact_team_game"].agg(F.count_distinct("gameid").alias("games"))
+    return counts.join(gold, "champion", "left").crossJoin(games).select(
+        "champion", "picks", "wins", "bans", "games", pct(F.col("picks") + F.col("bans"), "games").alias("presence_pct"),
+        pct("wins", "picks").alias("winrate_pct"), "avg_gold_diff15")
+
+
 # --- (spark, data_dir) entry points ---------------------------------------------
 
 def meta_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,3 +342,12 @@ def dashboard_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft picks restricted by the example dashboard filter."""
     m = MatchModel.from_dir(spark, data_dir)
     return slice_picks(m.fact_draft_pick, m.dim_game, m.dim_champion, EXAMPLE_SLICE)
+
+
+# The mid lane of the spring split in three regions.
+SPRING_MID_LANE = SliceFilter(splits=("Spring",), regions=("Korea", "China", "Europe"), roles=("mid",))
+
+
+def dashboard_model_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Champion table of the whole model under the spring mid-lane filter."""
+    return sliced_champions(slice_model(MatchModel.from_dir(spark, data_dir), SPRING_MID_LANE))

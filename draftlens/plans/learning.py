@@ -7,6 +7,7 @@ training and scoring run on the executors.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from draftlens.operators.reshape import filled
 from draftlens.plans.model import player_rows, team_rows
-from draftlens.plans.rows import distinct_complete
+from draftlens.plans.rows import distinct_complete, distinct_team_rows
 from draftlens.schema import PICK_SLOTS
 
 SEED = 20260112
@@ -171,3 +172,53 @@ def draft_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_role_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five clusters of players by average statistics."""
     return role_clusters(distinct_complete(spark, data_dir))
+
+
+FIRST_OBJECTIVES = {"first_blood": "firstblood", "first_dragon": "firstdragon",
+                    "first_herald": "firstherald", "first_baron": "firstbaron"}
+
+
+def ridge_log_odds(x: np.ndarray, games: np.ndarray, wins: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """Coefficients that maximise the log-likelihood minus half their squares, by damped Newton steps."""
+    def loss(b: np.ndarray) -> float:
+        return float(games @ np.logaddexp(0, x @ b) - wins @ (x @ b) + b @ b / 2)
+
+    b = np.zeros(x.shape[1])
+    for _ in range(rounds):
+        p = 1 / (1 + np.exp(-(x @ b)))
+        gradient = x.T @ (games * p - wins) + b
+        step = np.linalg.solve(x.T @ (x * (games * p * (1 - p))[:, None]) + np.eye(len(b)), gradient)
+        if np.abs(step).max() < 1e-9:
+            return b - step
+        while loss(b - step) > loss(b) and np.abs(step).max() >= 1e-9:
+            step = step / 2
+        b = b - step
+    raise RuntimeError(f"the fit still moves after {rounds} rounds")
+
+
+def objective_effects(teams: DataFrame) -> DataFrame:
+    """Odds ratio of winning with each first objective, the other ones held equal.
+
+    Games are counted per combination of the four objectives.  A flag is 0 or
+    1, so there are at most 81 combinations and the fit needs only their counts.
+    """
+    blue = F.when(F.col("side") == "Blue", 1).when(F.col("side") == "Red", -1)
+    flags = list(FIRST_OBJECTIVES.values())
+    games = teams.groupBy("gameid").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(blue == 1).alias("blues"), F.count_if(blue == -1).alias("reds"),
+        F.count_if(F.col("result") == 1).alias("winners"), F.count_if(F.col("result") == 0).alias("losers"),
+        F.max(F.when(blue == 1, F.col("result"))).alias("blue_win"),
+        *[F.when(F.count(f) == 2, F.sum(F.col(f) * blue)).cast("int").alias(f) for f in flags]).where(
+        "rows = 2 AND blues = 1 AND reds = 1 AND winners = 1 AND losers = 1").dropna(subset=flags)
+    counted = games.groupBy(*flags).agg(F.count(F.lit(1)).alias("games"), F.sum("blue_win").alias("wins")).collect()
+    table = np.array([tuple(r) for r in counted], dtype=float).reshape(-1, len(flags) + 2)
+    x, n, wins = table[:, :-2], table[:, -2], table[:, -1]
+    fitted = ridge_log_odds(np.column_stack((np.ones(len(x)), x)), n, wins)[1:]
+    return teams.sparkSession.createDataFrame(
+        [(name, int(n[x[:, i] != 0].sum()), float(np.exp(fitted[i]))) for i, name in enumerate(FIRST_OBJECTIVES)],
+        "objective string, games long, odds_ratio double")
+
+
+def objective_win_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each first objective adds to the odds of winning."""
+    return objective_effects(distinct_team_rows(spark, data_dir))

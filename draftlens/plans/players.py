@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.functions import game_time, pct
 from draftlens.operators.reshape import filled
+from draftlens.plans.model import complete_rows, player_rows
 from draftlens.plans.rows import distinct_player_rows
+from draftlens.sources.tables import read_match_rows, read_table
 
 FORM_WINDOW = 10
 
@@ -55,9 +59,11 @@ def early_leads(players: DataFrame) -> DataFrame:
                       pct("_ahead_wins", "ahead").alias("ahead_winrate_pct"))
 
 
-def rolling_form(players: DataFrame, window_games: int = FORM_WINDOW) -> DataFrame:
+def rolling_form(players: DataFrame, window_games: int = FORM_WINDOW, within: Sequence[str] = ()) -> DataFrame:
     """Rolling KDA over each player's last ``window_games`` games, game by game.
 
+    With ``within``, games are followed separately per value of those columns.
+
     A player with several rows in one game keeps the lowest participant id
     (one min_by aggregate).  The rolling mean then runs in two bounded
     levels: each (player, day) collects its few games in order, and each
@@ -69,20 +75,21 @@ def rolling_form(players: DataFrame, window_games: int = FORM_WINDOW) -> DataFra
                          & F.col("assists").isNotNull()).withColumn("time", game_time("date")).where(
         F.col("time").isNotNull())
     one = rows.groupBy("playerid", "gameid").agg(
-        F.min_by(F.struct("time", "kills", "deaths", "assists"), F.col("participantid")).alias("r"))
-    games = one.select("playerid", "gameid", "r.time",
+        F.min_by(F.struct("time", "kills", "deaths", "assists", *within), F.col("participantid")).alias("r"))
+    series = ["playerid", *within]
+    games = one.select("playerid", "gameid", "r.time", *[f"r.{c}" for c in within],
                        F.try_divide((F.col("r.kills") + F.col("r.assists")).cast("double"),
                                     F.greatest(F.col("r.deaths"), F.lit(1))).alias("kda"))
     carry = window_games - 1
-    per_day = games.groupBy("playerid", F.to_date("time").alias("day")).agg(
+    per_day = games.groupBy(*series, F.to_date("time").alias("day")).agg(
         F.sort_array(F.collect_list(F.struct("time", "gameid", "kda"))).alias("g"))
     per_day = per_day.withColumn("tail", F.expr(f"slice(g, greatest(size(g) - {carry - 1}, 1), {carry})"))
-    earlier = Window.partitionBy("playerid").orderBy("day").rowsBetween(-carry, -1)
+    earlier = Window.partitionBy(*series).orderBy("day").rowsBetween(-carry, -1)
     with_halo = per_day.withColumn("prev", F.flatten(F.collect_list("tail").over(earlier))).selectExpr(
-        "playerid", "g", f"slice(prev, greatest(size(prev) - {carry - 1}, 1), {carry}) AS halo")
-    seq = with_halo.selectExpr("playerid", "halo", "g", "posexplode(g) AS (i, game)")
+        *series, "g", f"slice(prev, greatest(size(prev) - {carry - 1}, 1), {carry}) AS halo")
+    seq = with_halo.selectExpr(*series, "halo", "g", "posexplode(g) AS (i, game)")
     return seq.selectExpr(
-        "playerid", "game.gameid AS gameid",
+        "playerid", "game.gameid AS gameid", *within,
         f"CAST(least(size(halo) + i + 1, {window_games}) AS INT) AS window_games",
         "game.kda AS kda",
         f"aggregate(slice(concat(transform(halo, x -> x.kda), transform(g, x -> x.kda)), "
@@ -111,3 +118,11 @@ def player_early_lead(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling ten-game KDA per player."""
     return rolling_form(distinct_player_rows(spark, data_dir))
+
+
+def player_rolling_form_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling ten-game KDA per player and position, over league and cup games."""
+    columns = ["playerid", "gameid", "participantid", "position", "kills", "deaths", "assists", "date"]
+    league = complete_rows(read_match_rows(spark, data_dir)).select(*columns)
+    cup = read_table(spark, data_dir, "cup_player_games").select(*columns)
+    return rolling_form(player_rows(league.unionByName(cup)), within=["position"])

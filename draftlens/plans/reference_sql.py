@@ -628,3 +628,59 @@ WHERE league IN ('LCK', 'LPL', 'LEC', 'LDL') AND split IN ('Spring', 'Summer')
   AND {REGION_CASE} IN ('Korea', 'China', 'Europe')
   AND gameid IN (SELECT gameid FROM dg WHERE date BETWEEN DATE '2026-03-01' AND DATE '2026-08-31')
   AND champion IN (SELECT champion_name FROM dc WHERE primary_role IN ('mid', 'bot'))"""
+
+
+SERIES_RESULTS = """
+WITH sides AS (SELECT series_id, gameid, teamid, MIN(result) lo, MAX(result) hi, MIN(game) game, MAX(best_of) bo
+               FROM cup_player_games GROUP BY ALL),
+pairs AS (SELECT a.series_id, a.gameid, a.teamid AS team_a, b.teamid AS team_b, a.lo AS a_won,
+                 LEAST(a.game, b.game) AS game, GREATEST(a.bo, b.bo) AS bo
+          FROM sides a JOIN sides b ON a.series_id = b.series_id AND a.gameid = b.gameid AND a.teamid < b.teamid
+          WHERE a.lo = a.hi AND b.lo = b.hi AND a.lo + b.lo = 1
+            AND (SELECT COUNT(*) FROM sides s WHERE s.series_id = a.series_id AND s.gameid = a.gameid) = 2),
+ranked AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY series_id, team_a, team_b ORDER BY game, gameid) AS i FROM pairs),
+scores AS (SELECT series_id, team_a, team_b, MAX(bo) AS best_of, COUNT(*) AS games,
+                  COUNT(*) FILTER (a_won = 1) AS team_a_wins, COUNT(*) FILTER (a_won = 0) AS team_b_wins,
+                  MAX(a_won) FILTER (i = 1) AS opened
+           FROM ranked GROUP BY ALL),
+won AS (SELECT *, CASE WHEN team_a_wins > team_b_wins AND 2 * team_a_wins > best_of THEN team_a
+                       WHEN team_b_wins > team_a_wins AND 2 * team_b_wins > best_of THEN team_b END AS winner FROM scores)
+SELECT series_id, team_a, team_b, best_of, games, team_a_wins, team_b_wins, winner,
+       COALESCE(winner <> CASE opened WHEN 1 THEN team_a ELSE team_b END, FALSE) AS comeback
+FROM won
+"""
+
+CHAMPION_PAIR_COUNTERS = f"""
+WITH {STAGING}, {UNIQUE}, {UTEAM},
+picked AS (SELECT gameid, side, result, UNNEST([{', '.join(PICK_SLOTS)}]) AS champion FROM uteam),
+named AS (SELECT * FROM picked WHERE champion <> '')
+SELECT a.champion, b.champion AS opponent, COUNT(*) AS games, COUNT(*) FILTER (a.result = 1) AS wins,
+       ROUND(COUNT(*) FILTER (a.result = 1) * 100.0 / COUNT(*), 1) AS winrate_pct
+FROM named a JOIN named b ON a.gameid = b.gameid AND a.side <> b.side
+GROUP BY ALL
+"""
+
+BEST_DUO_BY_FILTER = f"""
+WITH duos AS ({FACT_SYNERGIES_DUO.strip().rstrip(';')}),
+pooled AS (SELECT GROUPING(league) = 1 AS all_leagues, league, GROUPING(split) = 1 AS all_splits, split, champ1, champ2,
+                  SUM(games)::BIGINT AS games, SUM(wins)::BIGINT AS wins
+           FROM duos GROUP BY champ1, champ2, CUBE (league, split))
+SELECT *, ROUND(wins * 100.0 / games, 1) AS winrate_pct FROM pooled
+QUALIFY ROW_NUMBER() OVER (PARTITION BY all_leagues, league, all_splits, split
+                           ORDER BY wins / games DESC, games DESC, champ1, champ2) = 1
+"""
+
+PLAYER_ROLLING_FORM_BY_POSITION = f"""
+WITH {STAGING},
+played AS (SELECT playerid, gameid, participantid, position, kills, deaths, assists, {game_time_sql('date')} AS played_at
+           FROM (SELECT playerid, gameid, participantid, position, kills, deaths, assists, date FROM staging
+                 UNION SELECT playerid, gameid, participantid, position, kills, deaths, assists, date
+                 FROM cup_player_games)
+           WHERE position <> 'team' AND playerid IS NOT NULL),
+one AS (SELECT *, (kills + assists) / GREATEST(deaths, 1) AS kda FROM played
+        WHERE played_at IS NOT NULL AND kills IS NOT NULL AND deaths IS NOT NULL AND assists IS NOT NULL
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY playerid, gameid ORDER BY participantid) = 1)
+SELECT playerid, gameid, position, (COUNT(*) OVER recent)::INT AS window_games, kda, AVG(kda) OVER recent AS rolling_kda
+FROM one
+WINDOW recent AS (PARTITION BY playerid, position ORDER BY played_at, gameid ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""

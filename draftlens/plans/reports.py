@@ -61,6 +61,22 @@ def best_duos(duos: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "champ1", "champ2", "games", "wins", pct("wins", "games").alias("winrate_pct"))
 
 
+def best_duo_per_filter(duos: DataFrame) -> DataFrame:
+    """The pair with the best pooled win rate for each league, split, both and neither.
+
+    ``all_leagues`` and ``all_splits`` tell an open filter from a missing name.
+    """
+    league, split, pair = F.col("league"), F.col("split"), [F.col("champ1"), F.col("champ2")]
+    filters = [[league, split, *pair], [league, *pair], [split, *pair], pair]
+    per = duos.groupingSets(filters, league, split, *pair).agg(
+        (F.grouping("league") == 1).alias("all_leagues"), (F.grouping("split") == 1).alias("all_splits"),
+        F.sum("games").cast("long").alias("games"), F.sum("wins").cast("long").alias("wins"))
+    found = F.struct("champ1", "champ2", "games", "wins")
+    order = F.struct(-F.col("wins") / F.col("games"), -F.col("games"), *pair)
+    return per.groupBy("all_leagues", "league", "all_splits", "split").agg(F.min_by(found, order).alias("best")).select(
+        "all_leagues", "league", "all_splits", "split", "best.*").withColumn("winrate_pct", pct("wins", "games"))
+
+
 def most_present_per_scope(stats: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` most present champions of each league, split and patch."""
     present = stats.where(F.col("presence_pct").isNotNull())
@@ -93,3 +109,8 @@ def top_duos(spark: SparkSession, data_dir: str) -> DataFrame:
 def dominant_champions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five most present champions per league, split and patch."""
     return most_present_per_scope(MatchModel.from_dir(spark, data_dir).fact_champion_stats)
+
+
+def best_duo_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best champion pair for every league and split filter."""
+    return best_duo_per_filter(MatchModel.from_dir(spark, data_dir).fact_synergies_duo)

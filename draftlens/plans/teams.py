@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import game_time, patch_major, patch_minor, pct, version_label
 from draftlens.plans.rows import distinct_team_rows, qualifying_games
+from draftlens.sources.tables import read_table
 
 COMEBACK_DEFICIT = -2000.0
 
@@ -140,6 +141,34 @@ def length_percentiles(teams: DataFrame) -> DataFrame:
     )
 
 
+def series_scores(player_games: DataFrame) -> DataFrame:
+    """Score, winner and comeback of every series between two teams.
+
+    A game counts when exactly two teams played it and one of them won.  The
+    winner has more than half of ``best_of`` wins; an unfinished or drawn
+    series has none.
+    """
+    sides = player_games.groupBy("series_id", "gameid", "teamid").agg(
+        F.min("result").alias("low"), F.max("result").alias("high"),
+        F.min("game").alias("game"), F.max("best_of").alias("best_of"))
+    games = sides.groupBy("series_id", "gameid").agg(
+        F.count(F.lit(1)).alias("teams"), F.min("teamid").alias("team_a"), F.max("teamid").alias("team_b"),
+        F.min_by("low", "teamid").alias("a_won"), F.sum("low").alias("lows"), F.sum("high").alias("highs"),
+        F.min("game").alias("game"), F.max("best_of").alias("best_of")).where(
+        "teams = 2 AND lows = 1 AND highs = 1 AND a_won IN (0, 1)")
+    per = games.groupBy("series_id", "team_a", "team_b").agg(
+        F.max("best_of").cast("int").alias("best_of"), F.count(F.lit(1)).alias("games"),
+        F.sum("a_won").cast("long").alias("team_a_wins"),
+        F.min_by("a_won", F.struct("game", "gameid")).alias("a_won_first"))
+    a, b, needed = F.col("team_a_wins"), F.col("games") - F.col("team_a_wins"), F.col("best_of") / 2
+    a_wins, b_wins = (a > b) & (a > needed), (b > a) & (b > needed)
+    comeback = (a_wins & (F.col("a_won_first") == 0)) | (b_wins & (F.col("a_won_first") == 1))
+    return per.select(
+        "series_id", "team_a", "team_b", "best_of", "games", "team_a_wins", b.alias("team_b_wins"),
+        F.when(a_wins, F.col("team_a")).when(b_wins, F.col("team_b")).alias("winner"),
+        F.coalesce(comeback, F.lit(False)).alias("comeback"))
+
+
 # --- (spark, data_dir) entry points ---------------------------------------------
 
 def side_winrate_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,3 +204,8 @@ def team_win_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, 90th percentile and longest game length per league."""
     return length_percentiles(distinct_team_rows(spark, data_dir))
+
+
+def series_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results of all cup series."""
+    return series_scores(read_table(spark, data_dir, "cup_player_games"))

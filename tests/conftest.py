@@ -12,7 +12,7 @@ import pytest
 
 from draftlens.session import build_session
 
-PROJECT_TABLES = ["match_rows", "export_lines", "patch_calendar", "champion_pool"]
+PROJECT_TABLES = ["match_rows", "export_lines", "patch_calendar", "champion_pool", "cup_player_games"]
 
 
 def data_root() -> str:
