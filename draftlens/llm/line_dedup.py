@@ -140,7 +140,8 @@ def shingles(line: str) -> set[str]:
 def jaccard(a: str, b: str) -> float:
     """Similarity of the sets of SHINGLE-character substrings."""
     x, y = shingles(a), shingles(b)
-    return len(x & y) / len(x | y)
+    shared = len(x & y)
+    return shared / (len(x) + len(y) - shared)
 
 
 def linked_components(lines: Iterable[tuple[int | None, int, str]], similarity: float) -> Iterator[tuple[int, int]]:
@@ -155,11 +156,13 @@ def linked_components(lines: Iterable[tuple[int | None, int, str]], similarity:
         return
     members = [(part, component, shingles(line)) for part, component, line in lines]
     uses = Counter(chain.from_iterable(s for _, _, s in members))
+    order = {shingle: n for n, (shingle, _) in enumerate(reversed(uses.most_common()))}
     filed: dict[str, dict[tuple[int, int], list[set[str]]]] = defaultdict(lambda: defaultdict(list))
     linked = set()
     for part, component, own in members:
         needed = math.ceil(similarity * len(own) - 1e-9)
-        rare = sorted(own, key=lambda t: (uses[t], t))[: len(own) - needed + 1]
+        rare = sorted(own, key=order.__getitem__)[: len(own) - needed + 1]
+        rare = [shingle for shingle in rare if uses[shingle] > 1]
         compared = set()
         for shingle in rare:
             for (other_part, other), sets in filed[shingle].items():
@@ -169,7 +172,10 @@ def linked_components(lines: Iterable[tuple[int | None, int, str]], similarity:
                 for candidate in sets:
                     if id(candidate) not in compared:
                         compared.add(id(candidate))
-                        if len(own & candidate) >= similarity * len(own | candidate):
+                        if needed > len(candidate) or len(own) < similarity * len(candidate):
+                            continue
+                        shared = len(own & candidate)
+                        if shared >= similarity * (len(own) + len(candidate) - shared):
                             linked.add(pair)
                             yield pair
                             break
