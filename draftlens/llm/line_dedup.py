@@ -35,7 +35,7 @@ HASHES_PER_BAND = 4
 SIMILARITY = 0.8
 SMALL_BUCKET = 5
 BLOCK_CHARS = 1 << 18
-TEXT_AT_ONCE = 1 << 20
+TEXT_AT_ONCE = 1 << 16
 KNOWN_LINES = 500_000
 LINE_BITS = 22
 
@@ -47,11 +47,14 @@ def line_bands(text: str, starts: np.ndarray, ends: np.ndarray, seed: int = 7) -
     halves = [np.ndarray((count,), "<u8", units, offset, (2,)) for offset in (0, SHINGLE)]
     random = np.random.default_rng(seed).integers(0, 1 << 63, 2 + BANDS * HASHES_PER_BAND, dtype=np.uint64) | np.uint64(1)
     shingles = halves[0] * random[0] + (halves[1] * random[1] >> np.uint64(7))
-    shingles ^= shingles >> np.uint64(29)
+    # 32 bits a shingle, and small texts at once, keep the repeated passes below within a core's cache.
+    shingles = ((shingles ^ shingles >> np.uint64(29)) >> np.uint64(16)).astype(np.uint32)
+    hashes = np.empty_like(shingles)
     spans = np.column_stack((starts, ends - SHINGLE + 1)).ravel()
     bands = np.zeros((len(starts), BANDS), dtype=np.uint64)
     for i, factor in enumerate(random[2:]):
-        least = np.minimum.reduceat(shingles * factor >> np.uint64(24), spans)[::2]
+        np.multiply(shingles, np.uint32(factor & np.uint64(0xFFFFFFFF)), out=hashes)
+        least = np.minimum.reduceat(hashes, spans)[::2].astype(np.uint64)
         bands[:, i % BANDS] = (bands[:, i % BANDS] ^ least) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(i % BANDS)
     return bands.view(np.int64)
 
