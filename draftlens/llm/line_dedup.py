@@ -15,8 +15,10 @@ for every similar pair between two components, in blocks of bounded size.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain, combinations, groupby, islice
 
 import numpy as np
@@ -101,6 +103,16 @@ def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield signed(ids, texts)
 
 
+def shared_buckets(bands: np.ndarray, digests: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Sorted (band, digest) rows without repeats and without buckets of one line; both ends always stay."""
+    new = np.ones(len(bands), dtype=bool)
+    new[1:] = (bands[1:] != bands[:-1]) | (digests[1:] != digests[:-1])
+    bands, digests = bands[new], digests[new]
+    shared = np.ones(len(bands), dtype=bool)
+    shared[1:-1] = (bands[1:-1] == bands[:-2]) | (bands[1:-1] == bands[2:])
+    return zip(bands[shared].tolist(), digests[shared].tolist(), strict=True)
+
+
 def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From sorted (band, digest) rows, pairs (a, b) to compare and members (a, null, bucket) of crowded buckets.
 
@@ -109,7 +121,7 @@ def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
 
     def found() -> Iterator[tuple[int, int | None, int | None]]:
-        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns), strict=True))
+        rows = chain.from_iterable(shared_buckets(*(c.to_numpy() for c in b.columns)) for b in batches)
         bucket, few, is_first = None, [], True
         for bucket, members in groupby(rows, key=lambda r: r[0]):
             digests = (digest for digest, _ in groupby(r[1] for r in members))
@@ -136,6 +148,8 @@ def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "bucket"])
 
 
+# Pairs to compare come sorted by one of their lines, so a few sets are enough to keep.
+@lru_cache(maxsize=4)
 def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
@@ -159,13 +173,14 @@ def linked_components(lines: Iterable[tuple[int | None, int, str]], similarity:
         return
     members = [(part, component, shingles(line)) for part, component, line in lines]
     uses = Counter(chain.from_iterable(s for _, _, s in members))
-    order = {shingle: n for n, (shingle, _) in enumerate(reversed(uses.most_common()))}
-    filed: dict[str, dict[tuple[int, int], list[set[str]]]] = defaultdict(lambda: defaultdict(list))
+    order = {shingle: n for n, shingle in enumerate(sorted(uses, key=uses.__getitem__))}
+    lonely = sum(n == 1 for n in uses.values())
+    filed: dict[int, dict[tuple[int, int], list[set[str]]]] = defaultdict(lambda: defaultdict(list))
     linked = set()
     for part, component, own in members:
         needed = math.ceil(similarity * len(own) - 1e-9)
-        rare = sorted(own, key=order.__getitem__)[: len(own) - needed + 1]
-        rare = [shingle for shingle in rare if uses[shingle] > 1]
+        rare = sorted(map(order.__getitem__, own))[: len(own) - needed + 1]
+        rare = rare[bisect_left(rare, lonely) :]
         compared = set()
         for shingle in rare:
             for (other_part, other), sets in filed[shingle].items():
