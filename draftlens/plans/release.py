@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.plans.ingest import SnapshotStore
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.plans.quality import (
     check_max_presence,
@@ -30,9 +31,17 @@ from draftlens.plans.quality import (
     failed_errors,
     validate_model,
 )
+from draftlens.plans.reports import reconcile_games
 from draftlens.schema import MODEL_TABLES
 from draftlens.session import work_dir
-from draftlens.sources.tables import read_if_written, read_match_rows, read_model, table_path, write_parquet
+from draftlens.sources.tables import (
+    read_export_lines,
+    read_if_written,
+    read_match_rows,
+    read_model,
+    table_path,
+    write_parquet,
+)
 
 BASE_TABLES = MODEL_TABLES[:8]
 DERIVED_TABLES = MODEL_TABLES[8:]
@@ -86,28 +95,66 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def compare_round_trip(written: dict[str, DataFrame], reread: dict[str, DataFrame]) -> DataFrame:
-    """Per table: rows read back, columns, and whether the bag of rows survived.
+def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Per table: ``rows_before``, ``rows_added``, ``rows_removed`` and ``rows_after``.
 
-    Equality is a symmetric multiset difference (``exceptAll`` both ways),
-    computed on the executors; names, order and types are compared from the
-    schemas.
+    Equal rows of both sides are paired one to one, NULL equalling NULL; what
+    is left was added or removed.  Both sides go through one aggregate.
     """
     frames = []
-    for name in written:
-        a, b = written[name], reread[name]
-        same_schema = [(f.name, f.dataType) for f in a.schema.fields] == [(f.name, f.dataType) for f in b.schema.fields]
-        if same_schema:
-            diff = a.exceptAll(b).unionAll(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("d"))
-        else:
-            diff = a.sparkSession.range(1).select(F.lit(1).cast("long").alias("d"))
-        count = b.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-        frames.append(count.crossJoin(diff).select(
-            F.lit(name).alias("table_name"), "row_count", F.lit(len(b.columns)).cast("int").alias("column_count"),
-            (F.lit(same_schema) & (F.col("d") == 0)).alias("same")))
+    for name, old in before.items():
+        sides = old.withColumn("_old", F.lit(1)).unionByName(after[name].withColumn("_old", F.lit(0)))
+        rows = sides.groupBy(*old.columns).agg(
+            F.sum("_old").alias("_before"), F.sum(1 - F.col("_old")).alias("_after"))
+        gained = F.col("_after") - F.col("_before")
+        totals = {"rows_before": F.col("_before"), "rows_added": F.greatest(gained, F.lit(0)),
+                  "rows_removed": F.greatest(-gained, F.lit(0)), "rows_after": F.col("_after")}
+        frames.append(rows.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(n) for n, c in totals.items()]).select(
+            F.lit(name).alias("table_name"), *totals))
     return reduce(lambda x, y: x.unionByName(y), frames)
 
 
+def compare_round_trip(written: dict[str, DataFrame], reread: dict[str, DataFrame]) -> DataFrame:
+    """Per table: rows read back, columns, and whether names, types and the bag of rows survived."""
+    def columns(df: DataFrame) -> list:
+        return [(f.name, f.dataType) for f in df.schema.fields]
+
+    kept = [name for name in written if columns(written[name]) == columns(reread[name])]
+    lost = {name: reread[name] for name in written if name not in kept}
+    width = F.create_map(*[F.lit(x) for name in written for x in (name, len(reread[name].columns))])
+    frames = []
+    if kept:
+        frames.append(table_changes({n: written[n] for n in kept}, {n: reread[n] for n in kept}).select(
+            "table_name", F.col("rows_after").alias("row_count"),
+            (F.col("rows_added") + F.col("rows_removed") == 0).alias("same")))
+    if lost:
+        frames.append(row_counts(lost).withColumn("same", F.lit(False)))
+    return reduce(lambda x, y: x.unionByName(y), frames).select(
+        "table_name", "row_count", width[F.col("table_name")].cast("int").alias("column_count"), "same")
+
+
+def refreshed_match_rows(match_rows: DataFrame, delivered: DataFrame | None) -> DataFrame:
+    """``match_rows`` with every delivered game participant in place of all copies of its older row."""
+    if delivered is None:
+        return match_rows
+    current = delivered.select(*match_rows.columns)
+    return match_rows.join(current.select("gameid", "participantid"), ["gameid", "participantid"], "left_anti").select(
+        *match_rows.columns).unionByName(current)
+
+
+def refresh_model(before: dict[str, DataFrame], match_rows: DataFrame, store: SnapshotStore, lines: DataFrame,
+                  out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Merge the export files not merged before, and rebuild the model into ``out_dir``.
+
+    Returns the refreshed tables and what changed in each.  Malformed lines go
+    to the store's quarantine.  The model always equals a full rebuild on the
+    refreshed rows, in however many refreshes the files came.
+    """
+    store.apply_lines(lines)
+    after = build_model(refreshed_match_rows(match_rows, store.current()), f"{out_dir}/model", f"{out_dir}/staging")
+    return after, table_changes(before, after)
+
+
 def publish_release(match_rows: DataFrame, release_root: str) -> DataFrame:
     """Build a release in a new folder, validate it, and list it only if no error check failed.
 
@@ -142,9 +189,14 @@ def current_release(spark: SparkSession, release_root: str) -> dict[str, DataFra
 # --- (spark, data_dir) entry points ---------------------------------------------
 
 def build_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full rebuild into a fresh folder; returns the row count of each stored table."""
+    """Full rebuild into a fresh folder; returns the row count of each stored table.
+
+    The summed game totals of the champion statistics are stored beside the
+    model, with the number of distinct games.
+    """
     out = work_dir(spark, "match-model")
     tables = build_model(read_match_rows(spark, data_dir), f"{out}/model", f"{out}/staging")
+    write_parquet(reconcile_games(tables["fact_champion_stats"], tables["fact_team_game"]), f"{out}/totals")
     return row_counts(tables)
 
 
@@ -157,6 +209,16 @@ def export_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_round_trip(written, read_model(spark, f"{out}/model"))
 
 
+def refresh_model_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added to and removed from each model table by the delivered export files."""
+    out = work_dir(spark, "model-refresh")
+    rows = read_match_rows(spark, data_dir)
+    before = build_model(rows, f"{out}/before/model", f"{out}/before/staging")
+    _, changes = refresh_model(before, rows, SnapshotStore(spark, f"{out}/exports"), read_export_lines(spark, data_dir),
+                               f"{out}/after")
+    return changes
+
+
 def validate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, store, reopen and run all eighteen checks on the stored tables."""
     out = work_dir(spark, "match-model")

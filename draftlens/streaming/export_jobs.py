@@ -3,7 +3,9 @@
 The source is a folder where each delivered CSV file lands as Parquet rows
 of (file_name, snapshot_at, line_no, line); a landed file must hold whole
 CSV files, so every micro-batch sees a file's header with its data lines.
-Each job is a ``foreachBatch`` update of a ``BatchVersionedTable``:
+Each job is a ``foreachBatch`` update.  The last three store only a summary of
+the batch itself, and readers combine the summaries, so what a batch writes
+does not grow with the stream:
 
 * ``upsert``            current row per game participant (latest delivery wins),
                         stored in game-hash buckets so a batch rewrites only what it touches
@@ -31,7 +33,12 @@ from draftlens.plans.ingest import CURRENT_COLUMNS, latest_versions, mergeable_p
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.schema import EXPORT_LINE_SCHEMA, PICK_SLOTS
 from draftlens.sources.export_csv import malformed, parse_export_lines, well_formed
-from draftlens.streaming.state import BatchVersionedTable, BucketedVersionedTable, write_batch_output
+from draftlens.streaming.state import (
+    BatchVersionedTable,
+    BucketedVersionedTable,
+    batch_outputs,
+    write_batch_output,
+)
 
 LATE_AFTER_DAYS = 8
 DELIVERY_ORDER = ["snapshot_at", "file_name", "line_no"]
@@ -124,15 +131,11 @@ def _first_arrivals(rows: DataFrame) -> DataFrame:
 
 def start_daily_games(lines: DataFrame, state_root: str, checkpoint_dir: str, available_now: bool = True):
     """Record the first delivery of every game."""
-    spark = lines.sparkSession
-    table = BatchVersionedTable(spark, f"{state_root}/first_arrivals")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = well_formed(parse_export_lines(batch)).where(F.col("gameid").isNotNull()).select(
             "gameid", "league", "date", *DELIVERY_ORDER)
-        prior = table.latest(before_batch=batch_id)
-        merged = rows if prior is None else prior.unionByName(rows)
-        table.commit(batch_id, _first_arrivals(merged))
+        write_batch_output(_first_arrivals(rows), f"{state_root}/first_arrivals", batch_id)
 
     return _start(lines, update, checkpoint_dir, available_now)
 
@@ -144,10 +147,10 @@ def daily_games(spark: SparkSession, state_root: str, late_after_days: int = LAT
     game day + ``late_after_days`` (eight days: more than seven days late is
     late).
     """
-    first = BatchVersionedTable(spark, f"{state_root}/first_arrivals").latest()
-    if first is None:
+    arrivals = batch_outputs(spark, f"{state_root}/first_arrivals")
+    if arrivals is None:
         return None
-    dated = first.withColumn("game_date", leading_date("date")).where(F.col("game_date").isNotNull())
+    dated = _first_arrivals(arrivals).withColumn("game_date", leading_date("date")).where(F.col("game_date").isNotNull())
     # Midnight UTC at the start of game day + late_after_days, whatever the session time zone.
     deadline = F.to_timestamp(F.concat(F.date_add("game_date", late_after_days).cast("string"), F.lit(" 00:00:00Z")),
                               "yyyy-MM-dd HH:mm:ssX")
@@ -169,23 +172,19 @@ def _line_summary(rows: DataFrame) -> DataFrame:
 
 def start_dedup_lines(lines: DataFrame, state_root: str, checkpoint_dir: str, available_now: bool = True):
     """Track each distinct data line with its first occurrence and number of copies."""
-    spark = lines.sparkSession
-    table = BatchVersionedTable(spark, f"{state_root}/lines")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("line_no") > 1).select("line", *DELIVERY_ORDER, F.lit(1).cast("long").alias("copies"))
-        prior = table.latest(before_batch=batch_id)
-        merged = rows if prior is None else prior.unionByName(rows)
-        table.commit(batch_id, _line_summary(merged))
+        write_batch_output(_line_summary(rows), f"{state_root}/lines", batch_id)
 
     return _start(lines, update, checkpoint_dir, available_now)
 
 
 def distinct_lines(spark: SparkSession, state_root: str) -> DataFrame | None:
-    state = BatchVersionedTable(spark, f"{state_root}/lines").latest()
-    if state is None:
+    summaries = batch_outputs(spark, f"{state_root}/lines")
+    if summaries is None:
         return None
-    return state.select("line", F.col("file_name").alias("first_file"), F.col("line_no").alias("first_line_no"),
+    return _line_summary(summaries).select("line", F.col("file_name").alias("first_file"), F.col("line_no").alias("first_line_no"),
                         F.col("snapshot_at").alias("first_snapshot_at"), "copies")
 
 
@@ -193,37 +192,29 @@ def distinct_lines(spark: SparkSession, state_root: str) -> DataFrame | None:
 
 def _first_picks(rows: DataFrame) -> DataFrame:
     return rows.groupBy("champion").agg(
-        F.min(F.struct("snapshot_at", "file_name", "gameid")).alias("f")).select(
-        "champion", F.col("f.snapshot_at").alias("first_seen_at"), F.col("f.file_name").alias("first_file"),
-        F.col("f.gameid").alias("first_gameid"))
+        F.min(F.struct("first_seen_at", "first_file", "first_gameid")).alias("f")).select("champion", "f.*")
 
 
 def start_new_champions(lines: DataFrame, state_root: str, checkpoint_dir: str, available_now: bool = True):
     """Record the first pick of every champion and append an alert the first time one is seen."""
     spark = lines.sparkSession
-    table = BatchVersionedTable(spark, f"{state_root}/first_picks")
+    path = f"{state_root}/first_picks"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         teams = well_formed(parse_export_lines(batch)).where(F.col("position") == "team")
-        picks = teams.select("snapshot_at", "file_name", "gameid",
+        picks = teams.select(F.col("snapshot_at").alias("first_seen_at"), F.col("file_name").alias("first_file"),
+                             F.col("gameid").alias("first_gameid"),
                              F.explode(F.array(*[F.col(s) for s in PICK_SLOTS])).alias("champion")).where(
             filled(F.col("champion")))
-        batch_first = _first_picks(picks)
-        prior = table.latest(before_batch=batch_id)
-        if prior is None:
-            merged, alerts = batch_first, batch_first
-        else:
-            as_rows = prior.select("champion", F.col("first_seen_at").alias("snapshot_at"),
-                                   F.col("first_file").alias("file_name"), F.col("first_gameid").alias("gameid"))
-            merged = _first_picks(as_rows.unionByName(batch_first.select(
-                "champion", F.col("first_seen_at").alias("snapshot_at"), F.col("first_file").alias("file_name"),
-                F.col("first_gameid").alias("gameid"))))
-            alerts = batch_first.join(prior.select("champion"), on="champion", how="left_anti")
-        table.commit(batch_id, merged)
+        write_batch_output(_first_picks(picks), path, batch_id)
+        seen = batch_outputs(spark, path)
+        alerts = seen.where(F.col("batch") == batch_id).drop("batch").join(
+            seen.where(F.col("batch") < batch_id).select("champion"), on="champion", how="left_anti")
         write_batch_output(alerts, f"{state_root}/alerts", batch_id)
 
     return _start(lines, update, checkpoint_dir, available_now)
 
 
 def first_champion_picks(spark: SparkSession, state_root: str) -> DataFrame | None:
-    return BatchVersionedTable(spark, f"{state_root}/first_picks").latest()
+    picks = batch_outputs(spark, f"{state_root}/first_picks")
+    return None if picks is None else _first_picks(picks)

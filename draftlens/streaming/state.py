@@ -1,4 +1,4 @@
-"""State tables rewritten once per micro-batch.
+"""State of the streams: outputs of single micro-batches, and tables versioned per micro-batch.
 
 ``foreachBatch`` gives each micro-batch an id that is replayed unchanged
 after a failure.  A ``BatchVersionedTable`` stores the state produced by
@@ -54,6 +54,11 @@ def write_batch_output(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch={int(batch_id)}")
 
 
+def batch_outputs(spark: SparkSession, root: str) -> DataFrame | None:
+    """What all batches wrote with ``write_batch_output``, with the batch's id in ``batch``."""
+    return read_if_written(spark, root)
+
+
 class BucketedVersionedTable:
     """A keyed state table split into hash buckets, each versioned per micro-batch.
 
