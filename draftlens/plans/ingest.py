@@ -12,7 +12,7 @@ version has merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from draftlens.schema import COMPLETE, MATCH_COLUMN_NAMES
@@ -65,6 +65,24 @@ def mergeable_parsed(parsed: DataFrame) -> DataFrame:
         *MATCH_COLUMN_NAMES, *ORDER_KEY)
 
 
+def value_changes(parsed: DataFrame) -> DataFrame:
+    """Every value that differs between a game participant's delivery and the one just before it.
+
+    ``parsed`` is a stored table of export lines parsed with their cells; on an
+    unstored one the plan is far slower to compile.  Values are compared as typed and reported as delivered.  The window spans one participant's
+    deliveries, which are few.
+    """
+    versions = Window.partitionBy("gameid", "participantid").orderBy(*ORDER_KEY)
+    rows = well_formed(parsed).where(F.col("gameid").isNotNull() & F.col("participantid").isNotNull()).withColumn(
+        "prior", F.lag(F.struct("cells", *MATCH_COLUMN_NAMES)).over(versions)).where(F.col("prior").isNotNull())
+    changes = [F.when(~F.col(name).eqNullSafe(F.col("prior")[name]), F.struct(
+        F.lit(name).alias("column_name"), F.col("prior")["cells"][i].alias("old_value"),
+        F.col("cells")[i].alias("new_value"))) for i, name in enumerate(MATCH_COLUMN_NAMES)]
+    return rows.select("file_name", "line_no", "snapshot_at", "gameid", "participantid",
+                       F.explode(F.array_compact(F.array(*changes))).alias("change")).select(
+        "file_name", "line_no", "snapshot_at", "gameid", "participantid", "change.*")
+
+
 class SnapshotStore:
     """A stored current match table, upserted by (gameid, participantid).
 
@@ -149,6 +167,13 @@ def quarantine_malformed_export_lines(spark: SparkSession, data_dir: str) -> Dat
     return rejected
 
 
+def export_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that the provider changed between successive deliveries of a game participant."""
+    path = f"{work_dir(spark, 'export-revisions')}/parsed"
+    write_parquet(parse_export_lines(read_export_lines(spark, data_dir), with_cells=True), path)
+    return value_changes(spark.read.parquet(path))
+
+
 def merge_export_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current match table after upserting every export file in delivery order."""
     store = SnapshotStore(spark, work_dir(spark, "export-merge"))

@@ -114,12 +114,13 @@ def _typed_sql(name: str, kind: str) -> str:
             f"AS {name}")
 
 
-def parse_export_lines(lines: DataFrame) -> DataFrame:
+def parse_export_lines(lines: DataFrame, with_cells: bool = False) -> DataFrame:
     """Every data line, typed, with its malformation verdict.
 
     Output: file_name, snapshot_at, line_no, line, reason (NULL when well
     formed, else 'cell_count' or 'bad_value'), bad_column (first offending
-    column in header order), then the declared match columns.
+    column in header order), then the declared match columns.  ``with_cells``
+    adds ``cells``, the unquoted texts of those columns in the same order.
 
     The work is split into projections (cells by position, typed values,
     verdict) written as SQL expressions, so each generated expression stays
@@ -153,6 +154,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         f"CASE WHEN NOT _count_ok THEN '{CELL_COUNT}' WHEN {first_bad} IS NOT NULL THEN '{BAD_VALUE}' END AS reason",
         f"CASE WHEN _count_ok THEN {first_bad} END AS bad_column",
         *[name for name, _ in MATCH_COLUMNS],
+        *([f"array({', '.join(f'_raw_{name}' for name, _ in MATCH_COLUMNS)}) AS cells"] if with_cells else []),
     )
 
 

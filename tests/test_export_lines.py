@@ -136,3 +136,21 @@ def test_number_formats(spark):
     df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines, 1)], "file_name string, line_no int, line string")
     parsed = parse_export_lines(df.withColumn("snapshot_at", F.current_timestamp())).orderBy("line_no").collect()
     assert [r["bad_column"] for r in parsed] == [*cells.values(), *doubles.values()]
+
+
+def test_changes_between_deliveries(spark):
+    import datetime as dt
+
+    from draftlens.plans.ingest import export_revision_log
+
+    # Made-up deliveries of one player: a changed count and name, a number written otherwise, then the count restored.
+    cells = ["G1,1,3,4.5,Ahri", "G1,1,5,4.50,", "G1,1,3.0,4.5,", "G2,1,1,1,Zed", "G1,1,x,9,Zed"]
+    lines = [(f"{i}.csv", dt.datetime(2026, 3, 1 + i), n, line) for i, row in enumerate(cells)
+             for n, line in ((1, "gameid,participantid,kills,dpm,champion"), (2, row))]
+    df = spark.createDataFrame(lines, "file_name string, snapshot_at timestamp, line_no int, line string")
+    folder = work_dir(spark, "test-revisions")
+    df.write.parquet(f"{folder}/export_lines.parquet")
+    got = export_revision_log(spark, folder).drop("snapshot_at", "line_no").collect()
+    assert {tuple(r) for r in got} == {
+        ("1.csv", "G1", 1, "kills", "3", "5"), ("1.csv", "G1", 1, "champion", "Ahri", None),
+        ("2.csv", "G1", 1, "kills", "5", "3.0")}
