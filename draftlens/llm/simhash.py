@@ -83,7 +83,11 @@ class BkTree:
 
 
 def linked_in_shard(members: Iterable[tuple[int, int]], radius: int) -> Iterator[tuple[int, int]]:
-    """(identifier, smallest identifier linked to it, directly or not) among (fingerprint, identifier) members."""
+    """(identifier, smallest identifier linked to it, directly or not) among (fingerprint, identifier) members.
+
+    Members may repeat, as several divisions of a crowded shard can lead to the
+    same one, and an identifier may come with several fingerprints.
+    """
     tree, parent = BkTree(), {}
 
     def top(item: int) -> int:
@@ -92,8 +96,8 @@ def linked_in_shard(members: Iterable[tuple[int, int]], radius: int) -> Iterator
             item = parent[item]
         return item
 
-    for value, item in members:
-        parent[item] = item
+    for value, item in dict.fromkeys(members):
+        parent.setdefault(item, item)
         for near in tree.within(value, radius):
             a, b = top(item), top(near)
             parent[max(a, b)] = min(a, b)

@@ -112,6 +112,13 @@ def test_crowded_shards_lose_no_link(spark):
     assert parent == reached
 
 
+def test_repeated_members_keep_their_links():
+    chain = [(0b0000, 5), (0b0011, 9), (0b1111, 1)]
+    assert dict(simhash.linked_in_shard(chain + chain[:1], 2)) == {5: 1, 9: 1}
+    far = 0xFF00
+    assert dict(simhash.linked_in_shard([*chain, (far, 5), (far + 1, 7)], 2)) == {5: 1, 7: 1, 9: 1}
+
+
 def test_vector_links_match_all_pairs(spark):
     rng = np.random.default_rng(1)
     centre = rng.normal(size=(6, 24))
