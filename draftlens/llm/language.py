@@ -34,13 +34,18 @@ def language_dictionaries(docs: DataFrame, text_col: str = "text", lang_col: str
                           docs_per_language: int = DOCS_PER_LANGUAGE) -> dict[str, bytes]:
     """Raw dictionary content per language of ``docs``.
 
-    The content is the beginning of at most ``docs_per_language`` documents of
-    each language, those with the smallest identifier hashes: about 200 KB a
-    language, whatever the corpus size.  Null languages and texts teach nothing.
+    The content is a piece of at most ``docs_per_language`` documents of each
+    language, those with the smallest hashes: about 200 KB a language, whatever
+    the corpus size.  A piece starts anywhere in its text, at a place chosen by
+    the text's hash, so that shared openings do not fill the dictionary.  Null
+    languages and texts teach nothing.
     """
+    text = F.col(text_col)
+    starts = F.greatest(F.length(text) - CHARS_PER_DOC + 1, F.lit(1))
+    start = (F.pmod(F.xxhash64(text), starts) + 1).cast("int")
     in_language = Window.partitionBy("lang").orderBy(F.xxhash64("id", "sample"), "sample")
     chosen = docs.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"),
-                         F.substring(F.col(text_col), 1, CHARS_PER_DOC).alias("sample")).where(
+                         F.substring(text, start, CHARS_PER_DOC).alias("sample")).where(
         "lang IS NOT NULL AND sample IS NOT NULL").withColumn("at", F.row_number().over(in_language)).where(
         F.col("at") <= docs_per_language).groupBy("lang").agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "sample")), asc=False),

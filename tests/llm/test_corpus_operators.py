@@ -221,6 +221,15 @@ def test_held_out_accuracy(spark, sf_dir):
     assert (named.lang_pred == named.lang).mean() > 0.95
 
 
+def test_dictionaries_learn_from_whole_texts(spark):
+    # Made-up texts with one opening, longer than a sample, and bodies of their own.
+    opening = "all rights reserved " * 30
+    rows = [(i, opening + f"body{i} " * 400, "en") for i in range(20)] + [(20, "short text", "de")]
+    learned = language.language_dictionaries(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sum(f"body{i} ".encode() in learned["en"] for i in range(20)) > 10
+    assert learned["de"] == b"short text"
+
+
 def test_models_without_anything_to_learn(docs, spark):
     nothing = spark.createDataFrame([], "doc_id long, quality int")
     scores = docs.select(quality.fit_quality(docs, nothing).score(F.col("text")).alias("s")).distinct().collect()
