@@ -1,10 +1,10 @@
-"""Equal texts, found by merging sorted digest runs in rounds.
+"""Equal texts, found by grouping digests in rounds.
 
 Every input partition forms a run of digests.  In each round a group of runs
-is merged into one: equal digests meet, and only the identifier that stays and
-the number of rows go on.  Because each round spreads a group's rows over as
-many keys as there are runs, a text that makes up a third of the table is
-reduced step by step and never gathered in one task.
+becomes one: equal digests meet by hash, and only the identifier that stays
+and the number of rows go on.  Each task combines its own equal digests before
+they are sent, so a text that makes up a third of the table is never gathered
+in one task.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ RUNS_PER_MERGE = 32
 def merge_runs(runs: DataFrame, fan_in: int, keep: str) -> DataFrame:
     """One round: each ``fan_in`` neighbouring runs become one, with one row per verified digest.
 
-    Digests are equal only when the 64-bit digest that orders the runs, the
-    SHA-256 and the length all agree.
+    Digests are equal only when the 64-bit digest, the SHA-256 and the length
+    all agree.
     """
     stays = F.max("stays") if keep == "largest" else F.min("stays")
     return runs.groupBy(F.floor(F.col("run") / fan_in).cast("int").alias("run"), "digest", "sha256", "bytes").agg(
