@@ -17,4 +17,11 @@ Layout:
 * ``draftlens.streaming`` – Structured Streaming jobs over arriving export files
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel with each task, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"
