@@ -13,4 +13,7 @@ function ``(spark, data_dir)`` that applies it to a whole stored table:
 * ``mixing``         – word-exact mixtures of sources by target weights
 * ``chunked_bpe``    – BPE encoding that reuses content-defined chunks
 * ``web_archive``    – dictionary-compressed WARC archives with revisits
+* ``main_text``      – the article of a web page, by a recurrent labeller of its blocks
+* ``vector_codes``   – embeddings as four-byte codes of refined codebooks
+* ``resampling``     – documents drawn toward the word distribution of a target
 """
