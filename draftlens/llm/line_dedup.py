@@ -39,7 +39,6 @@ SMALL_BUCKET = 5
 BLOCK_CHARS = 1 << 18
 TEXT_AT_ONCE = 1 << 16
 KNOWN_LINES = 500_000
-LINE_BITS = 22
 
 
 def line_bands(text: str, starts: np.ndarray, ends: np.ndarray, seed: int = 7) -> np.ndarray:
@@ -67,8 +66,7 @@ def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def signed(ids: list[int], texts: list[str]) -> pa.RecordBatch:
         whole = "\n".join(texts)
-        places = (i << LINE_BITS | n if n >> LINE_BITS == 0 else 1 << 64
-                  for i, t in zip(ids, texts, strict=True) for n in range(t.count("\n") + 1))
+        places = ((i, n) for i, t in zip(ids, texts, strict=True) for n in range(t.count("\n") + 1))
         rows, fresh, at = [], [], 0
         for place, line in zip(places, whole.split("\n"), strict=True):
             size = len(line) if line.isascii() else len(line.encode("utf-16-le", "surrogatepass")) // 2
@@ -77,7 +75,7 @@ def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if size >= SHINGLE and digest not in known:
                     known.add(digest)
                     fresh.append((len(rows), at, at + size))
-                rows.append((place, digest - (digest >> 63 << 64)))
+                rows.append((*place, digest - (digest >> 63 << 64)))
             at += size + 1
         bands = [None] * len(rows)
         if fresh:
@@ -87,8 +85,9 @@ def sign_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if len(known) > KNOWN_LINES:
             known.clear()
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
-             pa.array(bands, pa.list_(pa.int64()))], ["place", "digest", "bands"])
+            [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int32()),
+             pa.array([r[2] for r in rows], pa.int64()), pa.array(bands, pa.list_(pa.int64()))],
+            ["id", "line_no", "digest", "bands"])
 
     for batch in batches:
         ids, texts, size = [], [], 0
@@ -148,15 +147,12 @@ def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["a", "b", "bucket"])
 
 
-# Pairs to compare come sorted by one of their lines, so a few sets are enough to keep.
-@lru_cache(maxsize=4)
 def shingles(line: str) -> set[str]:
     return {line[i : i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
 
 
-def jaccard(a: str, b: str) -> float:
-    """Similarity of the sets of SHINGLE-character substrings."""
-    x, y = shingles(a), shingles(b)
+def jaccard(x: set[str], y: set[str]) -> float:
+    """Similarity of two sets of shingles."""
     shared = len(x & y)
     return shared / (len(x) + len(y) - shared)
 
@@ -226,8 +222,13 @@ def crowd_links(pairs: DataFrame, contents: DataFrame, components: DataFrame, si
         search, "src long, dst long").distinct()
 
 
-def similarities(left: pa.Array, right: pa.Array) -> pa.Array:
-    return pa.array([jaccard(a.as_py(), b.as_py()) for a, b in zip(left, right, strict=True)], pa.float64())
+def similarities(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Similarity of each two lines."""
+    # The pairs come sorted by one of their lines, so a few sets are enough to keep.
+    known = lru_cache(maxsize=4)(shingles)
+    for left, right in pairs:
+        yield pa.array([jaccard(known(a.as_py()), known(b.as_py())) for a, b in zip(left, right, strict=True)],
+                       pa.float64())
 
 
 def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -237,19 +238,18 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Of equal or similar lines the first one of the document with the smallest
     identifier stays.  Lines under SHINGLE characters match only equal lines.
     Null texts have no lines, and documents without an identifier are left
-    out.  Identifiers beyond 41 bits, or texts of over four million lines,
-    raise an error.
+    out.
     """
     texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = staged(texts.mapInArrow(sign_lines, "place long, digest long, bands array<long>"), "lines")
+    lines = staged(texts.mapInArrow(sign_lines, "id long, line_no int, digest long, bands array<long>"), "lines")
     pairs = staged(lines.where("bands IS NOT NULL").select(F.explode("bands").alias("band"), "digest").repartitionByRange(
         "band", "digest").sortWithinPartitions("band", "digest").mapInArrow(
         propose, "a long, b long, bucket long").distinct(), "line-pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("digest")).where("digest IS NOT NULL").distinct()
-    where = lines.join(wanted, "digest").groupBy("digest").agg(F.min("place").alias("place")).groupBy(
-        F.shiftright("place", LINE_BITS).alias("id")).agg(F.collect_list(F.struct(
-            "digest", F.col("place").bitwiseAND((1 << LINE_BITS) - 1).cast("int").alias("line_no"))).alias("wanted"))
+    place = F.struct("id", "line_no")
+    where = lines.join(wanted, "digest").groupBy("digest").agg(F.min(place).alias("place")).groupBy(
+        "place.id").agg(F.collect_list(F.struct("digest", "place.line_no")).alias("wanted"))
     contents = staged(texts.join(staged(where, "line-places"), "id").withColumn("all", F.split("text", "\n")).select(
         F.explode(F.transform("wanted", lambda w: F.struct(
             w["digest"].alias("digest"), F.get("all", w["line_no"]).alias("line")))).alias("w")).select(
@@ -263,14 +263,13 @@ def similar_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     classes = staged(components.join(joined.toDF("component", "class"), "component", "left").select(
         "digest", F.coalesce("class", "component").alias("class")).unionByName(
         joined.toDF("digest", "class").join(components, "digest", "left_anti")), "line-classes")
-    classed = lines.select("place", "digest").join(classes, "digest", "left").select(
+    classed = lines.select(place.alias("place"), "digest").join(classes, "digest", "left").select(
         "place", F.coalesce("class", "digest").alias("class"))
     keepers = staged(classed.groupBy("class").agg(F.min("place").alias("keep"), F.count("*").alias("n")).where(
         "n > 1").drop("n"), "line-keepers")
-    line_of = F.lit((1 << LINE_BITS) - 1).cast("long")
     return classed.join(keepers, "class", "left").withColumn("keep", F.coalesce("keep", "place")).select(
-        F.shiftright("place", LINE_BITS).alias(id_col), F.col("place").bitwiseAND(line_of).alias("line_no"),
-        F.shiftright("keep", LINE_BITS).alias("keep_id"), F.col("keep").bitwiseAND(line_of).alias("keep_line_no"),
+        F.col("place.id").alias(id_col), F.col("place.line_no").cast("long").alias("line_no"),
+        F.col("keep.id").alias("keep_id"), F.col("keep.line_no").cast("long").alias("keep_line_no"),
         (F.col("keep") == F.col("place")).alias("kept"))
 
 

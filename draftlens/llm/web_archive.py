@@ -39,12 +39,19 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 
 def page_dictionary(pages: DataFrame, id_col: str = "page_id", payload_col: str = "html") -> bytes:
-    """A Zstandard dictionary trained on the beginnings of at most SAMPLE_PAGES pages, drawn by identifier hash.
+    """A Zstandard dictionary trained on a piece of each of SAMPLE_PAGES pages at most, drawn by identifier hash.
 
-    Too few or too uniform pages to train on give raw content instead; no pages give an empty dictionary.
+    A piece starts anywhere in its page, at a place chosen by the page's hash.
+    Too few or too uniform pages to train on give raw content instead; no pages
+    give an empty dictionary.
     """
-    drawn = pages.where(F.length(payload_col) > 0).select(
-        F.xxhash64(id_col).alias("at"), F.substring(payload_col, 1, SAMPLE_CHARS).alias("sample")).orderBy(
+    payload = F.col(payload_col)
+    starts = F.greatest(F.length(payload) - SAMPLE_CHARS + 1, F.lit(1))
+    piece = F.substring(payload, (F.pmod(F.xxhash64(payload), starts) + 1).cast("int"), SAMPLE_CHARS)
+    # Only hashes below the threshold are sorted: about twice the wanted number, however many tasks there are.
+    share = min(1.0, 2 * SAMPLE_PAGES / max(1, pages.count()))
+    drawn = pages.where(F.length(payload) > 0).withColumn("at", F.xxhash64(id_col, payload_col)).where(
+        F.pmod("at", F.lit(1 << 40)) < int(share * (1 << 40))).select("at", piece.alias("sample")).orderBy(
         "at", "sample").limit(SAMPLE_PAGES).toArrow()
     samples = sorted({s.encode("utf-8") for s in drawn["sample"].to_pylist()})
     try:

@@ -171,6 +171,16 @@ def test_similar_lines(spark, empty):
     assert line_dedup.similar_lines(empty).count() == 0
 
 
+def test_similar_lines_of_documents_with_64_bit_identifiers(spark):
+    long_line = "a line long enough to be signed by its shingles"
+    rows = [(2**62 + 5, f"x\n{long_line}"), (-(2**63), f"{long_line}\nother"), (7, "\n" * 3 + "x")]
+    got = {(r["doc_id"], r["line_no"]): (r["keep_id"], r["keep_line_no"]) for r in line_dedup.similar_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    first = (-(2**63), 0)
+    assert got == {(2**62 + 5, 0): (7, 3), (2**62 + 5, 1): first, first: first, (-(2**63), 1): (-(2**63), 1),
+                   (7, 3): (7, 3)}
+
+
 def test_crowded_buckets_lose_no_similar_lines(spark, monkeypatch):
     # Made-up lines that drift away from one another, so buckets hold many lines of which only some are similar.
     rng = random.Random(11)
@@ -188,7 +198,7 @@ def test_crowded_buckets_lose_no_similar_lines(spark, monkeypatch):
 
     for i in range(len(lines)):
         for j in range(i):
-            if (bands[i] == bands[j]).any() and line_dedup.jaccard(lines[i], lines[j]) >= 0.8:
+            if (bands[i] == bands[j]).any() and line_dedup.jaccard(*map(line_dedup.shingles, (lines[i], lines[j]))) >= 0.8:
                 a, b = sorted((root(i), root(j)))
                 top[b] = a
     want = {i: root(i) for i in range(len(lines))}
