@@ -14,9 +14,7 @@ JVM-side:
 * each typed cell is validated: integers must be whole numbers ("3" or
   "3.0") within the type's range, doubles must parse.
 
-``read_export_files`` reads the same lines straight from CSV files on
-storage; line numbers are then unknown and the header is recognised by the
-key column names it carries.
+``read_export_files`` reads the same lines straight from CSV files on storage.
 
 Headers are joined to data lines on file_name.  The header side is one row
 per file; AQE broadcasts it when its measured size is small and otherwise
@@ -25,10 +23,11 @@ keeps a shuffle join, whose skew handling splits an oversized file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.schema import MATCH_COLUMNS
+from draftlens.sources.csv_records import numbered_lines
 
 # One cell after a separating comma: "quoted ""text""" or unquoted text.
 _CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
@@ -61,18 +60,9 @@ def _pos(name: str) -> str:
     return f"_pos_{name}"
 
 
-# Cells a header line must contain when lines come without line numbers.
-HEADER_MARKERS = ("gameid", "datacompleteness", "participantid")
-
-
 def is_header() -> Column:
-    """Header lines: line 1 of a file, or (for lines read without numbers) a line naming the key columns."""
-    numbered = F.col("line_no") == 1
-    cells = F.split(F.col("line"), ",")
-    named = F.lit(True)
-    for marker in HEADER_MARKERS:
-        named = named & (F.array_contains(cells, marker) | F.array_contains(cells, f'"{marker}"'))
-    return F.coalesce(numbered, named)
+    """Line 1 of each file."""
+    return F.col("line_no") == 1
 
 
 def header_width(lines: DataFrame) -> int:
@@ -168,16 +158,10 @@ def malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "bad_column", "line")
 
 
-def read_export_files(spark, path: str) -> DataFrame:
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """Lines of delivered CSV files read from storage, in the export-line shape.
 
     The file's path stands for file_name and its modification time for
-    snapshot_at; line_no is NULL because a distributed text read does not
-    number lines.  Feed the result to ``parse_export_lines``.
+    snapshot_at.  Feed the result to ``parse_export_lines``.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("snapshot_at"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
-    ).where(F.length("line") > 0)
+    return numbered_lines(spark, path).where(F.length("line") > 0)
