@@ -32,6 +32,7 @@ from draftlens.plans.quality import (
     validate_model,
 )
 from draftlens.plans.reports import reconcile_games
+from draftlens.plans.upkeep import StoredModel
 from draftlens.schema import MODEL_TABLES
 from draftlens.session import work_dir
 from draftlens.sources.tables import (
@@ -142,17 +143,19 @@ def refreshed_match_rows(match_rows: DataFrame, delivered: DataFrame | None) ->
         *match_rows.columns).unionByName(current)
 
 
-def refresh_model(before: dict[str, DataFrame], match_rows: DataFrame, store: SnapshotStore, lines: DataFrame,
-                  out_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Merge the export files not merged before, and rebuild the model into ``out_dir``.
+def refresh_model(model: StoredModel, store: SnapshotStore, lines: DataFrame) -> dict[str, int]:
+    """Merge the export files not merged before, and bring the stored model up to date with them.
 
-    Returns the refreshed tables and what changed in each.  Malformed lines go
-    to the store's quarantine.  The model always equals a full rebuild on the
-    refreshed rows, in however many refreshes the files came.
+    Malformed lines go to the store's quarantine.  The model always equals a
+    full rebuild on the refreshed rows, in however many refreshes the files
+    came.  Returns how many scopes of each table were computed again.
     """
+    applied = store.applied_files()
     store.apply_lines(lines)
-    after = build_model(refreshed_match_rows(match_rows, store.current()), f"{out_dir}/model", f"{out_dir}/staging")
-    return after, table_changes(before, after)
+    delivered = store.current()
+    if delivered is None:
+        return dict.fromkeys(MODEL_TABLES, 0)
+    return model.refresh(delivered if applied is None else delivered.join(applied, "file_name", "left_anti"))
 
 
 def publish_release(match_rows: DataFrame, release_root: str) -> DataFrame:
@@ -212,11 +215,11 @@ def export_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_model_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows added to and removed from each model table by the delivered export files."""
     out = work_dir(spark, "model-refresh")
-    rows = read_match_rows(spark, data_dir)
-    before = build_model(rows, f"{out}/before/model", f"{out}/before/staging")
-    _, changes = refresh_model(before, rows, SnapshotStore(spark, f"{out}/exports"), read_export_lines(spark, data_dir),
-                               f"{out}/after")
-    return changes
+    model = StoredModel(spark, f"{out}/model")
+    model.build(read_match_rows(spark, data_dir))
+    before = model.current()
+    refresh_model(model, SnapshotStore(spark, f"{out}/exports"), read_export_lines(spark, data_dir))
+    return table_changes(before, model.current())
 
 
 def validate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

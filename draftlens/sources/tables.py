@@ -85,3 +85,9 @@ def write_model(tables: dict[str, DataFrame], model_dir: str) -> None:
 def read_model(spark: SparkSession, model_dir: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Reopen a stored model read-only, one DataFrame per table."""
     return {name: read_table(spark, model_dir, name) for name in (names or MODEL_TABLES)}
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new Parquet folder and read back, so that later steps start from the files."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
