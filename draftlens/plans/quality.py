@@ -4,14 +4,20 @@ Every check is a small lazy DataFrame of rows
 ``(check, severity, observed, lower, upper, passed)``; ``validate_model``
 unions all eighteen.  A check never raises: a failed or NULL metric only
 turns ``passed`` false, so all checks always run.
+
+All checks but those for orphans judge a few metrics of each table.
+``observed`` gathers them while a table is written, so that a new model is
+validated without reading it again; ``measured`` computes them for tables
+that are already stored, in one pass over each.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from draftlens.operators.rates import count_where
 
@@ -28,6 +34,46 @@ MIN_ROWS = [
 ]
 
 
+
+def _null_share(missing: Column) -> Column:
+    # Percentage of rows where ``missing`` holds; 0 for an empty table.
+    return F.coalesce(F.try_divide(count_where(missing).cast("double") * 100.0, F.count(F.lit(1))), F.lit(0.0))
+
+
+def table_metrics(table: str) -> list[Column]:
+    """The aggregates that the checks judge a table by, named ``table_metric``."""
+    own = {
+        "fact_player_game": {
+            "no_gameid": _null_share(F.col("gameid").isNull()),
+            "no_result": _null_share(F.col("result").isNull()),
+            "no_dpm": _null_share(F.col("dpm").isNull()),
+            "win_rate": F.round(F.avg("result") * 100, 1),
+        },
+        "fact_team_game": {"blue_win_rate": F.round(F.avg(F.when(F.col("side") == "Blue", F.col("result"))) * 100, 1)},
+        "fact_draft_pick": {"no_champion": _null_share(F.col("champion").isNull() | (F.col("champion") == ""))},
+        "fact_champion_stats": {"top_presence": F.max("presence_pct")},
+    }
+    metrics = {"rows": F.count(F.lit(1)), **own.get(table, {})}
+    return [value.cast("double").alias(f"{table}_{name}") for name, value in metrics.items()]
+
+
+def measured(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row with the metrics of all ``tables``."""
+    return reduce(lambda a, b: a.crossJoin(b), [df.agg(*table_metrics(name)) for name, df in tables.items()])
+
+
+def observed(df: DataFrame, table: str) -> tuple[DataFrame, Observation]:
+    """``df`` and an observation that holds its metrics once ``df`` has been written."""
+    observation = Observation(table)
+    return df.observe(observation, *table_metrics(table)), observation
+
+
+def metrics_row(spark: SparkSession, observations: list[Observation]) -> DataFrame:
+    """The metrics of written tables as one row, like ``measured``."""
+    found = {name: value for o in observations for name, value in o.get.items()}
+    return spark.createDataFrame([tuple(found.values())], T.StructType([T.StructField(n, T.DoubleType()) for n in found]))
+
+
 def _bound(value: float | None) -> Column:
     return F.lit(value).cast("double") if value is not None else F.lit(None).cast("double")
 
@@ -46,59 +92,37 @@ def check_row(one_row: DataFrame, name: str, severity: str, observed: Column,
                       F.coalesce(passed, F.lit(False)).alias("passed"))
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def check_min_rows(tables: dict[str, DataFrame]) -> DataFrame:
+def check_min_rows(metrics: DataFrame) -> DataFrame:
     """Six error checks on minimum table sizes."""
-    return _union([check_row(_count(tables[t]), name, ERROR, F.col("n"), lo, None) for name, t, lo in MIN_ROWS])
+    return _union([check_row(metrics, name, ERROR, F.col(f"{table}_rows"), lo, None) for name, table, lo in MIN_ROWS])
 
 
-def check_row_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
+def check_row_cardinality(metrics: DataFrame) -> DataFrame:
     """Player rows = 10 x game rows and team rows = 2 x game rows, as totals."""
-    games = _count(tables["dim_game"]).select(F.col("n").alias("games"))
-    players = _count(tables["fact_player_game"]).select(F.col("n").alias("players"))
-    teams = _count(tables["fact_team_game"]).select(F.col("n").alias("teams"))
-    one = games.crossJoin(players).crossJoin(teams)
+    games = F.col("dim_game_rows")
     return _union([
-        check_row(one, "player_rows_per_game", ERROR, F.col("players"), F.col("games") * 10, F.col("games") * 10),
-        check_row(one, "team_rows_per_game", ERROR, F.col("teams"), F.col("games") * 2, F.col("games") * 2),
+        check_row(metrics, "player_rows_per_game", ERROR, F.col("fact_player_game_rows"), games * 10, games * 10),
+        check_row(metrics, "team_rows_per_game", ERROR, F.col("fact_team_game_rows"), games * 2, games * 2),
     ])
 
 
-def check_pick_ratio(tables: dict[str, DataFrame]) -> DataFrame:
+def check_pick_ratio(metrics: DataFrame) -> DataFrame:
     """Draft picks within 95-105 % of ten per game row."""
-    games = _count(tables["dim_game"]).select(F.col("n").alias("games"))
-    picks = _count(tables["fact_draft_pick"]).select(F.col("n").alias("picks"))
-    one = games.crossJoin(picks)
-    observed = F.try_divide(F.col("picks").cast("double") * 100.0, F.col("games") * 10)
-    return check_row(one, "pick_ratio", WARNING, observed, 95.0, 105.0)
+    ratio = F.try_divide(F.col("fact_draft_pick_rows") * 100.0, F.col("dim_game_rows") * 10)
+    return check_row(metrics, "pick_ratio", WARNING, ratio, 95.0, 105.0)
 
 
-def _null_share(missing: Column) -> Column:
-    # Percentage of rows where ``missing`` holds; 0 for an empty table.
-    return F.coalesce(F.try_divide(count_where(missing).cast("double") * 100.0, F.count(F.lit(1))), F.lit(0.0))
-
-
-def check_null_rates(tables: dict[str, DataFrame]) -> DataFrame:
+def check_null_rates(metrics: DataFrame) -> DataFrame:
     """Four warnings on the share of missing values in key fact columns."""
-    players = tables["fact_player_game"].agg(
-        _null_share(F.col("gameid").isNull()).alias("gameid"),
-        _null_share(F.col("result").isNull()).alias("result"),
-        _null_share(F.col("dpm").isNull()).alias("dpm"),
-    )
-    picks = tables["fact_draft_pick"].agg(
-        _null_share(F.col("champion").isNull() | (F.col("champion") == "")).alias("champion"))
     return _union([
-        check_row(players, "null_gameid_player", WARNING, F.col("gameid"), 0.0, 0.0),
-        check_row(picks, "null_champion_pick", WARNING, F.col("champion"), 0.0, 1.0),
-        check_row(players, "null_result_player", WARNING, F.col("result"), 0.0, 1.0),
-        check_row(players, "null_dpm_player", WARNING, F.col("dpm"), 0.0, 5.0),
+        check_row(metrics, "null_gameid_player", WARNING, F.col("fact_player_game_no_gameid"), 0.0, 0.0),
+        check_row(metrics, "null_champion_pick", WARNING, F.col("fact_draft_pick_no_champion"), 0.0, 1.0),
+        check_row(metrics, "null_result_player", WARNING, F.col("fact_player_game_no_result"), 0.0, 1.0),
+        check_row(metrics, "null_dpm_player", WARNING, F.col("fact_player_game_no_dpm"), 0.0, 5.0),
     ])
 
 
@@ -106,37 +130,33 @@ def check_orphan_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Picks without a champion row and player rows without a game row."""
     champions = tables["dim_champion"].select(F.col("champion_name").alias("champion"))
     games = tables["dim_game"].select("gameid").distinct()
-    orphan_picks = _count(tables["fact_draft_pick"].join(champions, on="champion", how="left_anti"))
-    orphan_players = _count(tables["fact_player_game"].join(games, on="gameid", how="left_anti"))
+    picks = tables["fact_draft_pick"].join(champions, on="champion", how="left_anti")
+    players = tables["fact_player_game"].join(games, on="gameid", how="left_anti")
     return _union([
-        check_row(orphan_picks, "orphan_pick_champion", WARNING, F.col("n"), 0.0, 0.0),
-        check_row(orphan_players, "orphan_player_game", WARNING, F.col("n"), 0.0, 0.0),
-    ])
+        check_row(orphans.agg(F.count(F.lit(1)).alias("n")), name, WARNING, F.col("n"), 0.0, 0.0)
+        for name, orphans in (("orphan_pick_champion", picks), ("orphan_player_game", players))])
 
 
-def check_win_rate_ranges(tables: dict[str, DataFrame]) -> DataFrame:
+def check_win_rate_ranges(metrics: DataFrame) -> DataFrame:
     """Overall player win rate within 40-60, Blue side win rate within 45-65."""
-    players = tables["fact_player_game"].agg(F.round(F.avg("result") * 100, 1).alias("rate"))
-    blue = tables["fact_team_game"].where(F.col("side") == "Blue").agg(
-        F.round(F.avg("result") * 100, 1).alias("rate"))
     return _union([
-        check_row(players, "player_win_rate", ERROR, F.col("rate"), 40.0, 60.0),
-        check_row(blue, "blue_side_win_rate", WARNING, F.col("rate"), 45.0, 65.0),
+        check_row(metrics, "player_win_rate", ERROR, F.col("fact_player_game_win_rate"), 40.0, 60.0),
+        check_row(metrics, "blue_side_win_rate", WARNING, F.col("fact_team_game_blue_win_rate"), 45.0, 65.0),
     ])
 
 
-def check_max_presence(tables: dict[str, DataFrame]) -> DataFrame:
+def check_max_presence(metrics: DataFrame) -> DataFrame:
     """No presence above 200 %."""
-    top = tables["fact_champion_stats"].agg(F.max("presence_pct").alias("m"))
-    return check_row(top, "max_presence", ERROR, F.col("m"), None, 200.0)
+    return check_row(metrics, "max_presence", ERROR, F.col("fact_champion_stats_top_presence"), None, 200.0)
 
 
-def validate_model(tables: dict[str, DataFrame]) -> DataFrame:
-    """All eighteen checks as one frame."""
+def validate_model(tables: dict[str, DataFrame], metrics: DataFrame | None = None) -> DataFrame:
+    """All eighteen checks as one frame; with ``metrics`` observed earlier, only the orphan checks read the tables."""
+    metrics = measured(tables) if metrics is None else metrics
     return _union([
-        check_min_rows(tables), check_row_cardinality(tables), check_pick_ratio(tables),
-        check_null_rates(tables), check_orphan_keys(tables), check_win_rate_ranges(tables),
-        check_max_presence(tables),
+        check_min_rows(metrics), check_row_cardinality(metrics), check_pick_ratio(metrics),
+        check_null_rates(metrics), check_orphan_keys(tables), check_win_rate_ranges(metrics),
+        check_max_presence(metrics),
     ])
 
 

@@ -15,12 +15,13 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.plans.ingest import SnapshotStore
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.plans.quality import (
+    MIN_ROWS,
     check_max_presence,
     check_min_rows,
     check_null_rates,
@@ -29,6 +30,9 @@ from draftlens.plans.quality import (
     check_row_cardinality,
     check_win_rate_ranges,
     failed_errors,
+    measured,
+    metrics_row,
+    observed,
     validate_model,
 )
 from draftlens.plans.reports import reconcile_games
@@ -55,7 +59,12 @@ def store_staging(match_rows: DataFrame, path: str) -> DataFrame:
 
 
 def build_model(match_rows: DataFrame, model_dir: str, staging_dir: str) -> dict[str, DataFrame]:
-    """Rebuild all ten tables into ``model_dir`` and reopen them read-only.
+    """Rebuild all ten tables into ``model_dir`` and reopen them read-only."""
+    return build_observed_model(match_rows, model_dir, staging_dir)[0]
+
+
+def build_observed_model(match_rows: DataFrame, model_dir: str, staging_dir: str) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Rebuild all ten tables into ``model_dir``; returns them with the metrics observed while they were written.
 
     Staging is written once and every table reads it from storage; the two
     derived tables are computed from the stored draft and team facts instead
@@ -64,29 +73,31 @@ def build_model(match_rows: DataFrame, model_dir: str, staging_dir: str) -> dict
     spark = match_rows.sparkSession
     staging = store_staging(match_rows, staging_dir)
     model = MatchModel(staging)
-    write_tables({name: getattr(model, name) for name in BASE_TABLES}, model_dir)
+    observations = write_tables({name: getattr(model, name) for name in BASE_TABLES}, model_dir)
     stored = read_model(spark, model_dir, BASE_TABLES)
     derived = MatchModel(staging)
     # Reuse the stored facts for the derived tables.
     for name in BASE_TABLES:
         derived.__dict__[name] = stored[name]
-    write_tables({name: getattr(derived, name) for name in DERIVED_TABLES}, model_dir)
-    return read_model(spark, model_dir)
+    observations += write_tables({name: getattr(derived, name) for name in DERIVED_TABLES}, model_dir)
+    return read_model(spark, model_dir), metrics_row(spark, observations)
 
 
 WRITERS = 8
 
 
-def write_tables(tables: dict[str, DataFrame], model_dir: str, writers: int = WRITERS) -> None:
-    """Write independent tables as concurrent Spark jobs.
+def write_tables(tables: dict[str, DataFrame], model_dir: str, writers: int = WRITERS) -> list[Observation]:
+    """Write independent tables as concurrent Spark jobs; returns the observed metrics of each.
 
     Each table is one job; submitting several at once lets small tables
     share the executors instead of running one after another.
     """
+    watched = {name: observed(df, name) for name, df in tables.items()}
     with ThreadPoolExecutor(max_workers=writers) as pool:
-        futures = [pool.submit(write_parquet, df, table_path(model_dir, name)) for name, df in tables.items()]
+        futures = [pool.submit(write_parquet, df, table_path(model_dir, name)) for name, (df, _) in watched.items()]
         for f in futures:
             f.result()
+    return [observation for _, observation in watched.values()]
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -167,9 +178,9 @@ def publish_release(match_rows: DataFrame, release_root: str) -> DataFrame:
     spark = match_rows.sparkSession
     release_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     release_dir = f"{release_root}/release-{release_id}"
-    tables = build_model(match_rows, f"{release_dir}/model", f"{release_dir}/staging")
+    tables, metrics = build_observed_model(match_rows, f"{release_dir}/model", f"{release_dir}/staging")
     checks_path = f"{release_dir}/checks"
-    write_parquet(validate_model(tables), checks_path)
+    write_parquet(validate_model(tables, metrics), checks_path)
     checks = spark.read.parquet(checks_path)
     publishable = failed_errors(checks).limit(1).count() == 0
     if publishable:
@@ -223,10 +234,9 @@ def refresh_model_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build, store, reopen and run all eighteen checks on the stored tables."""
+    """Build and store the model, and run all eighteen checks on it."""
     out = work_dir(spark, "match-model")
-    tables = build_model(read_match_rows(spark, data_dir), f"{out}/model", f"{out}/staging")
-    return validate_model(tables)
+    return validate_model(*build_observed_model(read_match_rows(spark, data_dir), f"{out}/model", f"{out}/staging"))
 
 
 def publish_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,40 +244,43 @@ def publish_model_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_release(read_match_rows(spark, data_dir), work_dir(spark, "releases"))
 
 
-def _model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return MatchModel.from_dir(spark, data_dir).tables()
+def _model_tables(spark: SparkSession, data_dir: str, names: list[str]) -> dict[str, DataFrame]:
+    model = MatchModel.from_dir(spark, data_dir)
+    return {name: getattr(model, name) for name in names}
 
 
 def check_min_rows_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum table sizes."""
-    return check_min_rows(_model_tables(spark, data_dir))
+    return check_min_rows(measured(_model_tables(spark, data_dir, [table for _, table, _ in MIN_ROWS])))
 
 
 def check_row_cardinality_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten player rows and two team rows per game row."""
-    return check_row_cardinality(_model_tables(spark, data_dir))
+    return check_row_cardinality(measured(_model_tables(
+        spark, data_dir, ["dim_game", "fact_player_game", "fact_team_game"])))
 
 
 def check_pick_ratio_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Picks near ten per game."""
-    return check_pick_ratio(_model_tables(spark, data_dir))
+    return check_pick_ratio(measured(_model_tables(spark, data_dir, ["dim_game", "fact_draft_pick"])))
 
 
 def check_null_rates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing-value shares."""
-    return check_null_rates(_model_tables(spark, data_dir))
+    return check_null_rates(measured(_model_tables(spark, data_dir, ["fact_player_game", "fact_draft_pick"])))
 
 
 def check_orphan_keys_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referential integrity of picks and player rows."""
-    return check_orphan_keys(_model_tables(spark, data_dir))
+    return check_orphan_keys(_model_tables(
+        spark, data_dir, ["dim_champion", "dim_game", "fact_draft_pick", "fact_player_game"]))
 
 
 def check_win_rate_ranges_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plausible overall and Blue-side win rates."""
-    return check_win_rate_ranges(_model_tables(spark, data_dir))
+    return check_win_rate_ranges(measured(_model_tables(spark, data_dir, ["fact_player_game", "fact_team_game"])))
 
 
 def check_max_presence_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Presence never above 200 %."""
-    return check_max_presence(_model_tables(spark, data_dir))
+    return check_max_presence(measured(_model_tables(spark, data_dir, ["fact_champion_stats"])))

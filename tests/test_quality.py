@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from draftlens.plans.model import MatchModel
-from draftlens.plans.quality import MIN_ROWS, validate_model
+from draftlens.plans.quality import MIN_ROWS, check_null_rates, validate_model
+from draftlens.plans.release import build_observed_model
+from draftlens.session import work_dir
+from draftlens.sources.tables import read_match_rows
 
 
 def _clean_tables(spark, sf_dir):
@@ -45,3 +48,17 @@ def test_each_rule_fails_when_broken(spark, sf_dir):
     assert failed >= {name for name, _, _ in MIN_ROWS}
     assert {"null_dpm_player", "orphan_pick_champion", "orphan_player_game", "player_win_rate",
             "blue_side_win_rate", "max_presence", "player_rows_per_game", "team_rows_per_game"} <= failed
+    # The other rules fail on missing values.
+    empty = {name: df.select(*[F.lit(None).cast(t).alias(c) for c, t in df.dtypes]) for name, df in tables.items()}
+    checks = {c["check"]: c["passed"] for c in validate_model(empty).collect()}
+    failed |= {name for name, ok in checks.items() if not ok}
+    assert failed == set(checks)
+
+
+def test_metrics_observed_while_writing_give_the_same_checks(spark, small_dir):
+    out = work_dir(spark, "test-observed")
+    tables, metrics = build_observed_model(read_match_rows(spark, small_dir), f"{out}/model", f"{out}/staging")
+    assert sorted(map(tuple, validate_model(tables, metrics).collect())) == sorted(
+        map(tuple, validate_model(tables).collect()))
+    plan = check_null_rates(metrics)._jdf.queryExecution().toString()
+    assert "parquet" not in plan.lower()
