@@ -1,4 +1,4 @@
-"""Leaderboards: global top-k and top-n within groups."""
+"""Leaderboards and numbering: global top-k, top-n within groups, gapless numbers."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.sources.tables import stored
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows by ``order`` with a 1-based rank.
@@ -35,3 +37,18 @@ def top_n_within(
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_name, F.row_number().over(w).cast("int")).where(F.col(rank_name) <= n)
+
+
+def numbered(df: DataFrame, order: Sequence[Column], name: str, path: str) -> DataFrame:
+    """``df`` with gapless numbers from 0 in a total ``order``.
+
+    The rows are sorted into ranges, stored under the new folder ``path``, and
+    each range counts on from the sizes of those before it, so no task sorts
+    more than its range.
+    """
+    ranged = stored(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), path)
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return ranged.join(starts, "_range").withColumn(name, F.col("_start") + place).drop("_range", "_start")

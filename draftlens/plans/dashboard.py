@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from draftlens.functions import patch_major, patch_minor, pct, ratio, region_of, version_label
 from draftlens.operators.ranking import top_k
 from draftlens.plans.model import MatchModel
+from draftlens.session import work_dir
+from draftlens.sources.tables import stored, table_path
 
 
 def _with_version(df: DataFrame) -> DataFrame:
@@ -260,6 +262,11 @@ def slice_model(m: MatchModel, f: SliceFilter) -> dict[str, DataFrame]:
     return {name: slice_picks(getattr(m, name), m.dim_game, m.dim_champion, chosen) for name, chosen in facts.items()}
 
 
+def stored_slice(m: MatchModel, f: SliceFilter, slice_dir: str) -> dict[str, DataFrame]:
+    """The tables of ``slice_model`` written to ``slice_dir`` and read back; ``read_model`` opens them elsewhere."""
+    return {name: stored(df, table_path(slice_dir, name)) for name, df in slice_model(m, f).items()}
+
+
 def sliced_champions(tables: dict[str, DataFrame]) -> DataFrame:
     """The champion table of a sliced model: draft counts, rates and mean gold lead at fifteen minutes."""
     counts = draft_counts(tagged_draft(tables["fact_draft_pick"], tables["fact_draft_ban"], []), [])
@@ -349,5 +356,9 @@ SPRING_MID_LANE = SliceFilter(splits=("Spring",), regions=("Korea", "China", "Eu
 
 
 def dashboard_model_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Champion table of the whole model under the spring mid-lane filter."""
-    return sliced_champions(slice_model(MatchModel.from_dir(spark, data_dir), SPRING_MID_LANE))
+    """Champion table of the whole model under the spring mid-lane filter.
+
+    The four sliced tables are stored for the other pages, and the champion
+    table is computed from them.
+    """
+    return sliced_champions(stored_slice(MatchModel.from_dir(spark, data_dir), SPRING_MID_LANE, work_dir(spark, "slice")))

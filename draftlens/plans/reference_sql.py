@@ -684,3 +684,18 @@ SELECT playerid, gameid, position, (COUNT(*) OVER recent)::INT AS window_games,
 FROM one
 WINDOW recent AS (PARTITION BY playerid, position ORDER BY played_at, gameid ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
+
+CHAMPION_CONTEST_RATE = with_(STAGING, TEAM, PICKS, BANS, """entries AS (
+    SELECT league, split, patch, champion, gameid FROM picks
+    UNION ALL SELECT league, split, patch, champion, gameid FROM bans)""", """g AS (
+    SELECT GROUPING(league) = 1 AS all_leagues, league, GROUPING(split) = 1 AS all_splits, split,
+           GROUPING(patch) = 1 AS all_patches, patch, COUNT(DISTINCT gameid) AS games
+    FROM team GROUP BY CUBE (league, split, patch))""", """c AS (
+    SELECT GROUPING(league) = 1 AS all_leagues, league, GROUPING(split) = 1 AS all_splits, split,
+           GROUPING(patch) = 1 AS all_patches, patch, champion, COUNT(DISTINCT gameid) AS contested_games
+    FROM entries GROUP BY champion, CUBE (league, split, patch))""") + f"""
+SELECT c.all_leagues, c.league, c.all_splits, c.split, c.all_patches, c.patch, c.champion, g.games,
+       c.contested_games, {pct_sql('c.contested_games', 'g.games')} AS contest_pct
+FROM c JOIN g ON c.all_leagues = g.all_leagues AND c.all_splits = g.all_splits AND c.all_patches = g.all_patches
+    AND c.league IS NOT DISTINCT FROM g.league AND c.split IS NOT DISTINCT FROM g.split
+    AND c.patch IS NOT DISTINCT FROM g.patch"""

@@ -107,6 +107,18 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def stored_row_counts(spark: SparkSession, model_dir: str, names: list[str] = MODEL_TABLES) -> DataFrame:
+    """Row counts of stored tables, taken from the footers of their files alone.
+
+    Only Spark's newer Parquet source hands aggregates down to the footers, so
+    the counting runs in a session of its own that reads with it.
+    """
+    footers = spark.newSession()
+    footers.conf.set("spark.sql.sources.useV1SourceList", "")
+    footers.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return row_counts(read_model(footers, model_dir, names))
+
+
 def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Per table: ``rows_before``, ``rows_added``, ``rows_removed`` and ``rows_after``.
 
@@ -211,7 +223,8 @@ def build_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "match-model")
     tables = build_model(read_match_rows(spark, data_dir), f"{out}/model", f"{out}/staging")
     write_parquet(reconcile_games(tables["fact_champion_stats"], tables["fact_team_game"]), f"{out}/totals")
-    return row_counts(tables)
+    return spark.createDataFrame(
+        stored_row_counts(spark, f"{out}/model").collect(), "table_name string, row_count long")
 
 
 def export_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
