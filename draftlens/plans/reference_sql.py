@@ -699,3 +699,30 @@ SELECT c.all_leagues, c.league, c.all_splits, c.split, c.all_patches, c.patch, c
 FROM c JOIN g ON c.all_leagues = g.all_leagues AND c.all_splits = g.all_splits AND c.all_patches = g.all_patches
     AND c.league IS NOT DISTINCT FROM g.league AND c.split IS NOT DISTINCT FROM g.split
     AND c.patch IS NOT DISTINCT FROM g.patch"""
+
+PREGAME_FEATURES = f"""
+WITH {STAGING}, {UNIQUE}, {UTEAM},
+games AS (SELECT gameid, MIN({game_time_sql('date')}) AS t, MAX(teamid) FILTER (side = 'Blue') AS blue,
+                 MAX(teamid) FILTER (side = 'Red') AS red
+          FROM uteam GROUP BY gameid
+          HAVING COUNT(*) = 2 AND COUNT(*) FILTER (side = 'Blue') = 1 AND COUNT(*) FILTER (side = 'Red') = 1
+             AND blue <> red AND SUM(result) = 1 AND COUNT(result) = 2 AND t IS NOT NULL),
+sides AS (SELECT gameid, t, teamid, CASE side WHEN 'Blue' THEN red ELSE blue END AS opponent, result,
+                 {', '.join(PICK_SLOTS)}
+          FROM uteam JOIN games USING (gameid)),
+picked AS (SELECT gameid, teamid, t, result, UNNEST([{', '.join(PICK_SLOTS)}]) AS champion,
+                  UNNEST([1, 2, 3, 4, 5]) AS slot FROM sides),
+slots AS (SELECT p.gameid, p.teamid, p.slot, AVG(q.result) AS share
+          FROM picked p JOIN picked q ON p.champion = q.champion AND q.t < p.t
+          WHERE p.champion <> '' GROUP BY ALL),
+drafts AS (SELECT gameid, teamid, AVG(share) AS picks_winrate_before FROM slots GROUP BY ALL),
+histories AS (
+    SELECT s.gameid, s.teamid, COUNT(e.gameid) AS games_before, AVG(e.result) AS winrate_before,
+           DATE_DIFF('second', MAX(e.t), s.t) / 3600 AS rest_hours,
+           COUNT(*) FILTER (e.opponent = s.opponent) AS met_before,
+           COUNT(*) FILTER (e.opponent = s.opponent AND e.result = 1) AS met_wins_before, s.result
+    FROM sides s LEFT JOIN sides e ON e.teamid = s.teamid AND e.t < s.t
+    GROUP BY s.gameid, s.teamid, s.t, s.result)
+SELECT gameid, teamid, games_before, winrate_before, rest_hours, met_before, met_wins_before, picks_winrate_before, result
+FROM histories LEFT JOIN drafts USING (gameid, teamid)
+"""

@@ -39,11 +39,12 @@ def has_champion(c: str = "champion"):
     return filled(F.col(c))
 
 
-def qualifying_games(teams: DataFrame) -> DataFrame:
+def qualifying_games(teams: DataFrame, partly_timed: bool = False) -> DataFrame:
     """Games with exactly one Blue and one Red team row, two different teams and one winner.
 
     One aggregate per game; output: gameid, time (parsed date text, may be
-    NULL), blue_team, red_team, blue_win (1 or 0).
+    NULL), blue_team, red_team, blue_win (1 or 0).  With ``partly_timed``, a
+    game of which only one row has a valid time takes that one.
     """
     is_blue, is_red = F.col("side") == "Blue", F.col("side") == "Red"
     per = teams.groupBy("gameid").agg(
@@ -64,5 +65,5 @@ def qualifying_games(teams: DataFrame) -> DataFrame:
           & ((F.col("blue_result") + F.col("red_result")) == 1))
     return per.where(ok).select(
         "gameid",
-        F.when(F.col("_untimed") == 0, F.col("time")).alias("time"),
+        F.when(F.lit(partly_timed) | (F.col("_untimed") == 0), F.col("time")).alias("time"),
         "blue_team", "red_team", F.col("blue_result").alias("blue_win"))
