@@ -1,10 +1,10 @@
-"""Equal texts, found by grouping digests in rounds.
+"""Equal texts, found by merging sorted runs of digests in rounds.
 
-Every input partition forms a run of digests.  In each round a group of runs
-becomes one: equal digests meet by hash, and only the identifier that stays
-and the number of rows go on.  Each task combines its own equal digests before
-they are sent, so a text that makes up a third of the table is never gathered
-in one task.
+Every input partition forms a run: its digests in order, each once, with the
+identifier that stays and the number of rows.  In each round neighbouring runs
+are merged into one, until a single run holds every digest.  Runs are cut into
+ranges of digests, so even the last merge is spread over all tasks, and a text
+that makes up a third of the table counts as one row per run.
 """
 
 from __future__ import annotations
@@ -15,41 +15,56 @@ from pyspark.sql import functions as F
 from draftlens.llm.staging import keep_decided, staged
 from draftlens.sources.tables import read_table
 
-RUNS = 1024
-RUNS_PER_MERGE = 32
+RANGES_PER_RUN = 16
+DIGEST_ORDER = ["run", "range", "digest", "sha256", "bytes"]
 
 
-def merge_runs(runs: DataFrame, fan_in: int, keep: str) -> DataFrame:
-    """One round: each ``fan_in`` neighbouring runs become one, with one row per verified digest.
+def combined(digests: DataFrame, keep: str) -> DataFrame:
+    """One row per run and verified digest: the row that stays and the number of rows.
 
     Digests are equal only when the 64-bit digest, the SHA-256 and the length
     all agree.
     """
     stays = F.max("stays") if keep == "largest" else F.min("stays")
-    return runs.groupBy(F.floor(F.col("run") / fan_in).cast("int").alias("run"), "digest", "sha256", "bytes").agg(
-        stays.alias("stays"), F.sum("rows").alias("rows"))
+    return digests.groupBy(*DIGEST_ORDER).agg(stays.alias("stays"), F.sum("rows").alias("rows"))
+
 
+def merge_runs(runs: DataFrame, fan_in: int, keep: str) -> DataFrame:
+    """One round: each ``fan_in`` neighbouring runs become one sorted run.
 
-def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
+    The same range of these runs meets in one task, which puts it in order and
+    combines neighbouring equal digests.
+    """
+    met = runs.withColumn("run", F.floor(F.col("run") / fan_in).cast("int")).repartition("run", "range")
+    return combined(met.sortWithinPartitions(*DIGEST_ORDER), keep)
+
+
+def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest",
+                fan_in: int = 2) -> DataFrame:
     """One row per document: ``id_col``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``.
 
     Texts are equal when their bytes are; null counts as the empty text.  Of a
     group the ``smallest`` or ``largest`` identifier stays; a null identifier
     stays only in a group that has no other.  Of rows that also repeat the
     identifier, one is kept.  An empty table gives an empty result.
+
+    Runs are merged in pairs; a larger ``fan_in`` takes fewer rounds.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     row_of = F.monotonically_increasing_id()
     digests = staged(docs.select(
         F.struct(F.col(id_col).isNotNull() if keep == "largest" else F.col(id_col).isNull(),
                  F.col(id_col).alias("id"), row_of.alias("row")).alias("stays"),
-        F.pmod(F.spark_partition_id(), F.lit(RUNS)).alias("run"),
+        F.spark_partition_id().alias("run"),
         F.xxhash64(text).alias("digest"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("sha256"),
         F.octet_length(text).alias("bytes")), "digests")
-    merged, left = digests.withColumn("rows", F.lit(1).cast("long")), RUNS
+    left = (digests.agg(F.max("run")).first()[0] or 0) + 1
+    # The upper bits of a digest give its range; there are more ranges than input partitions, to spread them evenly.
+    place = F.floor((F.col("digest") / F.lit(2.0**64) + 0.5) * (left * RANGES_PER_RUN)).cast("int")
+    merged = combined(digests.select("*", place.alias("range"), F.lit(1).cast("long").alias("rows")), keep)
     while left > 1:
-        merged = merge_runs(merged, RUNS_PER_MERGE, keep)
-        left = -(-left // RUNS_PER_MERGE)
+        merged = merge_runs(merged, fan_in, keep)
+        left = -(-left // fan_in)
     # Only groups of several rows are joined back; Spark splits the partition of a large group.
     groups = staged(merged.where("rows > 1").select("digest", "sha256", "bytes", F.col("stays").alias("first"), "rows"),
                     "digest-groups")

@@ -77,6 +77,20 @@ def test_equal_texts(docs, empty, keep):
     assert exact_dedup.equal_texts(empty).count() == 0
 
 
+def test_runs_are_merged_in_pairs(spark):
+    # Digests of 6 made-up runs; the texts 3 and 4 share a 64-bit digest but not the longer one.
+    sha = [b"a", b"b", b"c", b"d", b"e"]
+    rows = [(run, t % 2, min(t, 3), sha[t], 1, (False, 10 * run + t, run), 1) for run in range(6) for t in range(run % 5, 5)]
+    runs = exact_dedup.combined(spark.createDataFrame(
+        rows, "run int, range int, digest long, sha256 binary, bytes int, "
+              "stays struct<blank boolean, id long, row long>, rows long"), "smallest")
+    for left in (3, 2, 1):
+        runs = exact_dedup.merge_runs(runs, 2, "smallest")
+        assert runs.select("run").distinct().count() == left
+    assert sorted((r["sha256"][0] - 97, r["stays"]["id"], r["rows"]) for r in runs.collect()) == [
+        (0, 0, 2), (1, 1, 3), (2, 2, 4), (3, 3, 5), (4, 4, 6)]
+
+
 def test_near_copies_match_all_pairs(docs, empty):
     def fingerprint(text):
         words = (text or "").encode().lower().split()
