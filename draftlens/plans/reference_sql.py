@@ -726,3 +726,16 @@ histories AS (
 SELECT gameid, teamid, games_before, winrate_before, rest_hours, met_before, met_wins_before, picks_winrate_before, result
 FROM histories LEFT JOIN drafts USING (gameid, teamid)
 """
+
+PLAYER_FORM_BY_GAME_STATE = f"""
+WITH {STAGING}, {UNIQUE}, {UTEAM}, {UPLAYER},
+played AS (
+    SELECT p.playername, p.result, p.dpm, p.kills + p.assists AS part, t.teamkills AS kills,
+           CASE SIGN(t.golddiffat15) WHEN 1 THEN 'ahead' WHEN -1 THEN 'behind' ELSE 'level' END AS state
+    FROM uplayer p JOIN uteam t ON p.gameid = t.gameid AND p.side = t.side
+    WHERE p.playername IS NOT NULL AND t.golddiffat15 IS NOT NULL)
+SELECT playername, state, COUNT(*) AS games, COUNT(*) FILTER (result = 1) AS wins,
+       {pct_sql('COUNT(*) FILTER (result = 1)', 'COUNT(*)')} AS winrate_pct, AVG(dpm) AS avg_dpm,
+       {pct_sql('SUM(part) FILTER (kills IS NOT NULL)', 'SUM(kills) FILTER (part IS NOT NULL)')} AS kill_participation_pct
+FROM played GROUP BY playername, state
+"""
