@@ -7,6 +7,11 @@ or group before anything is joined back to single rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import BucketedRandomProjectionLSH, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +20,8 @@ from draftlens.operators.reshape import filled
 from draftlens.plans.model import player_rows, team_rows
 from draftlens.plans.rows import distinct_complete
 from draftlens.schema import BAN_SLOTS, PICK_SLOTS, ROLE_ORDER
-from draftlens.session import checkpoint_root
+from draftlens.session import checkpoint_root, work_dir
+from draftlens.sources.tables import stored
 
 SIMILAR_PER_CHAMPION = 5
 LSH_BUCKET = 1.5
@@ -32,6 +38,7 @@ MIN_SPREAD = {"kills": 1.5, "deaths": 1.5, "assists": 2.0, "dpm": 60.0, "damages
 
 RECOMMENDATIONS = 5
 SYNERGY_PRIOR = 10.0
+DRAFTS_AT_ONCE = 1000
 
 
 # --- champion similarity ----------------------------------------------------------------
@@ -140,6 +147,87 @@ def stat_anomalies(rows: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
 
 # --- final pick recommendation ----------------------------------------------------------
 
+def drafts_by_game(rows: DataFrame) -> DataFrame:
+    """One row per game: its half, and the side, result, picks and bans of its teams."""
+    return team_rows(rows).groupBy("gameid").agg(F.collect_list(F.struct(
+        "side", "result", F.array(*PICK_SLOTS).alias("picks"), F.array(*BAN_SLOTS).alias("bans"))).alias("teams")).select(
+        "gameid", F.pmod(F.xxhash64("gameid"), F.lit(2)).cast("int").alias("half"), "teams")
+
+
+def champion_effects(games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What each half of the games teaches the other: champions' win log-odds, and what pairs add to them."""
+    def odds(wins, played, prior):
+        return F.log((wins + prior / 2) / (played - wins + prior / 2))
+
+    taught = games.select((1 - F.col("half")).alias("half"), F.expr(
+        "flatten(transform(filter(teams, t -> t.result IS NOT NULL), t -> transform(filter(t.picks, c -> c <> ''), "
+        "c -> struct(t.side AS side, t.result AS result, c AS champion))))").alias("picks"))
+    single = taught.select("half", F.inline("picks")).groupBy("half", "champion").agg(
+        odds(F.sum("result"), F.count("*"), SYNERGY_PRIOR).alias("lo"))
+    pairs = taught.select("half", "picks", F.explode("picks").alias("a")).select(
+        "half", "a", F.explode("picks").alias("b")).where("a.champion <> b.champion").groupBy(
+        "half", (F.col("a.side") == F.col("b.side")).alias("same_team"), F.col("a.champion").alias("champion"),
+        F.col("b.champion").alias("candidate")).agg(F.sum("b.result").alias("w"), F.count("*").alias("g"))
+    of_pick, of_candidate = single.withColumnRenamed("lo", "lo_pick"), single.toDF("half", "candidate", "lo_candidate")
+    return single, pairs.join(of_pick, ["half", "champion"]).join(of_candidate, ["half", "candidate"]).select(
+        "half", "same_team", "champion", "candidate",
+        (F.col("g") / (F.col("g") + SYNERGY_PRIOR) * (odds(F.col("w"), F.col("g"), SYNERGY_PRIOR) - F.col(
+            "lo_candidate") - F.when(F.col("same_team"), F.col("lo_pick")).otherwise(-F.col("lo_pick")))).alias("adds"))
+
+
+class PickAdvisor:
+    """Scores every champion as the last pick of many drafts at once.
+
+    It holds one number per half and pair of champions, however many games taught them.
+    """
+
+    def __init__(self, single: DataFrame, effects: DataFrame):
+        alone, pairs = single.toPandas(), effects.toPandas()
+        names = sorted(set(alone.champion))
+        number = {name: i for i, name in enumerate(names)}
+        self.champions = pa.array(names, pa.string())
+        self.alone = np.full((2, len(names)), np.nan)
+        self.alone[alone.half, alone.champion.map(number).astype(int)] = alone.lo
+        at = (pairs.half, pairs.same_team.astype(int), pairs.champion.map(number).astype(int),
+              pairs.candidate.map(number).astype(int))
+        self.adds = np.zeros((2, 2, len(names), len(names)))
+        self.adds[at] = pairs.adds.fillna(0.0)
+        self.known = np.zeros(self.adds.shape, dtype=bool)
+        self.known[at] = True
+
+    def numbered(self, lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """List and number of each known champion in an array of lists."""
+        of_list = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+        number = pc.index_in(lists.flatten(), value_set=self.champions).fill_null(-1).to_numpy(zero_copy_only=False)
+        return of_list[number >= 0], number[number >= 0]
+
+    def best(self, drafts: pa.RecordBatch, n: int) -> pa.RecordBatch:
+        """The ``n`` best last picks for each side, given its ``half``, ``own`` and ``other`` picks and all ``bans``."""
+        half = drafts["half"].to_numpy()
+        scores = np.zeros((len(half), len(self.champions)))
+        known, barred = np.zeros(scores.shape, dtype=bool), np.zeros(scores.shape, dtype=bool)
+        barred[self.numbered(drafts["bans"])] = True
+        for same_team, column in ((0, "other"), (1, "own")):
+            draft, picked = self.numbered(drafts[column])
+            barred[draft, picked] = True
+            if len(draft):
+                first = np.flatnonzero(np.diff(draft, prepend=-1))
+                to = draft[first]
+                lead = np.nan_to_num(self.alone[half[draft], picked])
+                scores[to] += np.add.reduceat(self.adds[half[draft], same_team, picked], first)
+                scores[to] += np.add.reduceat(lead if same_team else -lead, first)[:, None]
+                known[to] |= np.logical_or.reduceat(self.known[half[draft], same_team, picked], first)
+        scores = np.where(known & ~barred, scores + self.alone[half], -np.inf)
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :n]
+        found = np.take_along_axis(scores, order, axis=1)
+        draft, place = np.nonzero(found > -np.inf)
+        return pa.RecordBatch.from_arrays([
+            drafts["gameid"].take(pa.array(draft)), drafts["side"].take(pa.array(draft)),
+            pa.array(place + 1, pa.int32()), self.champions.take(pa.array(order[draft, place])),
+            pa.array(1.0 / (1.0 + np.exp(-found[draft, place])))],
+            ["gameid", "side", "rank", "champion", "win_probability"])
+
+
 def pick_recommendations(rows: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     """Ranked fifth-pick suggestions for each team of each game.
 
@@ -149,48 +237,25 @@ def pick_recommendations(rows: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame
     candidate's score adds its own log-odds to its pair effects with the
     team's first four picks and against the opponent's picks.  Banned
     champions, the opponent's picks and the team's first four are left out.
+    A draft is scored in the task that holds it, so no row is made per
+    candidate beyond the ``n`` best.
     """
-    teams = team_rows(rows).withColumn("half", F.pmod(F.xxhash64("gameid"), F.lit(2)))
-    picks = teams.select("gameid", "half", "side", "result",
-                         F.posexplode(F.array(*[F.col(s) for s in PICK_SLOTS])).alias("slot", "champion")).where(
-        filled(F.col("champion")))
-
-    def odds(wins, games, prior):
-        return F.log((wins + prior / 2) / (games - wins + prior / 2))
-
-    taught = picks.where(F.col("result").isNotNull()).select(
-        "gameid", (1 - F.col("half")).alias("half"), "side", "result", "champion")
-    single = taught.groupBy("half", "champion").agg(
-        odds(F.sum("result"), F.count("*"), SYNERGY_PRIOR).alias("lo"))
-    together = (F.col("a.side") == F.col("b.side")).alias("same_team")
-    pairs = taught.alias("a").join(taught.alias("b"), (F.col("a.gameid") == F.col("b.gameid")) & (
-        F.col("a.champion") != F.col("b.champion"))).groupBy(
-        F.col("a.half").alias("half"), together, F.col("a.champion").alias("champion"),
-        F.col("b.champion").alias("candidate")).agg(F.sum("b.result").alias("w"), F.count("*").alias("g"))
-    of_pick, of_candidate = single.withColumnRenamed("lo", "lo_pick"), single.toDF("half", "candidate", "lo_candidate")
-    effects = pairs.join(of_pick, ["half", "champion"]).join(of_candidate, ["half", "candidate"]).select(
-        "half", "same_team", "champion", "candidate",
-        (F.col("g") / (F.col("g") + SYNERGY_PRIOR) * (odds(F.col("w"), F.col("g"), SYNERGY_PRIOR) - F.col(
-            "lo_candidate") - F.when(F.col("same_team"), F.col("lo_pick")).otherwise(-F.col("lo_pick")))).alias("adds"))
-    other_side = F.when(F.col("side") == "Blue", "Red").otherwise("Blue")
-    seen = picks.where(F.col("slot") < 4).select("gameid", "half", "side", "champion", F.lit(True).alias("same_team")
-                                                 ).unionByName(picks.select(
-        "gameid", "half", other_side.alias("side"), "champion", F.lit(False).alias("same_team")))
-    banned = teams.select("gameid", F.explode(F.array(*[F.col(s) for s in BAN_SLOTS])).alias("candidate"))
-    both = F.explode(F.array(F.lit("Blue"), F.lit("Red"))).alias("side")
-    taken = seen.select("gameid", "side", F.col("champion").alias("candidate")).unionByName(
-        banned.where(filled(F.col("candidate"))).select("gameid", both, "candidate"))
-    drafts = seen.join(single, ["half", "champion"], "left").groupBy("gameid", "side").agg(
-        F.sum(F.when(F.col("same_team"), F.col("lo")).otherwise(-F.col("lo"))).alias("before"))
-    scored = seen.join(effects, ["half", "same_team", "champion"]).groupBy("gameid", "half", "side", "candidate").agg(
-        F.sum("adds").alias("adds")).join(taken, ["gameid", "side", "candidate"], "left_anti").join(
-        of_candidate, ["half", "candidate"]).join(drafts, ["gameid", "side"]).select(
-        "gameid", "side", "candidate", (F.coalesce("before", F.lit(0.0)) + F.col("lo_candidate") + F.col("adds")).alias(
-            "score"))
-    w = Window.partitionBy("gameid", "side").orderBy(F.col("score").desc(), F.col("candidate"))
-    ranked = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return ranked.select("gameid", "side", "rank", F.col("candidate").alias("champion"),
-                         (1.0 / (1.0 + F.exp(-F.col("score")))).alias("win_probability"))
+    games = stored(drafts_by_game(rows), f"{work_dir(rows.sparkSession, 'pick-advice')}/games")
+    advisor = PickAdvisor(*champion_effects(games))
+    other_side = "CASE WHEN t.side = 'Blue' THEN 'Red' ELSE 'Blue' END"
+    drafts = games.select("gameid", "half", "teams", F.explode(F.expr(
+        f"array_distinct(flatten(transform(teams, t -> array(t.side, {other_side}))))")).alias("side")).selectExpr(
+        "gameid", "half", "side",
+        "flatten(transform(filter(teams, t -> t.side = side), t -> slice(t.picks, 1, 4))) AS own",
+        f"flatten(transform(filter(teams, t -> {other_side} = side), t -> t.picks)) AS other",
+        "flatten(transform(teams, t -> t.bans)) AS bans")
+
+    def advise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, DRAFTS_AT_ONCE):
+                yield advisor.best(batch.slice(start, DRAFTS_AT_ONCE), n)
+
+    return drafts.mapInArrow(advise, "gameid string, side string, rank int, champion string, win_probability double")
 
 
 # --- (spark, data_dir) entry points ---------------------------------------------

@@ -68,3 +68,10 @@ def test_suggestions_leave_the_real_fifth_pick_possible(spark, sf_dir):
         hits += own.pick5 in set(suggested)
     champions = scouting.champion_profiles(rows).count()
     assert hits / full > scouting.RECOMMENDATIONS / champions
+
+
+def test_drafts_are_scored_without_rows_per_candidate(spark, small_dir):
+    advised = scouting.pick_recommendations(distinct_complete(spark, small_dir))
+    plan = advised._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert advised.groupBy("gameid", "side").count().agg(F.max("count")).first()[0] == scouting.RECOMMENDATIONS
