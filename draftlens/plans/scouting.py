@@ -112,27 +112,30 @@ def stat_anomalies(rows: DataFrame, z: float = ANOMALY_Z) -> DataFrame:
     when its robust z-score exceeds ``z``, or when it is impossible (negative,
     or a damage share above 1).  Games without a length are compared with each other.
     """
-    players = player_rows(rows).withColumn(
-        "length_bucket", F.coalesce((F.greatest("gamelength", F.lit(0)) / LENGTH_BUCKET_SEC).cast("int"), F.lit(-1)))
-    stats = players.select(
-        "gameid", "participantid", "playername", "position", "champion", "length_bucket",
-        F.inline(F.array(*[F.struct(F.lit(c).alias("stat"), F.col(c).cast("double").alias("value"))
-                           for c in PLAY_STATS]))).where(F.col("value").isNotNull())
-
-    def baseline(keys):
-        med = stats.groupBy(*keys, "stat").agg(F.percentile_approx("value", 0.5, 1000).alias("median"),
-                                               F.count(F.lit(1)).alias("n"))
-        dev = stats.join(med, on=[*keys, "stat"]).groupBy(*keys, "stat").agg(
-            F.percentile_approx(F.abs(F.col("value") - F.col("median")), 0.5, 1000).alias("mad"))
-        return med.join(dev, on=[*keys, "stat"])
-
-    fine = baseline(["position", "champion", "length_bucket"]).where(F.col("n") >= MIN_BASELINE_ROWS)
-    coarse = baseline(["position", "length_bucket"])
-    joined = stats.join(fine.select("position", "champion", "length_bucket", "stat", F.col("median").alias("m1"),
-                                    F.col("mad").alias("d1")),
-                        on=["position", "champion", "length_bucket", "stat"], how="left").join(
-        coarse.select("position", "length_bucket", "stat", F.col("median").alias("m2"), F.col("mad").alias("d2")),
-        on=["position", "length_bucket", "stat"], how="left")
+    players = stored(player_rows(rows).select(
+        "gameid", "participantid", "playername", "position", "champion",
+        F.coalesce((F.greatest("gamelength", F.lit(0)) / LENGTH_BUCKET_SEC).cast("int"), F.lit(-1)).alias("length_bucket"),
+        *[F.col(c).cast("double").alias(c) for c in PLAY_STATS]), f"{work_dir(rows.sparkSession, 'stat-lines')}/players")
+
+    def baseline(keys, least, median, spread):
+        """Per group one struct for each statistic that enough lines have; small enough to go to every task."""
+        middle = players.groupBy(*keys).agg(*[F.when(
+            F.count(c) >= least, F.percentile_approx(c, 0.5, 1000)).alias(f"median_{c}") for c in PLAY_STATS]).where(
+            F.coalesce(*[f"median_{c}" for c in PLAY_STATS]).isNotNull())
+        middle = stored(middle, f"{work_dir(rows.sparkSession, 'stat-medians')}/medians")
+        around = players.join(F.broadcast(middle), keys).groupBy(*keys).agg(*[F.struct(
+            F.first(f"median_{c}").alias(median), F.percentile_approx(
+                F.abs(F.col(c) - F.col(f"median_{c}")), 0.5, 1000).alias(spread)).alias(f"{median}_{c}")
+            for c in PLAY_STATS])
+        return F.broadcast(around)
+
+    joined = players.join(baseline(["position", "champion", "length_bucket"], MIN_BASELINE_ROWS, "m1", "d1"),
+                          ["position", "champion", "length_bucket"], "left").join(
+        baseline(["position", "length_bucket"], 1, "m2", "d2"), ["position", "length_bucket"], "left").select(
+        "gameid", "participantid", "playername", "position", "champion", F.inline(F.array(*[F.struct(
+            F.lit(c).alias("stat"), F.col(c).alias("value"), F.col(f"m1_{c}.m1").alias("m1"), F.col(f"m1_{c}.d1").alias("d1"),
+            F.col(f"m2_{c}.m2").alias("m2"), F.col(f"m2_{c}.d2").alias("d2")) for c in PLAY_STATS]))).where(
+        F.col("value").isNotNull())
     median = F.coalesce("m1", "m2")
     floor = F.coalesce(*[F.when(F.col("stat") == k, F.lit(v)) for k, v in MIN_SPREAD.items()], F.lit(1e-9))
     scale = F.greatest(F.coalesce("d1", "d2") * 1.4826, floor)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -75,3 +77,9 @@ def test_drafts_are_scored_without_rows_per_candidate(spark, small_dir):
     plan = advised._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
     assert advised.groupBy("gameid", "side").count().agg(F.max("count")).first()[0] == scouting.RECOMMENDATIONS
+
+
+def test_stat_lines_stay_where_they_are_for_their_baselines(spark, small_dir):
+    plan = scouting.stat_anomalies(distinct_complete(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert moved and not any("gameid" in keys or "stat#" in keys for keys in moved)
