@@ -11,12 +11,13 @@ from draftlens.functions.scalars import (
     ratio,
     region_of,
     role_order_of,
+    row_digest,
     version_label,
     version_sort_key,
 )
 
 __all__ = [
     "game_date", "game_time", "leading_date", "minutes_one_decimal", "patch_major",
-    "patch_minor", "pct", "ratio", "region_of", "role_order_of", "version_label",
+    "patch_minor", "pct", "ratio", "region_of", "role_order_of", "row_digest", "version_label",
     "version_sort_key",
 ]

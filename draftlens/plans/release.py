@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.functions import row_digest
 from draftlens.plans.ingest import SnapshotStore
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.plans.quality import (
@@ -123,12 +124,13 @@ def table_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) ->
     """Per table: ``rows_before``, ``rows_added``, ``rows_removed`` and ``rows_after``.
 
     Equal rows of both sides are paired one to one, NULL equalling NULL; what
-    is left was added or removed.  Both sides go through one aggregate.
+    is left was added or removed.  Both sides go through one aggregate, as
+    digests of their rows.
     """
     frames = []
     for name, old in before.items():
         sides = old.withColumn("_old", F.lit(1)).unionByName(after[name].withColumn("_old", F.lit(0)))
-        rows = sides.groupBy(*old.columns).agg(
+        rows = sides.select("_old", row_digest(old.columns).alias("_row")).groupBy("_row.a", "_row.b").agg(
             F.sum("_old").alias("_before"), F.sum(1 - F.col("_old")).alias("_after"))
         gained = F.col("_after") - F.col("_before")
         totals = {"rows_before": F.col("_before"), "rows_added": F.greatest(gained, F.lit(0)),

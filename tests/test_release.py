@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from draftlens.plans.ingest import SnapshotStore
@@ -29,6 +31,15 @@ def test_changes_pair_equal_rows_one_to_one(spark):
     assert {tuple(r) for r in compared.collect()} == {("x", 3, 2, True), ("y", 3, 3, False)}
 
 
+def test_changes_are_found_by_digests_that_tell_nulls_apart(spark):
+    old = spark.createDataFrame([("x", None), ("y", "y")], "first string, second string")
+    new = spark.createDataFrame([(None, "x"), ("y", "y")], old.schema)
+    changes = table_changes({"x": old}, {"x": new})
+    assert [tuple(r) for r in changes.collect()] == [("x", 2, 1, 1, 2)]
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", changes._jdf.queryExecution().executedPlan().toString())
+    assert moved and not any("first" in keys or "second" in keys for keys in moved)
+
+
 def _same_tables(one, other) -> bool:
     return table_changes(one, other).where("rows_added + rows_removed > 0").isEmpty()
 
