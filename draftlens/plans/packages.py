@@ -10,12 +10,13 @@ see only once it is complete, so no league of an earlier one is left over.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.functions import region_of
+from draftlens.functions import region_of, row_digest
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.session import work_dir
 from draftlens.sources.tables import read_if_written, read_match_rows, stored
@@ -32,6 +33,8 @@ ORDER = {
     "fact_synergies_duo": ["split", "-games", "champ1", "champ2"],
 }
 
+WRITERS = 8
+
 
 def package_of(league: Column) -> Column:
     """The folder of a league; a missing league and an empty text have their own."""
@@ -51,10 +54,14 @@ class LeaguePackages:
     def publish(self, tables: dict[str, DataFrame]) -> None:
         """Store all packaged ``tables``, then show them to readers in place of the last publication."""
         name = uuid.uuid4().hex
-        for table in ORDER:
+
+        def store(table: str) -> None:
             order = [F.col("package"), *sort_columns(table)]
             tables[table].withColumn("package", package_of(F.col("league"))).repartitionByRange(
                 *order).sortWithinPartitions(*order).write.partitionBy("package").parquet(f"{self.root}/{name}/{table}")
+
+        with ThreadPoolExecutor(max_workers=WRITERS) as pool:
+            list(pool.map(store, ORDER))
         log = read_if_written(self.spark, f"{self.root}/publications")
         number = 1 if log is None else log.agg(F.max("number")).first()[0] + 1
         self.spark.createDataFrame([(number, name)], "number long, name string").write.mode("append").parquet(
@@ -84,7 +91,8 @@ def package_contents(packages: LeaguePackages, tables: dict[str, DataFrame]) ->
         same_columns = list(types.items()) == [(f.name, f.dataType) for f in kept.schema if f.name != "package"]
         sides = kept.withColumn("_side", F.lit(1)).unionByName(
             own.withColumn("package", package_of(F.col("league"))).withColumn("_side", F.lit(-1)))
-        rows = sides.groupBy("package", *own.columns).agg(
+        rows = sides.select("package", "_side", row_digest(own.columns).alias("_row")).groupBy(
+            "package", "_row.a", "_row.b").agg(
             F.count_if(F.col("_side") == 1).alias("n"), F.sum("_side").alias("balance"))
         league = F.when(F.col("package") != "no league", F.substring("package", len("league ") + 1, 1 << 30))
         found.append(rows.groupBy("package").agg(
@@ -98,6 +106,9 @@ def export_league_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the model league by league, and compare every package with the model."""
     out = work_dir(spark, "league-packages")
     model = MatchModel(stored(complete_rows(read_match_rows(spark, data_dir)), f"{out}/staging"))
+    # Aggregated tables are computed once; publishing and comparing read them several times.
+    for name in ("fact_champion_stats", "fact_synergies_duo"):
+        setattr(model, name, stored(getattr(model, name), f"{out}/{name}"))
     tables = {name: getattr(model, name) for name in ORDER}
     packages = LeaguePackages(spark, f"{out}/packages")
     packages.publish(tables)

@@ -60,3 +60,9 @@ def test_row_counts_come_from_footers(spark, small_dir):
     plan = counts._jdf.queryExecution().toString()
     assert plan.count("PushedAggregation: [COUNT(*)]") >= 10 or plan.count("PushedAggregates: [COUNT(*)]") >= 10
     assert {r["table_name"]: r["row_count"] for r in counts.collect()} == {n: df.count() for n, df in tables.items()}
+
+
+def test_packages_are_compared_without_moving_their_rows(spark, small_dir):
+    plan = packages.export_league_packages(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    moved = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert moved and not any("playername" in keys or "teamname" in keys for keys in moved)
