@@ -44,12 +44,15 @@ LATE_AFTER_DAYS = 8
 DELIVERY_ORDER = ["snapshot_at", "file_name", "line_no"]
 
 
-def export_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming DataFrame of export lines from Parquet files landing in ``landing_dir``."""
-    return (spark.readStream.schema(EXPORT_LINE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing_dir))
+def export_line_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Streaming DataFrame of export lines from Parquet files landing in ``landing_dir``.
+
+    Without ``files_per_trigger`` a micro-batch takes all files that have landed.
+    """
+    reader = spark.readStream.schema(EXPORT_LINE_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def _start(lines: DataFrame, update: Callable[[DataFrame, int], None], checkpoint_dir: str,

@@ -2,9 +2,9 @@
 
 The export_lines table holds every delivered file at once.  To drive the
 streams the way files arrive, its files are landed into a folder in order of
-snapshot time, a few deliveries at a time; each stream runs once over the
-first half of the deliveries, stops, and restarts from its checkpoint for
-the rest.
+snapshot time, one delivery at a time; each stream takes a delivery as one
+micro-batch, however many files it fills, stops, and restarts from its
+checkpoint for the next.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from draftlens.sources.tables import read_export_lines
 from draftlens.streaming import export_jobs as jobs
 
 DELIVERIES = 6
-FILES_PER_TRIGGER = 2
 
 
 def land_deliveries(lines: DataFrame, landing_dir: str, deliveries: int, first: int, last: int) -> None:
@@ -35,13 +34,9 @@ def run_with_restart(spark: SparkSession, data_dir: str, start, name: str) -> st
     root = work_dir(spark, f"stream-{name}")
     landing, state, checkpoint = f"{root}/landing", f"{root}/state", f"{root}/checkpoint"
     lines = read_export_lines(spark, data_dir)
-    half = DELIVERIES // 2
-    land_deliveries(lines, landing, DELIVERIES, 0, half)
-    q = start(jobs.export_line_stream(spark, landing, FILES_PER_TRIGGER), state, checkpoint, True)
-    q.awaitTermination()
-    land_deliveries(lines, landing, DELIVERIES, half, DELIVERIES)
-    q = start(jobs.export_line_stream(spark, landing, FILES_PER_TRIGGER), state, checkpoint, True)
-    q.awaitTermination()
+    for d in range(DELIVERIES):
+        land_deliveries(lines, landing, DELIVERIES, d, d + 1)
+        start(jobs.export_line_stream(spark, landing, None), state, checkpoint, True).awaitTermination()
     return state
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from draftlens.session import work_dir
 from draftlens.streaming import export_jobs as jobs
+from draftlens.streaming import landing
 
 HEADER = "gameid,participantid,league,date,position,pick1"
 SCHEMA = "file_name string, snapshot_at timestamp, line_no int, line string"
@@ -45,3 +46,9 @@ def test_distinct_lines_and_first_picks_add_up_over_batches(spark):
     assert {(r["champion"], r["first_file"]) for r in picks.collect()} == {("Ahri", "b.csv"), ("Zed", "a.csv")}
     alerts = spark.read.parquet(f"{state}/alerts")
     assert sorted((r["champion"], r["batch"]) for r in alerts.collect()) == [("Ahri", 0), ("Zed", 0)]
+
+
+def test_a_delivery_is_one_batch_however_many_files_it_fills(spark, small_dir):
+    state = landing.run_with_restart(spark, small_dir, jobs.start_dedup_lines, "test-batches")
+    batches = spark.read.parquet(f"{state}/lines").select("batch").distinct().count()
+    assert batches == landing.DELIVERIES
