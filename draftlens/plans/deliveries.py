@@ -22,6 +22,8 @@ from draftlens.sources.tables import read_export_lines, stored
 FILE = ["snapshot_at", "file_name"]
 PARTICIPANT = ["gameid", "participantid"]
 STATE = ["picks", "wins", "bans", "total_games"]
+# What the champion table is computed from, besides the game.
+COUNTED = ["datacompleteness", "position", *SCOPE, "result", *PICK_SLOTS, *BAN_SLOTS]
 
 
 def load_audit(lines: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -56,14 +58,14 @@ def load_audit(lines: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def changes_of_rows(parsed: DataFrame) -> DataFrame:
     """Complete team rows with ``sign`` 1 in the file that brings them and -1 in the one that replaces them."""
+    # The window spans one participant's deliveries, which are few, and sorts only the columns that are counted.
+    following = F.lead(F.struct(*FILE)).over(Window.partitionBy(*PARTICIPANT).orderBy(*ORDER_KEY))
+    versions = mergeable_parsed(parsed, [*PARTICIPANT, *COUNTED]).withColumn("until", following)
     # Only a participant's last line within a file stands after it.
-    in_file = mergeable_parsed(parsed).groupBy(*PARTICIPANT, *FILE).agg(
-        F.max_by(F.struct(*[c for c in MATCH_COLUMN_NAMES if c not in PARTICIPANT]), "line_no").alias("row"))
-    next_file = F.lead(F.struct(*FILE)).over(Window.partitionBy(*PARTICIPANT).orderBy(*FILE))
-    versions = in_file.select(*PARTICIPANT, *FILE, "row.*", next_file.alias("until"))
-    rows = team_rows(complete_rows(versions))
-    gone = rows.where(F.col("until").isNotNull()).withColumns({c: F.col("until")[c] for c in FILE})
-    return rows.withColumn("sign", F.lit(1)).unionByName(gone.withColumn("sign", F.lit(-1))).drop("until")
+    rows = team_rows(complete_rows(versions.where(~F.col("until").eqNullSafe(F.struct(*FILE)))))
+    came = F.struct(*FILE, F.lit(1).alias("sign"))
+    gone = F.when(F.col("until").isNotNull(), F.struct(*[F.col("until")[c].alias(c) for c in FILE], F.lit(-1).alias("sign")))
+    return rows.select("gameid", *COUNTED, F.inline(F.array_compact(F.array(came, gone))))
 
 
 def champion_history(changes: DataFrame) -> DataFrame:
@@ -139,6 +141,7 @@ def champion_stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_dir(spark, "champion-history")
     parsed = _parsed(read_export_lines(spark, data_dir), out)
     stored(malformed(parsed), f"{out}/quarantine")
-    history = stored(champion_history(changes_of_rows(parsed)), f"{out}/history")
+    changes = stored(changes_of_rows(parsed), f"{out}/changes")
+    history = stored(champion_history(changes), f"{out}/history")
     stored(champions_after(history), f"{out}/current")
     return history

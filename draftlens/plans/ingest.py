@@ -46,11 +46,10 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     A max_by aggregate (not a window), so a participant delivered many times
     is reduced map-side before the shuffle.
     """
-    payload = F.struct(*[F.col(c) for c in MATCH_COLUMN_NAMES if c not in ("gameid", "participantid")],
-                       *[F.col(c) for c in ORDER_KEY])
+    payload = F.struct(*[F.col(c) for c in rows.columns if c not in ("gameid", "participantid")])
     best = rows.groupBy("gameid", "participantid").agg(
         F.max_by(payload, F.struct(*[F.col(c) for c in ORDER_KEY])).alias("_v"))
-    return best.select("gameid", "participantid", "_v.*").select(*MATCH_COLUMN_NAMES, *ORDER_KEY)
+    return best.select("gameid", "participantid", "_v.*").select(*rows.columns)
 
 
 def mergeable_rows(lines: DataFrame) -> DataFrame:
@@ -58,11 +57,11 @@ def mergeable_rows(lines: DataFrame) -> DataFrame:
     return mergeable_parsed(parse_export_lines(lines))
 
 
-def mergeable_parsed(parsed: DataFrame) -> DataFrame:
-    """Upsert candidates from already parsed lines."""
+def mergeable_parsed(parsed: DataFrame, columns: list[str] = MATCH_COLUMN_NAMES) -> DataFrame:
+    """Upsert candidates from already parsed lines, with those ``columns`` that their use needs."""
     rows = well_formed(parsed)
     return rows.where(F.col("gameid").isNotNull() & F.col("participantid").isNotNull()).select(
-        *MATCH_COLUMN_NAMES, *ORDER_KEY)
+        *columns, *ORDER_KEY)
 
 
 def value_changes(parsed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from draftlens.plans.ingest import latest_versions, mergeable_rows
 from draftlens.plans.model import MatchModel, complete_rows
 from draftlens.schema import MATCH_COLUMN_NAMES
 from draftlens.session import work_dir
+from draftlens.sources.export_csv import parse_export_lines
 from draftlens.sources.tables import read_export_lines, stored
 from tests import brute
 
@@ -66,3 +67,17 @@ def test_audit_accounts_for_every_line(spark, folder):
     for f, counts in want.items():
         assert {c: got[f][c] for c in got[f].asDict() if c not in ("file_name", "snapshot_at")} == {
             c: counts[c] for c in got[f].asDict() if c not in ("file_name", "snapshot_at")}
+
+
+def test_changes_are_found_without_gathering_whole_rows(spark):
+    # Made-up lines: G1 comes twice in the first file, and is withdrawn as incomplete in the second.
+    header = "gameid,participantid,datacompleteness,position,league,pick1"
+    files = {("a", "2026-01-01"): ["G1,100,complete,team,L,Zed", "G1,100,complete,team,L,Ahri", "G1,1,complete,top,L,"],
+             ("b", "2026-01-02"): ["G1,100,partial,team,L,Ahri"]}
+    rows = [(*file, n, line) for file, lines in files.items() for n, line in enumerate([header, *lines], 1)]
+    lines = spark.createDataFrame(rows, "file_name string, at string, line_no int, line string").selectExpr(
+        "file_name", "timestamp(at) AS snapshot_at", "line_no", "line")
+    changes = deliveries.changes_of_rows(parse_export_lines(lines))
+    # An aggregate over whole rows would sort all that a task reads.
+    assert "Aggregate" not in changes._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["file_name"], r["pick1"], r["sign"]) for r in changes.collect()) == [("a", "Ahri", 1), ("b", "Ahri", -1)]
