@@ -16,9 +16,9 @@ JVM-side:
 
 ``read_export_files`` reads the same lines straight from CSV files on storage.
 
-Headers are joined to data lines on file_name.  The header side is one row
-per file; AQE broadcasts it when its measured size is small and otherwise
-keeps a shuffle join, whose skew handling splits an oversized file.
+Headers are joined to data lines on file_name.  They are stored first, one row
+per file, so Spark knows their size when it plans the join: it broadcasts them
+while they are small, and the data lines then stay where they were read.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.schema import MATCH_COLUMNS
+from draftlens.session import work_dir
 from draftlens.sources.csv_records import numbered_lines
+from draftlens.sources.tables import stored
 
 # One cell after a separating comma: "quoted ""text""" or unquoted text.
 _CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
@@ -65,21 +67,24 @@ def is_header() -> Column:
     return F.col("line_no") == 1
 
 
-def header_width(lines: DataFrame) -> int:
-    """Cells of the widest header; data lines with more cells are malformed anyway.
+def stored_headers(lines: DataFrame) -> DataFrame:
+    """The header line of each file, in a table of its own."""
+    return stored(lines.where(is_header()).select("file_name", "line"),
+                  f"{work_dir(lines.sparkSession, 'export-headers')}/headers")
 
-    One aggregate over the header lines only (one row per file).
-    """
-    row = lines.where(is_header()).agg(F.max(F.size(raw_cells(F.col("line")))).alias("w")).collect()[0]
+
+def header_width(headers: DataFrame) -> int:
+    """Cells of the widest header; data lines with more cells are malformed anyway."""
+    row = headers.agg(F.max(F.size(raw_cells(F.col("line")))).alias("w")).collect()[0]
     return max(MIN_WIDTH, row["w"] or 0)
 
 
-def header_positions(lines: DataFrame, width: int) -> DataFrame:
+def header_positions(headers: DataFrame, width: int) -> DataFrame:
     """One row per file: cell count of its header and the 1-based position of each column (0 if absent)."""
-    headers = lines.where(is_header()).select(
+    cells = headers.select(
         "file_name", F.size(raw_cells(F.col("line"))).alias("_header_cells"),
         cell_values(F.col("line"), width).alias("_header"))
-    return headers.selectExpr(
+    return cells.selectExpr(
         "file_name", "_header_cells",
         *[f"CAST(array_position(_header, '{name}') AS INT) AS {_pos(name)}" for name, _ in MATCH_COLUMNS],
     )
@@ -116,10 +121,11 @@ def parse_export_lines(lines: DataFrame, with_cells: bool = False) -> DataFrame:
     verdict) written as SQL expressions, so each generated expression stays
     small and the plan is built with a handful of calls.
     """
-    width = header_width(lines)
+    headers = stored_headers(lines)
+    width = header_width(headers)
     data = lines.where(~is_header()).select(
         "*", F.size(raw_cells(F.col("line"))).alias("_n_cells"), cell_values(F.col("line"), width).alias("_cells"))
-    joined = data.join(header_positions(lines, width), on="file_name", how="left")
+    joined = data.join(header_positions(headers, width), on="file_name", how="left")
     keep = ["file_name", "snapshot_at", "line_no", "line"]
     positions = [_pos(name) for name, _ in MATCH_COLUMNS]
     cells = joined.selectExpr(

@@ -30,8 +30,16 @@ from pyspark.sql.streaming import StreamingQuery
 from draftlens.functions import leading_date
 from draftlens.operators.reshape import filled
 from draftlens.plans.ingest import CURRENT_COLUMNS, latest_versions, mergeable_parsed
-from draftlens.plans.model import MatchModel, complete_rows
-from draftlens.schema import EXPORT_LINE_SCHEMA, PICK_SLOTS
+from draftlens.plans.model import (
+    SCOPE,
+    champion_dimension,
+    champion_statistics,
+    complete_rows,
+    draft_ban_facts,
+    draft_pick_facts,
+    team_rows,
+)
+from draftlens.schema import BAN_SLOTS, EXPORT_LINE_SCHEMA, MATCH_COLUMN_NAMES, PICK_SLOTS
 from draftlens.sources.export_csv import malformed, parse_export_lines, well_formed
 from draftlens.streaming.state import (
     BatchVersionedTable,
@@ -75,13 +83,15 @@ def current_table(spark: SparkSession, state_root: str, buckets: int = CURRENT_B
     return BucketedVersionedTable(spark, f"{state_root}/current", key="gameid", buckets=buckets)
 
 
-def upsert_update(spark: SparkSession, state_root: str) -> Callable[[DataFrame, int], None]:
+def upsert_update(spark: SparkSession, state_root: str,
+                  columns: list[str] = MATCH_COLUMN_NAMES) -> Callable[[DataFrame, int], None]:
+    """Merges a batch into the current table, which holds ``columns`` of the match rows."""
     table = current_table(spark, state_root)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # The batch is parsed once and kept for its two outputs.
-        parsed = parse_export_lines(batch).persist()
-        table.commit(batch_id, mergeable_parsed(parsed), latest_versions)
+        parsed = parse_export_lines(batch).select(*EXPORT_LINE_SCHEMA.names, "reason", "bad_column", *columns).persist()
+        table.commit(batch_id, mergeable_parsed(parsed, columns), latest_versions)
         write_batch_output(malformed(parsed), f"{state_root}/quarantine", batch_id)
         parsed.unpersist()
 
@@ -100,22 +110,29 @@ def current_rows(spark: SparkSession, state_root: str) -> DataFrame | None:
 
 # --- champion statistics over the current rows -------------------------------------
 
+# The columns that the statistics are computed from.
+DRAFT_COLUMNS = ["gameid", "participantid", "datacompleteness", *SCOPE, "side", "position", "teamname", "champion",
+                 "result", *PICK_SLOTS, *BAN_SLOTS]
+
+
 def start_champion_presence(lines: DataFrame, state_root: str, checkpoint_dir: str, available_now: bool = True):
     """Keep champion statistics of the current complete rows up to date.
 
     After each upsert the statistics are recomputed from the stored current
     table and stored as a new version, so revised games replace their earlier
-    contribution instead of adding to it.
+    contribution instead of adding to it.  That table holds the drafts alone:
+    it is merged anew with every batch, at a cost that follows its width.
     """
     spark = lines.sparkSession
-    upsert = upsert_update(spark, state_root)
+    upsert = upsert_update(spark, state_root, DRAFT_COLUMNS)
     current = current_table(spark, state_root)
     stats = BatchVersionedTable(spark, f"{state_root}/champion_stats")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         upsert(batch, batch_id)
-        rows = current.latest().select(*CURRENT_COLUMNS).drop("file_name", "snapshot_at")
-        stats.commit(batch_id, MatchModel(complete_rows(rows)).fact_champion_stats)
+        rows = complete_rows(current.latest())
+        stats.commit(batch_id, champion_statistics(
+            draft_pick_facts(rows), draft_ban_facts(rows), team_rows(rows), champion_dimension(rows)))
 
     return _start(lines, update, checkpoint_dir, available_now)
 

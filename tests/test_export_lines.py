@@ -154,3 +154,15 @@ def test_changes_between_deliveries(spark):
     assert {tuple(r) for r in got} == {
         ("1.csv", "G1", 1, "kills", "3", "5"), ("1.csv", "G1", 1, "champion", "Ahri", None),
         ("2.csv", "G1", 1, "kills", "5", "3.0")}
+
+
+def test_data_lines_stay_where_they_were_read(spark):
+    from draftlens.sources.export_csv import parse_export_lines
+
+    # One made-up file, too long to be sent around whole.
+    lines = spark.range(1, 1_000_001).selectExpr(
+        "'a.csv' AS file_name", "timestamp'2026-01-01' AS snapshot_at", "int(id) AS line_no",
+        "if(id = 1, 'participantid,gameid', concat(id, ',G')) AS line")
+    parsed = parse_export_lines(lines)
+    assert "hashpartitioning" not in parsed._jdf.queryExecution().executedPlan().toString()
+    assert [(r["gameid"], r["participantid"]) for r in parsed.where("line_no = 7").collect()] == [("G", 7)]
