@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.functions import game_date
+from draftlens.functions import game_date, row_digest
 from draftlens.plans.model import SCOPE, MatchModel, complete_rows, player_rows, team_rows
 from draftlens.schema import MODEL_TABLES
 from draftlens.session import work_dir
@@ -63,15 +63,17 @@ class StoredModel:
 
     def build(self, match_rows: DataFrame) -> None:
         """Compute and store everything from ``match_rows``."""
-        rows = stored(match_rows, f"{work_dir(self.spark, 'model-rows')}/rows")
-        model = MatchModel(complete_rows(rows)).tables()
-        self._write({ROWS: rows, **model}, dict.fromkeys([ROWS, *MODEL_TABLES]))
+        with self.tables.open_buckets():
+            written = self.tables.write(ROWS, ["gameid"], match_rows)
+            rows = self.tables.current(ROWS, written=written)
+            self._write(MatchModel(complete_rows(rows)).tables(), dict.fromkeys(MODEL_TABLES), written)
 
-    def _write(self, rows: dict[str, DataFrame], touched: dict[str, DataFrame | None]) -> None:
+    def _write(self, rows: dict[str, DataFrame], touched: dict[str, DataFrame | None], written: list[tuple]) -> None:
+        """Write the model tables, and make them current together with the match rows ``written`` before."""
         with ThreadPoolExecutor(max_workers=WRITERS) as pool:
             found = [pool.submit(self.tables.write, name, SCOPES.get(name, ["gameid"]), rows[name], touched[name])
                      for name in rows]
-            self.tables.commit([entry for f in found for entry in f.result()])
+            self.tables.commit(written + [entry for f in found for entry in f.result()])
 
     def changed_games(self, delivered: DataFrame, work: str) -> tuple[DataFrame, DataFrame]:
         """Games whose rows ``delivered`` changes, and their rows before (``_new`` false) and after."""
@@ -82,8 +84,9 @@ class StoredModel:
         sides = stored(older.withColumn("_new", F.lit(False)).unionByName(
             kept.unionByName(delivered).withColumn("_new", F.lit(True))), f"{work}/sides")
         balance = F.sum(F.when(F.col("_new"), 1).otherwise(-1))
-        games = stored(sides.groupBy(*rows.columns).agg(balance.alias("n")).where("n <> 0").select("gameid").distinct(),
-                       f"{work}/games")
+        digests = sides.select("gameid", "_new", row_digest(rows.columns).alias("_row"))
+        games = stored(digests.groupBy("gameid", "_row.a", "_row.b").agg(balance.alias("n")).where("n <> 0").select(
+            "gameid").distinct(), f"{work}/games")
         return games, matching(sides, {"gameid": F.col("gameid")}, games)
 
     def refresh(self, delivered: DataFrame) -> dict[str, int]:
@@ -97,7 +100,9 @@ class StoredModel:
             return dict.fromkeys(MODEL_TABLES, 0)
         by_game = {"gameid": F.col("gameid")}
         after = sides.where("_new").drop("_new")
-        rows = complete_rows(matching(self.tables.current(ROWS), by_game, games, "left_anti").unionByName(after))
+        with self.tables.open_buckets():
+            written = self.tables.write(ROWS, ["gameid"], after, games)
+        rows = complete_rows(self.tables.current(ROWS, written=written))
         touched = {name: stored(scoped_rows(name, complete_rows(sides)).select(
             *[c.alias(k) for k, c in scope_columns(name).items()]).distinct(), f"{work}/touched-{name}")
             for name in SCOPES}
@@ -120,10 +125,12 @@ class StoredModel:
                                       "left_anti").unionByName(made["dim_champion"])
         made["fact_champion_stats"] = model.fact_champion_stats
         # The two rows of a game may name different leagues, so pairs are formed from whole games.
-        paired = matching(team_rows(rows), scope_columns("fact_synergies_duo"), touched["fact_synergies_duo"])
-        whole = matching(team_rows(rows), by_game, paired.select("gameid").distinct())
+        pair_scope = scope_columns("fact_synergies_duo"), touched["fact_synergies_duo"]
+        paired, others = matching(team_rows(rows), *pair_scope), matching(team_rows(rows), *pair_scope, "left_anti")
+        whole = paired.unionByName(matching(others, by_game, paired))
         made["fact_synergies_duo"] = matching(
             MatchModel(whole).fact_synergies_duo, scope_columns("fact_synergies_duo"), touched["fact_synergies_duo"])
         scopes = {name: touched.get(name, games) for name in MODEL_TABLES}
-        self._write({ROWS: after, **made}, {ROWS: games, **scopes})
+        with self.tables.open_buckets():
+            self._write(made, scopes, written)
         return {name: scope.count() for name, scope in scopes.items()}

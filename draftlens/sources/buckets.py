@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,18 +53,31 @@ class BucketedTables:
         log = read_if_written(self.spark, f"{self.root}/manifest")
         return 0 if log is None else log.agg(F.max("version")).first()[0]
 
-    def current(self, name: str, buckets: list[int] | None = None) -> DataFrame:
-        """A table's current rows, of all or of some buckets."""
-        own = [e for e in self._entries() if e["table_name"] == name]
-        columns = T.StructType.fromJson(json.loads(own[0]["columns"]))
-        paths = [e["path"] for e in own if e["path"] and (buckets is None or e["bucket"] in buckets)]
+    def current(self, name: str, buckets: list[int] | None = None, written: list[tuple] = ()) -> DataFrame:
+        """A table's current rows, of all or of some buckets; those just ``written`` come before the committed ones."""
+        own = {e["bucket"]: (e["path"], e["columns"]) for e in self._entries() if e["table_name"] == name}
+        own |= {bucket: (path, columns) for table, bucket, path, columns in written if table == name}
+        columns = T.StructType.fromJson(json.loads(next(iter(own.values()))[1]))
+        paths = [path for bucket, (path, _) in own.items() if path and (buckets is None or bucket in buckets)]
         return self.spark.read.schema(columns).parquet(*paths) if paths else self.spark.createDataFrame([], columns)
 
+    @contextmanager
+    def open_buckets(self) -> Iterator[None]:
+        """While this lasts, a task that writes keeps one file open per bucket instead of sorting its rows by bucket."""
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, str(self.buckets))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(setting, before)
+
     def write(self, name: str, keys: list[str], rows: DataFrame, touched: DataFrame | None = None) -> list[tuple]:
         """New versions of the buckets that ``touched`` keys fall into, for ``commit``.
 
         ``rows`` take the place of all rows with a touched key.  Without
-        ``touched`` they are the whole table.
+        ``touched`` they are the whole table.  Each task adds a file to every
+        bucket it has rows of, so that the rows are not moved between tasks.
         """
         numbers = list(range(self.buckets))
         if touched is not None:
@@ -72,7 +87,7 @@ class BucketedTables:
             others = matching(self.current(name, numbers), {k: F.col(k) for k in keys}, touched, "left_anti")
             rows = others.unionByName(rows.select(*others.columns))
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        rows.withColumn("_bucket", self._bucket(keys)).repartition("_bucket").write.partitionBy("_bucket").parquet(path)
+        rows.withColumn("_bucket", self._bucket(keys)).write.partitionBy("_bucket").parquet(path, compression="zstd")
         written = read_if_written(self.spark, path)
         filled = set() if written is None else {r[0] for r in written.select("_bucket").distinct().collect()}
         return [(name, n, f"{path}/_bucket={n}" if n in filled else None, rows.schema.json()) for n in numbers]

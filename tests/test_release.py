@@ -19,6 +19,7 @@ from draftlens.plans.release import (
 )
 from draftlens.plans.upkeep import StoredModel
 from draftlens.session import work_dir
+from draftlens.sources.buckets import BucketedTables
 from draftlens.sources.tables import read_export_lines, read_match_rows
 
 
@@ -88,3 +89,9 @@ def test_a_failed_release_is_not_listed(spark, small_dir):
     checks = publish_release(read_match_rows(spark, small_dir).limit(500), root)
     assert not checks.first()["published"]
     assert current_release(spark, root) is None
+
+
+def test_buckets_are_filled_by_the_tasks_that_hold_the_rows(spark):
+    tables = BucketedTables(spark, f"{work_dir(spark, 'test-buckets')}/tables", buckets=1)
+    tables.commit(tables.write("numbers", ["n"], spark.range(0, 100, 1, 3).withColumnRenamed("id", "n")))
+    assert len(tables.current("numbers").inputFiles()) == 3 and tables.current("numbers").count() == 100
