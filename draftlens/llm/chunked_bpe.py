@@ -1,12 +1,13 @@
 """BPE encoding that reuses content-defined chunks.
 
-A rolling hash over the bytes before each space decides where a text is cut,
-so a passage that many documents share is cut into the same chunks wherever it
-stands.  A task encodes each distinct chunk once and keeps its tokens; with a
-byte-level tokenizer, which never joins a word to the space after it, a new
-chunk is put together from words met before.  Every join of two chunks is then checked: the words on both sides are encoded
-together, and where that disagrees with the chunks' own tokens the chunks are
-encoded again as one.
+A hash of the bytes before each space decides where a text is cut, so a passage
+that many documents share is cut into the same chunks wherever it stands.  A
+Python worker keeps the tokens of the chunks it has met, also for its later
+tasks; with a byte-level tokenizer, which never joins a word to white space after
+it, a new chunk is put together from words met before, and its new words are
+encoded in one text with those of other chunks.  Every join of two chunks is then
+checked: the words on both sides are encoded together, and where that disagrees
+with the chunks' own tokens the chunks are encoded again as one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -25,12 +27,13 @@ from pyspark.sql import functions as F
 from draftlens.sources.tables import read_table
 
 HASH_BYTES = 12
+ID_BYTES = 4
 SPACES_PER_CHUNK = 128
 CACHED_BYTES = 24 << 20
 CACHED_WORDS = 200_000
 WORDS_AT_ONCE = 10_000
 TEXT_AT_ONCE = 1 << 20
-WORD_ENDS = re.compile(r"(?<=\S)(?= )")
+WORDS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")  # tokenizers take \x1c to \x1f for visible, Python does not
 
 
 def cut_points(text: bytes, spaces_per_chunk: int = SPACES_PER_CHUNK) -> list[int]:
@@ -39,16 +42,16 @@ def cut_points(text: bytes, spaces_per_chunk: int = SPACES_PER_CHUNK) -> list[in
     spaces = np.flatnonzero(data[HASH_BYTES:] == 0x20) + HASH_BYTES
     before = data[spaces - 1]
     spaces = spaces[(before > 0x20) & (before < 0x7F)]
-    rolling = np.zeros(len(spaces), dtype=np.uint32)
-    for back in range(HASH_BYTES, 0, -1):
-        rolling = rolling * np.uint32(0x01000193) + data[spaces - back]
-    return spaces[(rolling >> np.uint32(8)) % np.uint32(spaces_per_chunk) == 0].tolist()
+    eights = np.ndarray(max(len(text) - 7, 0), dtype="<u8", buffer=text, strides=(1,))  # from every byte on
+    rolling = eights[spaces - HASH_BYTES] * np.uint64(0x9E3779B97F4A7C15) + eights[spaces - 8]
+    rolling = rolling * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(32)
+    return spaces[rolling % np.uint64(spaces_per_chunk) == 0].tolist()
 
 
-def joined_as(joint: np.ndarray, left: np.ndarray, right: np.ndarray) -> bool:
+def joined_as(joint: bytes, left: bytes, right: bytes) -> bool:
     """Whether ``joint``, the tokens of the words around a join, ends ``left`` and begins ``right``."""
-    return any(np.array_equal(joint[:n], left[len(left) - n :]) and np.array_equal(joint[n:], right[: len(joint) - n])
-               for n in range(1, min(len(joint), len(left) + 1)))
+    return any(left.endswith(joint[:n]) and right.startswith(joint[n:])
+               for n in range(ID_BYTES, min(len(joint), len(left) + ID_BYTES), ID_BYTES))
 
 
 class ChunkEncoder:
@@ -58,30 +61,59 @@ class ChunkEncoder:
                  cached_bytes: int = CACHED_BYTES) -> None:
         self.tokenizer = tokenizer or load_tokenizer(tokenizer_file)
         self.spaces_per_chunk, self.cached_bytes = spaces_per_chunk, cached_bytes
-        self.by_word = splits_before_spaces(self.tokenizer)
-        self.tokens: dict[bytes, np.ndarray] = {}
+        self.stands_for = bytes_of_tokens(self.tokenizer)
+        self.widths = np.array([len(b) for b in self.stands_for], dtype=np.int64)
+        self.by_word = bool(self.stands_for) and splits_before_spaces(self.tokenizer)
+        self.tokens: dict[bytes, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.met_again: set[str] = set()
         self.held = 0
 
-    def encode_new(self, pieces: list[str]) -> Iterator[bytes]:
+    def encode_alone(self, pieces: list[str]) -> Iterator[bytes]:
         """Token ids of each piece, encoded on its own."""
         for start in range(0, len(pieces), WORDS_AT_ONCE):
             for found in self.tokenizer.encode_batch_fast(pieces[start : start + WORDS_AT_ONCE],
                                                           add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
-    def tokens_of(self, chunks: list[bytes]) -> list[np.ndarray]:
+    def encode_together(self, pieces: list[str]) -> Iterable[bytes]:
+        """Token ids of each piece; they are encoded as one text, and its tokens dealt out by their widths."""
+        found = self.tokenizer.encode_batch_fast(["".join(pieces)], add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        token_ends = np.cumsum(self.widths[ids])
+        piece_ends = np.cumsum([len(p.encode("utf-8")) for p in pieces])
+        last = np.searchsorted(token_ends, piece_ends)
+        if last[-1] == len(ids) or not np.array_equal(token_ends[last], piece_ends):
+            return self.encode_alone(pieces)
+        ends, row = ((last + 1) * ID_BYTES).tolist(), ids.tobytes()
+        return [row[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
+    def encode_new(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its token ids, in any order."""
+        inner, others = [], []
+        for piece in pieces:
+            after_word = self.by_word and piece[:1].isspace() and piece[0] not in "\x1c\x1d\x1e\x1f"
+            (inner if after_word and not piece[-1].isspace() else others).append(piece)
+        for start in range(0, len(inner), WORDS_AT_ONCE):
+            row = inner[start : start + WORDS_AT_ONCE]
+            yield from zip(row, self.encode_together(row), strict=True)
+        yield from zip(others, self.encode_alone(others), strict=True)
+
+    def tokens_of(self, chunks: list[bytes]) -> list[bytes]:
         """The tokens of each chunk; only chunks not met before are encoded, each once."""
         if self.held > self.cached_bytes:
             self.tokens, self.held = {}, 0
         if len(self.words) > CACHED_WORDS:
-            self.words = {}
+            kept = self.met_again if len(self.met_again) < CACHED_WORDS / 2 else ()
+            self.words, self.met_again = {w: self.words[w] for w in kept}, set()
         new = list({c for c in chunks if c not in self.tokens})
-        parts = [WORD_ENDS.split(c.decode("utf-8")) if self.by_word else [c.decode("utf-8")] for c in new]
-        words = list(set(chain.from_iterable(parts)).difference(self.words))
-        self.words.update(zip(words, self.encode_new(words), strict=True))
+        parts = [WORDS.findall(c.decode("utf-8")) if self.by_word else [c.decode("utf-8")] for c in new]
+        needed = set(chain.from_iterable(parts))
+        unknown = needed.difference(self.words)
+        self.met_again |= needed - unknown
+        self.words.update(self.encode_new(list(unknown)))
         for chunk, own in zip(new, parts, strict=True):
-            self.tokens[chunk] = np.frombuffer(b"".join(map(self.words.__getitem__, own)), dtype="<u4")
+            self.tokens[chunk] = b"".join(map(self.words.__getitem__, own))
             self.held += 250 + 3 * len(chunk)
         if not self.by_word:
             self.words = {}
@@ -96,13 +128,12 @@ class ChunkEncoder:
         while True:
             tokens = iter(self.tokens_of([c for parts in chunks for c in parts]))
             encoded = [[next(tokens) for _ in parts] for parts in chunks]
-            around = [[a[max(a.rfind(b" "), 0) :] + b[: b.find(b" ", 1) if b" " in b[1:] else len(b)]
+            around = [[(a[max(a.rfind(b" "), 0) :] + b[: b.find(b" ", 1) if b" " in b[1:] else len(b)]).decode("utf-8")
                        for a, b in zip(parts, parts[1:], strict=False)] for parts in chunks]
-            joints = (np.frombuffer(j, dtype="<u4") for j in self.encode_new(
-                [j.decode("utf-8") for parts in around for j in parts]))
+            joints = dict(self.encode_new(list({j for parts in around for j in parts})))
             agreed = True
             for at, found in enumerate(encoded):
-                good = [joined_as(next(joints), a, b) for a, b in zip(found, found[1:], strict=False)]
+                good = [joined_as(joints[j], a, b) for j, a, b in zip(around[at], found, found[1:], strict=False)]
                 if not all(good):
                     agreed, parts = False, chunks[at]
                     merged = [parts[0]]
@@ -110,17 +141,38 @@ class ChunkEncoder:
                         merged = [*merged, part] if fits else [*merged[:-1], merged[-1] + part]
                     chunks[at] = merged
             if agreed:
-                return [np.concatenate(found) for found in encoded]
+                return [np.frombuffer(b"".join(found), dtype="<u4") for found in encoded]
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that token ids of this encoder stand for, special tokens included."""
+        if not self.stands_for:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(map(self.stands_for.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def bytes_of_tokens(tokenizer) -> list[bytes]:
+    """The bytes that each token id stands for, by id; empty unless the tokenizer decodes byte by byte."""
+    from tokenizers.decoders import ByteLevel
+    from tokenizers.pre_tokenizers import ByteLevel as Letters
+
+    if not isinstance(tokenizer.decoder, ByteLevel):
+        return []
+    letters = sorted(Letters.alphabet())  # a letter below 256 stands for its own byte, the others for the rest in order
+    rest = sorted(set(range(256)).difference(map(ord, letters)))
+    byte_of = dict(zip(letters, [ord(c) for c in letters if ord(c) < 256] + rest, strict=True))
+    tokens = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)]
+    return [bytes(map(byte_of.__getitem__, t)) if byte_of.keys() >= set(t) else t.encode("utf-8") for t in tokens]
 
 
 def splits_before_spaces(tokenizer) -> bool:
-    """Whether a space after a visible character always starts a new piece, so that words can be encoded alone."""
+    """Whether white space after a visible character always starts a new piece, so that words can be encoded alone."""
     from tokenizers.pre_tokenizers import ByteLevel
 
     split = tokenizer.pre_tokenizer
     return (isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
             and tokenizer.normalizer is None
-            and not any(t.lstrip or t.rstrip or " " in t.content for t in tokenizer.get_added_tokens_decoder().values()))
+            and not any(t.lstrip or t.rstrip or re.search(r"\s", t.content)
+                    for t in tokenizer.get_added_tokens_decoder().values()))
 
 
 def load_tokenizer(tokenizer_file: str):
@@ -134,6 +186,12 @@ def load_tokenizer(tokenizer_file: str):
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def kept_encoder(tokenizer_file: str, changed: int) -> ChunkEncoder:
+    """The encoder of a file last ``changed`` then; a Python worker keeps it, with what it has met, between tasks."""
+    return ChunkEncoder(tokenizer_file)
+
+
 def encoded_batch(encoder: ChunkEncoder, texts: pa.Array) -> Iterator[np.ndarray]:
     """The tokens of each text of an Arrow batch, about TEXT_AT_ONCE bytes at a time; null counts as empty."""
     waiting, size = [], 0
@@ -175,12 +233,12 @@ def tokenized(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> D
 
     @F.arrow_udf("struct<token_ids:binary,decoded:string>")
     def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = ChunkEncoder(tokenizer_file)
+        encoder = kept_encoder(tokenizer_file, os.stat(tokenizer_file).st_mtime_ns)
         for batch in batches:
             ids, texts = [], []
             for tokens in encoded_batch(encoder, batch):
                 ids.append(tokens.tobytes())
-                texts.append(encoder.tokenizer.decode(tokens.tolist(), skip_special_tokens=False))
+                texts.append(encoder.decode(tokens))
             yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(texts, pa.string())],
                                              ["token_ids", "decoded"])
 

@@ -170,6 +170,26 @@ def test_chunked_tokens_equal_whole_ones(name):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_together():
+    class Counting:
+        pieces = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.pieces += len(texts)
+            return whole.encode_batch_fast(texts, **options)
+
+    encoder = chunked_bpe.ChunkEncoder(chunked_bpe.default_tokenizer())
+    whole, encoder.tokenizer = encoder.tokenizer, Counting()
+    rng = random.Random(5)
+    # Made-up words, among them letters of two to four bytes and a special token.
+    words = ["".join(rng.choices("abcdefgé中😀'1-\xa0", k=7)) for _ in range(3000)] + ["x<|endoftext|>y"]
+    texts = [" ".join(rng.choices(words, k=2000)) for _ in range(5)]
+    for text, ids in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids
+        assert encoder.decode(ids) == whole.decode(ids.tolist(), skip_special_tokens=False) == text
+    assert encoder.tokenizer.pieces < len(words) / 10
+
+
 def test_tokens_decode_to_the_text(docs):
     file = chunked_bpe.default_tokenizer()
     got = chunked_bpe.tokenized(docs, file).withColumn("again", chunked_bpe.decode_tokens(F.col("token_ids"), file))
